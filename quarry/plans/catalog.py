@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import articles, clicks
+from quarry.plans import articles, clicks, survey
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -35,4 +35,13 @@ QUERIES: dict[str, Query] = {
     "rank_terms_fused": articles.rank_terms_fused,
     "token_doc_frequency": articles.token_doc_frequency,
     "approx_distinct_tokens": articles.approx_distinct_tokens,
+    # time-use survey cohorts
+    "time_use_job": survey.time_use_job,
+    "demographic_buckets": survey.demographic_buckets,
+    "activity_group_hours": survey.activity_group_hours,
+    "time_use_summary": survey.time_use_summary,
+    "typed_summary": survey.typed_summary,
+    "time_use_grouped": survey.time_use_grouped,
+    "time_use_grouped_sql": survey.time_use_grouped_sql,
+    "time_use_grouped_typed": survey.time_use_grouped_typed,
 }
