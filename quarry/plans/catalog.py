@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import articles, clicks, survey
+from quarry.plans import articles, clicks, postings, survey
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -44,4 +44,21 @@ QUERIES: dict[str, Query] = {
     "time_use_grouped": survey.time_use_grouped,
     "time_use_grouped_sql": survey.time_use_grouped_sql,
     "time_use_grouped_typed": survey.time_use_grouped_typed,
+    # Q&A threads, points and integer k-means
+    "posting_clusters_job": postings.posting_clusters_job,
+    "ingest_postings": postings.ingest_postings,
+    "rejected_posting_lines": postings.rejected_posting_lines,
+    "split_postings": postings.split_postings,
+    "question_answer_pairs": postings.question_answer_pairs,
+    "grouped_postings": postings.grouped_postings,
+    "best_answer_score": postings.best_answer_score,
+    "tag_vectors": postings.tag_vectors,
+    "uniform_sample_points": postings.uniform_sample_points,
+    "stratified_sample_points": postings.stratified_sample_points,
+    "kmeans_assign": postings.kmeans_assign,
+    "kmeans_step": postings.kmeans_step,
+    "kmeans_fit": postings.kmeans_fit,
+    "kmeans_trace": postings.kmeans_trace,
+    "cluster_profile": postings.cluster_profile,
+    "approx_cluster_profile": postings.approx_cluster_profile,
 }

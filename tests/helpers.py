@@ -59,7 +59,13 @@ def spark_rows(df):
     return [tuple(r) for r in df.collect()]
 
 
-def assert_same_rows(actual, expected, digits: int = 6):
+def _sorted_lists(rows):
+    return [tuple(sorted(v, key=repr) if isinstance(v, list) else v for v in r) for r in rows]
+
+
+def assert_same_rows(actual, expected, digits: int = 6, lists_as_multisets: bool = False):
+    if lists_as_multisets:
+        actual, expected = _sorted_lists(actual), _sorted_lists(expected)
     a, e = normalise(actual, digits), normalise(expected, digits)
     if a != e:
         missing = list((e - a).items())[:5]
