@@ -34,7 +34,7 @@ def shared_dir(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
 
     Jobs write their outputs, quarantine tables and streaming checkpoints below it. The folder
-    is read from the session; callers that run without a cluster must set it themselves.
+    is read from the session; when none is set, the SQL warehouse folder is used.
     """
     sc = spark.sparkContext
     path = sc.getConf().get("spark.checkpoint.dir", None)
@@ -46,10 +46,10 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = sc.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a folder shared by all executors "
-            "(or pass explicit output paths)"
-        )
+        # Without a checkpoint folder, fall back to the warehouse, where managed tables live.
+        path = spark.conf.get("spark.sql.warehouse.dir", None)
+    if not path:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     return path.rstrip("/")
 
 
