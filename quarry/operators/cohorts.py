@@ -102,7 +102,14 @@ def time_use_summary(survey: DataFrame) -> DataFrame:
 
 
 def typed_summary(summary: DataFrame) -> DataFrame:
-    """Conform a summary to the declared respondent record by field name (extra fields dropped)."""
+    """Conform a summary to the declared respondent record by field name (extra fields dropped).
+
+    Every field of the record must be present; a missing one is an error rather than a column
+    of nulls.
+    """
+    missing = [f for f in TIME_USE_ROW.fieldNames() if f not in summary.columns]
+    if missing:
+        raise ValueError(f"summary lacks field(s) {', '.join(missing)}")
     return summary.to(TIME_USE_ROW)
 
 
