@@ -11,6 +11,7 @@ plan nor the shuffled data grows with the number of iterations or of points.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -39,13 +40,14 @@ TRACE_SCHEMA = T.StructType(
 
 
 def centroid_array(centroids: Sequence[Centroid]) -> Column:
-    """The centroids as a literal array of ``(cx, cy, i)`` structs."""
-    return F.array(
-        *[
-            F.struct(F.lit(int(cx)).cast("bigint").alias("cx"), F.lit(int(cy)).cast("bigint").alias("cy"), F.lit(i).alias("i"))
-            for i, (cx, cy) in enumerate(centroids)
-        ]
-    )
+    """The centroids as one constant array of ``(cx, cy, i)`` structs.
+
+    The array is written as a single JSON literal that the optimizer folds once, so the plan of
+    an iteration stays a handful of nodes however many centroids there are, and the generated
+    code does not change between iterations.
+    """
+    text = json.dumps([{"cx": int(cx), "cy": int(cy), "i": i} for i, (cx, cy) in enumerate(centroids)])
+    return F.from_json(F.lit(text), "array<struct<cx:bigint,cy:bigint,i:int>>")
 
 
 def nearest(centroids: Sequence[Centroid], x: str = "x", y: str = "y") -> Column:

@@ -33,7 +33,11 @@ def parse_postings(lines: DataFrame, column: str = "line") -> ParsedPostings:
     32 bits, ids 64 bits. A line is rejected when fewer than five fields remain, a present
     integer field is malformed, or an answer has no parent. Other posting types are accepted.
     """
-    fields = F.split(F.regexp_replace(F.col(column), ",+$", ""), ",", -1)
+    # Split each line once: the generator keeps the optimizer from copying the split into every
+    # field and rule below.
+    split = F.split(F.regexp_replace(F.col(column), ",+$", ""), ",", -1)
+    lines = lines.select(F.inline(F.array(F.struct(F.col(column).alias(column), split.alias("_fields")))))
+    fields = F.col("_fields")
     txt = [F.get(fields, i) for i in range(6)]
     parsed = lines.select(
         F.col(column).alias("line"),
@@ -57,7 +61,7 @@ def parse_postings(lines: DataFrame, column: str = "line") -> ParsedPostings:
         .when(c("score").isNull(), F.lit("malformed score"))
         .when((c("posting_type") == 2) & c("parent_id").isNull(), F.lit("answer without parent"))
     )
-    checked = parsed.withColumn("reason", reason)
+    checked = parsed.select(F.inline(F.array(F.struct(*parsed.columns, reason.alias("reason")))))
     postings = checked.where(c("reason").isNull()).select(
         "posting_type", "id", "accepted_answer", "parent_id", "score", "tags"
     )
