@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.columns import utc_date
+from quarry.session import keep
 
 # Relative standard deviation asked of HyperLogLog++: the 5% tolerance is five deviations away.
 DISTINCT_RSD = 0.01
@@ -81,7 +82,7 @@ def heavy_hitters(df: DataFrame, key: str = "ua", threshold: float = 0.01, slack
             T.StructField("total", T.BooleanType()),
         ]
     )
-    summaries = df.select(key).mapInPandas(_misra_gries(key, capacity), schema).cache()
+    summaries = keep(df.select(key).mapInPandas(_misra_gries(key, capacity), schema))
     n_rows = summaries.where("total").agg(F.sum("cnt")).collect()[0][0] or 0
     floor_count = (threshold - 1.0 / (capacity + 1)) * n_rows
     return (

@@ -104,7 +104,7 @@ def _forest(params: dict):
     )
 
 
-def tune_forest_model(train_table: DataFrame, parallelism: int = 4) -> TunedForest:
+def tune_forest_model(train_table: DataFrame, parallelism: int = 8) -> TunedForest:
     """Split 70/30, fit preparation on the 70%, five-fold grid search, evaluate on the 30%."""
     split = sampling.train_test_split(train_table, "PassengerId", WEIGHTS, SEED)
     fit_rows = split.where(F.col("split") == "train")

@@ -63,8 +63,24 @@ def input_tag(path: str) -> str:
     return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``SparkContext`` checkpointing at the shared folder when it is not set yet."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_dir(spark) + "/quarry/_checkpoints")
+def materialise(df):
+    """Store ``df`` reliably in the checkpoint folder and cut its lineage, when one is set.
+
+    Used where one intermediate result feeds several branches of a plan: it is computed once,
+    and a lost executor re-reads the stored copy instead of recomputing from the raw input.
+    Without a checkpoint folder the frame is returned unchanged.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
+
+
+def keep(df):
+    """Keep a small intermediate result that several actions read.
+
+    Checkpointed to the shared folder when one is set (reliable, lineage cut); otherwise cached,
+    in which case a lost block is recomputed from its lineage.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.cache()
