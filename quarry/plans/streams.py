@@ -58,8 +58,8 @@ def merge_impressions(
     """Fold one batch of impressions into the stored per-agent summary; False when nothing was new.
 
     Impression ids already merged are skipped, so merging a batch again changes nothing. The
-    remembered ids are kept with their arrival day; copies share their arrival time, so only the
-    batch's own days are consulted.
+    remembered ids are stored by arrival day; copies share their arrival time, so only the
+    folders of the batch's own days are read.
     """
     batch = batch.withColumn("day", utc_date("logged_at")).dropDuplicates(["imp_id"])
     days = [r[0] for r in batch.select("day").distinct().collect()]
@@ -76,7 +76,9 @@ def merge_impressions(
             (F.coalesce("o.shows", F.lit(0)) + F.coalesce("d.shows", F.lit(0))).alias("shows"),
             (F.coalesce("o.clicks", F.lit(0.0)) + F.coalesce("d.clicks", F.lit(0.0))).alias("clicks"),
         )
-        store.commit(spark, {"summary": merged, "seen": new.select("imp_id", "day")}, label)
+        store.commit(
+            spark, {"summary": merged, "seen": new.select("imp_id", "day")}, label, partition_by={"seen": ["day"]}
+        )
         return True
     finally:
         new.unpersist()

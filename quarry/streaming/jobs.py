@@ -23,6 +23,10 @@ from quarry.sources.articles import parse_articles
 from quarry.sources.postings import parse_postings
 from quarry.streaming.upsert import ChangelogTable
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Redelivered copies of an impression carry the same arrival time, so de-duplication state for
 # an impression can be dropped once arrivals have moved this far past it.
 REDELIVERY_HORIZON = "1 hour"
@@ -49,7 +53,15 @@ def run_available(
     sink_path: str | None = None,
     name: str | None = None,
 ) -> None:
-    """Process everything available now, then stop; resumable through ``checkpoint``."""
+    """Process everything available now, then stop; resumable through ``checkpoint``.
+
+    Keyed state (one entry per question id, for instance) can outgrow executor memory, so when
+    the session still uses the default in-heap state store the query runs on RocksDB, which
+    keeps state on local disk and checkpoints its changes.
+    """
+    spark = plan.sparkSession
+    if spark.conf.get(STATE_STORE_KEY, DEFAULT_STATE_STORE) == DEFAULT_STATE_STORE:
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
     writer = plan.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)

@@ -69,12 +69,25 @@ class VersionedTable:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(*[f"{self.path}/{part}/version={v}" for v in versions])
 
-    def commit(self, spark: SparkSession, parts: dict[str, DataFrame], label: str) -> int:
-        """Write every part as the next version, then record it; returns the version number."""
+    def commit(
+        self,
+        spark: SparkSession,
+        parts: dict[str, DataFrame],
+        label: str,
+        partition_by: dict[str, Sequence[str]] | None = None,
+    ) -> int:
+        """Write every part as the next version, then record it; returns the version number.
+
+        ``partition_by`` names, per part, columns to lay the version out by, so that readers
+        filtering on them only open the matching folders.
+        """
         versions = [v for v, _ in self.committed(spark)]
         version = (versions[-1] + 1) if versions else 1
         for name, rows in parts.items():
-            rows.write.mode("overwrite").parquet(f"{self.path}/{name}/version={version}")
+            writer = rows.write.mode("overwrite")
+            if partition_by and partition_by.get(name):
+                writer = writer.partitionBy(*partition_by[name])
+            writer.parquet(f"{self.path}/{name}/version={version}")
         entry = spark.createDataFrame([(version, label)], "version int, label string")
         entry.write.mode("append").parquet(f"{self.path}/_commits")
         return version
