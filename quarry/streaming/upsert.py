@@ -65,9 +65,14 @@ class VersionedTable:
         versions = [v for v, _ in self.committed(spark)]
         if latest_only:
             versions = versions[-1:]
+        empty = spark.createDataFrame([], schema)
         if not versions:
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(*[f"{self.path}/{part}/version={v}" for v in versions])
+            return empty
+        # Read from the part's root so the version (and any layout column) folders are seen as
+        # partitions of one table, then keep the declared columns.
+        paths = [f"{self.path}/{part}/version={v}" for v in versions]
+        rows = spark.read.option("basePath", f"{self.path}/{part}").schema(empty.schema).parquet(*paths)
+        return rows.select(*empty.columns)
 
     def commit(
         self,
