@@ -68,6 +68,8 @@ def stratified_sample(
     order = Window.partitionBy(stratum).orderBy(seeded_order_key(seed, key), F.col(key))
     return (
         df.where(F.col(stratum).isin(strata))
-        .withColumn("draw", F.row_number().over(order) - 1)
-        .where(F.col("draw") < n)
+        .withColumn("_rank", F.row_number().over(order))
+        .where(F.col("_rank") <= n)
+        .withColumn("draw", F.col("_rank") - 1)
+        .drop("_rank")
     )
