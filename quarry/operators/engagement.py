@@ -38,14 +38,23 @@ def click_summary(df: DataFrame, key: str = "ua", flag: str = "is_click") -> Dat
 
 
 def column_totals(df: DataFrame, key: str = "ua", flag: str = "is_click") -> DataFrame:
-    """One row of whole-table totals: shows, readable flags, clicks, mean flag, distinct keys."""
+    """One row of whole-table totals: shows, readable flags, clicks, mean flag, distinct keys.
+
+    Totals are first combined per key (map-side, so a hot key costs one row per task) and then
+    over the keys; the distinct count is the number of non-null keys, with no second pass.
+    """
     value = lenient_number(flag)
-    return df.agg(
-        F.count(F.lit(1)).alias("shows"),
-        F.count(value).alias("flagged"),
-        F.coalesce(F.sum(value), F.lit(0.0)).alias("clicks"),
-        F.coalesce(F.avg(value), F.lit(0.0)).alias("mean_click"),
-        F.count_distinct(F.col(key)).alias("agents"),
+    per_key = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(value).alias("readable"),
+        F.sum(value).alias("total"),
+    )
+    return per_key.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("shows"),
+        F.coalesce(F.sum("readable"), F.lit(0)).cast("bigint").alias("flagged"),
+        F.coalesce(F.sum("total"), F.lit(0.0)).alias("clicks"),
+        F.when(F.sum("readable") > 0, F.sum("total") / F.sum("readable")).otherwise(F.lit(0.0)).alias("mean_click"),
+        F.count(F.col(key)).alias("agents"),
     )
 
 
