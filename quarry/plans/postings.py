@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import clustering, sampling, threads
 from quarry.operators.terms import LANGUAGES
-from quarry.session import input_tag, work_dir
+from quarry.session import input_tag, keep, work_dir
 from quarry.sources.postings import parse_postings
 from quarry.sources.readers import parquet_sink, read_table
 
@@ -124,18 +124,17 @@ def approx_cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def posting_clusters_to(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """The whole Q&A job over raw lines, writing quarantine, centroid trace and profile.
 
-    Seeding is validated before anything is written, so a tag with too few points fails the job
-    without output. The points are written once and every later step reads the stored copy.
+    The points are computed once and kept (checkpointed when a checkpoint folder is set), and
+    seeding is validated before any output is written, so a tag with too few points fails the
+    job without output.
     """
     parsed = parse_postings(lines)
-    points = threads.tag_vectors(threads.best_answer_score(parsed.postings))
-    parquet_sink(points, f"{out_dir}/_points")
-    stored = spark.read.parquet(f"{out_dir}/_points")
-    seeds = clustering.collect_centroids(clustering.seed_points(stored, K, LANGUAGES, threads.SPREAD, SEED))
-    fit = clustering.kmeans_fit(stored, seeds, THRESHOLD, MAX_UPDATES)
+    points = keep(threads.tag_vectors(threads.best_answer_score(parsed.postings)))
+    seeds = clustering.collect_centroids(clustering.seed_points(points, K, LANGUAGES, threads.SPREAD, SEED))
+    fit = clustering.kmeans_fit(points, seeds, THRESHOLD, MAX_UPDATES)
     parquet_sink(parsed.rejected, f"{out_dir}/quarantine")
     parquet_sink(fit.trace_frame(spark), f"{out_dir}/trace")
-    parquet_sink(clustering.cluster_profile(stored, fit.centroids), f"{out_dir}/profile")
+    parquet_sink(clustering.cluster_profile(points, fit.centroids), f"{out_dir}/profile")
     return spark.read.parquet(f"{out_dir}/profile")
 
 

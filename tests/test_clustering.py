@@ -130,3 +130,17 @@ def test_train_test_split_properties(spark, sf001):
     big = spark.range(20000).withColumnRenamed("id", "sample_id")
     share = sampling.train_test_split(big, "sample_id").where("split = 'train'").count() / 20000
     assert abs(share - 0.8) < 0.02
+
+
+def test_job_fails_without_output_when_a_tag_is_short(spark, scratch_dir):
+    import os
+
+    # Made-up posting lines: every language has a single answered question.
+    lines = []
+    for i, tag in enumerate(LANGUAGES):
+        lines += [f"1,{i + 1},,,1,{tag}", f"2,{1000 + i},,{i + 1},3"]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    out = os.path.join(scratch_dir, "out")
+    with pytest.raises(ValueError):
+        postings.posting_clusters_to(spark, df, out)
+    assert not os.path.exists(out)
