@@ -121,3 +121,15 @@ def test_passenger_job_laws(spark, sf001):
     share = {r["Sex"]: r["s"] for r in joined.collect()}
     assert share["female"] > share["male"]
     assert set(r[0] for r in spark_rows(preds.select("Survived").distinct())) <= {0, 1}
+
+
+def test_fitted_chain_scores_rows(spark, sf001):
+    from quarry.operators import tuning
+
+    df = FE.assemble(spark.read.parquet(f"{sf001}/labelled_features.parquet"),
+                     [f"f{i:03d}" for i in range(1, 121)])
+    chain = tuning.fit_chain(df.select("features", "label"), "logistic_regression", 20,
+                             {"reg_param": 0.01, "elastic_net": 0.5})
+    scored = chain.score(df.select("features", "label"))
+    assert scored.count() == df.count()
+    assert M.auc_value(scored) > 0.6
