@@ -72,7 +72,8 @@ def stratified_sample_points(spark: SparkSession, tables_dir: str, k: int = K, s
 
 
 def _points_and_seeds(spark: SparkSession, tables_dir: str):
-    points = tag_vectors(spark, tables_dir)
+    # Points feed the seeding, every iteration and the profile: compute them once.
+    points = keep(tag_vectors(spark, tables_dir))
     seeds = clustering.collect_centroids(clustering.seed_points(points, K, LANGUAGES, threads.SPREAD, SEED))
     return points, seeds
 

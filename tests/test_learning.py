@@ -133,3 +133,14 @@ def test_fitted_chain_scores_rows(spark, sf001):
     scored = chain.score(df.select("features", "label"))
     assert scored.count() == df.count()
     assert M.auc_value(scored) > 0.6
+
+
+def test_classifier_comparison_structure(spark, sf0001):
+    rows = {r["model"]: r for r in learning.classifier_comparison_job(spark, sf0001).collect()}
+    assert set(rows) == {"random_forest", "logistic_regression"}
+    forest, logistic = rows["random_forest"], rows["logistic_regression"]
+    assert forest["max_depth"] in (10, 15, 20) and forest["reg_param"] is None
+    assert logistic["reg_param"] in (0.1, 0.01, 0.001) and logistic["max_depth"] is None
+    for r in rows.values():
+        assert r["num_features"] in (20, 40, 60, 80, 100)
+        assert all(0.0 <= r[c] <= 1.0 for c in ("auc", "area_roc", "area_pr"))
