@@ -24,6 +24,9 @@ from quarry.streaming import jobs
 from quarry.streaming.upsert import ChangelogTable, VersionedTable
 
 
+SUMMARY_SCHEMA = "ua string, shows bigint, clicks double"
+
+
 def _dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     return work_dir(spark, job, input_tag(tables_dir))
 
@@ -35,7 +38,7 @@ def streaming_agent_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     impressions = jobs.stream_table(spark, tables_dir, "ad_impressions", AD_IMPRESSIONS)
     plan = jobs.agent_summary_plan(impressions, read_table(spark, tables_dir, "ua_blocklist"))
     jobs.run_available(plan, f"{out}/_checkpoint", "update", table.write_batch)
-    return table.read(spark).select("ua", "shows", "clicks")
+    return table.read(spark, SUMMARY_SCHEMA).select("ua", "shows", "clicks")
 
 
 def hourly_impression_windows(spark: SparkSession, tables_dir: str, lateness_hours: int = 6) -> DataFrame:
@@ -45,10 +48,11 @@ def hourly_impression_windows(spark: SparkSession, tables_dir: str, lateness_hou
     impressions = jobs.stream_table(spark, tables_dir, "ad_impressions", AD_IMPRESSIONS)
     plan = jobs.hourly_windows_plan(impressions, lateness_hours)
     jobs.run_available(plan, f"{out}/_checkpoint", "update", table.write_batch)
-    return table.read(spark).select("window_start", "shows", "clicks")
+    return table.read(spark, "window_start timestamp, shows bigint, clicks double").select(
+        "window_start", "shows", "clicks"
+    )
 
 
-SUMMARY_SCHEMA = "ua string, shows bigint, clicks double"
 SEEN_SCHEMA = "imp_id bigint, day date"
 
 
@@ -129,9 +133,7 @@ def streaming_term_counts(spark: SparkSession, tables_dir: str, terms: Sequence[
     lines = jobs.stream_table(spark, tables_dir, "article_dump", LINES)
     writer = jobs.term_count_writer(spark, totals, f"{out}/quarantine", terms)
     jobs.run_available(lines, f"{out}/_checkpoint", "append", writer)
-    latest = totals.read(spark)
-    if latest is None:
-        return spark.createDataFrame([], "term string, n_docs bigint")
+    latest = totals.read(spark, "term string, n_docs bigint")
     return latest.where(F.col("n_docs") > 0).select("term", "n_docs")
 
 
@@ -143,9 +145,7 @@ def streaming_best_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     jobs.run_available(parsed.rejected, f"{out}/_quarantine_checkpoint", "append", sink_path=f"{out}/quarantine")
     table = ChangelogTable(f"{out}/threads", ["qid"])
     jobs.run_available(jobs.best_answer_plan(parsed.postings), f"{out}/_checkpoint", "update", table.write_batch)
-    current = table.read(spark)
-    if current is None:
-        return spark.createDataFrame([], "qid bigint, tags string, high_score int")
+    current = table.read(spark, "qid bigint, has_question int, tags string, best int")
     return current.where(F.col("has_question").isNotNull() & F.col("best").isNotNull()).select(
         "qid", "tags", F.greatest(F.col("best"), F.lit(0)).cast("int").alias("high_score")
     )

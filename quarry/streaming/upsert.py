@@ -29,12 +29,13 @@ class ChangelogTable:
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
-    def read(self, spark: SparkSession) -> DataFrame | None:
-        """The newest row per key, or ``None`` before the first batch."""
+    def read(self, spark: SparkSession, empty_schema: str | None = None) -> DataFrame | None:
+        """The newest row per key; before the first batch, an empty frame of ``empty_schema``
+        (or ``None`` when no schema is given)."""
         try:
             log = spark.read.parquet(self.path)
         except AnalysisException:
-            return None
+            return spark.createDataFrame([], empty_schema) if empty_schema else None
         values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
         latest = log.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col("batch_id")).alias("row")
