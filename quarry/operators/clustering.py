@@ -180,21 +180,22 @@ def kmeans_fit(
             weighted.unpersist()
 
 
-def _profile_base(points: DataFrame, centroids: Sequence[Centroid], tags: Sequence[str], spread: int):
-    assigned = kmeans_assign(points, centroids).withColumn("pos", (F.col("x") / F.lit(spread)).cast("int"))
-    by_tag = assigned.groupBy("cluster", "pos").agg(F.count(F.lit(1)).alias("n"))
+def _profile_base(assigned: DataFrame, tags: Sequence[str], spread: int, weight: Column):
+    """Dominant tag (lowest position on a tie), its share and the size of each cluster."""
+    by_tag = assigned.groupBy("cluster", (F.col("x") / F.lit(spread)).cast("int").alias("pos")).agg(
+        F.sum(weight).alias("n")
+    )
     dominant = by_tag.groupBy("cluster").agg(
         F.max(F.struct(F.col("n"), (-F.col("pos")).alias("neg_pos"))).alias("top"),
         F.sum("n").alias("size"),
     )
     labels = F.array(*[F.lit(t) for t in tags])
-    base = dominant.select(
+    return dominant.select(
         "cluster",
         F.element_at(labels, (-F.col("top.neg_pos") + 1).cast("int")).alias("label"),
         (F.lit(100.0) * F.col("top.n") / F.col("size")).alias("percent"),
         F.col("size").cast("bigint").alias("size"),
     )
-    return assigned, base
 
 
 def _ranked_profile(base: DataFrame, medians: DataFrame) -> DataFrame:
@@ -217,12 +218,14 @@ def cluster_profile(
 ) -> DataFrame:
     """Per non-empty cluster: dominant tag (lowest position on a tie), its share, size, median y.
 
-    The median is exact: for an even size it is the truncated mean of the two middle values. It
-    is computed over the weighted distinct scores of each cluster, so a cluster holding many
-    points costs only as many rows as it has distinct scores.
+    The points are first collapsed to distinct ``(x, y)`` with a weight, so the nearest-centroid
+    search and every later shuffle handle one row per distinct point. The median is exact: for
+    an even size it is the truncated mean of the two middle values, from a weighted percentile
+    over the cluster's distinct scores.
     """
-    assigned, base = _profile_base(points, centroids, tags, spread)
-    weighted = assigned.groupBy("cluster", "y").agg(F.count(F.lit(1)).alias("w"))
+    assigned = kmeans_assign(collapse(points), centroids)
+    base = _profile_base(assigned, tags, spread, F.col("w"))
+    weighted = assigned.groupBy("cluster", "y").agg(F.sum("w").alias("w"))
     medians = weighted.groupBy("cluster").agg(
         F.percentile(F.col("y"), F.lit(0.5), F.col("w")).cast("bigint").alias("median_score")
     )
@@ -237,9 +240,9 @@ def approx_cluster_profile(
     accuracy: int = 10_000,
 ) -> DataFrame:
     """``cluster_profile`` with a bounded-memory approximate median (rank error ~ 1/accuracy)."""
-    assigned, base = _profile_base(points, centroids, tags, spread)
+    assigned = kmeans_assign(points, centroids)
+    base = _profile_base(assigned, tags, spread, F.lit(1))
     medians = assigned.groupBy("cluster").agg(
         F.percentile_approx(F.col("y"), 0.5, accuracy).cast("bigint").alias("median_score")
     )
     return _ranked_profile(base, medians)
-

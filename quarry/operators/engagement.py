@@ -94,7 +94,9 @@ def _shows_groups(summary: DataFrame) -> DataFrame:
 def cumulative_shows(summary: DataFrame, key: str = "ua") -> DataFrame:
     """Running total of ``shows`` from the heaviest key down; tied keys share one total."""
     groups = _shows_groups(summary).select("shows", "cum_shows")
-    return summary.join(groups, on="shows").select(key, "shows", "clicks", "cum_shows")
+    # Distinct show counts are fewer than sqrt(2 * total shows): a proven bound, so the running
+    # totals are broadcast and the many keys sharing a small count never meet in one task.
+    return summary.join(F.broadcast(groups), on="shows").select(key, "shows", "clicks", "cum_shows")
 
 
 def half_share_head(summary: DataFrame, share: float = 0.5, key: str = "ua") -> DataFrame:
@@ -111,6 +113,6 @@ def half_share_head(summary: DataFrame, share: float = 0.5, key: str = "ua") ->
     kept = groups.where(F.col("cum_shows") <= cut).withColumn(
         "covered_shows", F.max("cum_shows").over(Window.partitionBy())
     )
-    return summary.join(kept, on="shows").select(
+    return summary.join(F.broadcast(kept), on="shows").select(
         key, "shows", "clicks", "cum_shows", "covered_shows", "total_shows"
     )
