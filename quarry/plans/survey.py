@@ -42,8 +42,13 @@ def time_use_grouped(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def time_use_grouped_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean daily hours per demographic group (SQL form)."""
-    return cohorts.time_use_grouped_sql(spark, time_use_summary(spark, tables_dir))
+    """Mean daily hours per demographic group (SQL form).
+
+    The summary is registered under a view name tagged with the input folder, so runs over
+    different folders in one session never read each other's view.
+    """
+    view = f"time_use_summary_{input_tag(tables_dir)}"
+    return cohorts.time_use_grouped_sql(spark, time_use_summary(spark, tables_dir), view)
 
 
 def time_use_grouped_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
