@@ -1,0 +1 @@
+"""Declared schemas, readers and writers, and parsers that quarantine malformed input."""
