@@ -42,12 +42,17 @@ def streaming_agent_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_impression_windows(spark: SparkSession, tables_dir: str, lateness_hours: int = 6) -> DataFrame:
-    """Hourly shows and clicks by display time from the streamed log, late impressions dropped."""
+    """Hourly shows and clicks by display time from the streamed log, late impressions dropped.
+
+    Closed hours are emitted once into ``final/``; the returned table also holds the hours that
+    are still open, with their counts so far.
+    """
     out = _dir(spark, "hourly_impression_windows", tables_dir)
     table = ChangelogTable(f"{out}/hours", ["window_start"])
     impressions = jobs.stream_table(spark, tables_dir, "ad_impressions", AD_IMPRESSIONS)
     plan = jobs.hourly_windows_plan(impressions, lateness_hours)
-    jobs.run_available(plan, f"{out}/_checkpoint", "update", table.write_batch)
+    writer = jobs.hourly_window_writer(spark, table, f"{out}/final", lateness_hours)
+    jobs.run_available(plan, f"{out}/_checkpoint", "update", writer)
     return table.read(spark, "window_start timestamp, shows bigint, clicks double").select(
         "window_start", "shows", "clicks"
     )

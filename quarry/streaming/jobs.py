@@ -102,7 +102,42 @@ def hourly_windows_plan(impressions: DataFrame, lateness_hours: int = 6) -> Data
     return deduped.groupBy(F.window("shown_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("shows"),
         F.coalesce(F.sum(lenient_number("is_click")), F.lit(0.0)).alias("clicks"),
-    ).select(F.col("w.start").alias("window_start"), "shows", "clicks")
+        F.max("shown_at").alias("newest_shown"),
+    ).select(F.col("w.start").alias("window_start"), "shows", "clicks", "newest_shown")
+
+
+def hourly_window_writer(
+    spark: SparkSession, hours: ChangelogTable, final_path: str, lateness_hours: int = 6
+) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` body for hourly windows: upsert changed hours, then emit closed ones once.
+
+    Impressions arrive in log order and count only when logged within the lateness, so none
+    still to come can be shown before ``newest display so far - lateness``. Every hour that ends
+    by then is closed; it is appended to the final table the first time it is seen closed. A
+    replayed batch rewrites its own folders, so nothing is emitted twice.
+    """
+    schema = "window_start timestamp, shows bigint, clicks double"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        hours.write_batch(batch, batch_id)
+        current = hours.read(spark)
+        horizon = current.agg(F.max("newest_shown")).collect()[0][0]
+        if horizon is None:
+            return
+        cut = F.lit(horizon) - F.expr(f"INTERVAL {int(lateness_hours)} HOURS")
+        closed = current.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= cut)
+        try:
+            emitted = spark.read.schema(schema + ", batch_id int").parquet(final_path).where(
+                F.col("batch_id") < batch_id
+            )
+        except AnalysisException:
+            emitted = spark.createDataFrame([], schema)
+        fresh = closed.join(emitted.select("window_start"), "window_start", "left_anti")
+        fresh.select("window_start", "shows", "clicks").write.mode("overwrite").parquet(
+            f"{final_path}/batch_id={batch_id}"
+        )
+
+    return write
 
 
 def term_count_writer(

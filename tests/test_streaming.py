@@ -99,3 +99,25 @@ def test_index_merge_is_order_independent(spark, sf001, scratch_dir):
         spark_rows(one.read(spark, "index", streams.INDEX_SCHEMA)),
         spark_rows(two.read(spark, "index", streams.INDEX_SCHEMA)),
     )
+
+
+def test_hourly_windows_emit_closed_hours_once(spark, sf001, scratch_dir):
+    raw = spark.read.parquet(f"{sf001}/ad_impressions.parquet")
+    day = F.to_date("logged_at")
+    days = sorted(r[0] for r in raw.select(day).distinct().collect())
+    landing = os.path.join(scratch_dir, "landing")
+    hours = ChangelogTable(os.path.join(scratch_dir, "hours"), ["window_start"])
+    final = os.path.join(scratch_dir, "final")
+    ckpt = os.path.join(scratch_dir, "ckpt")
+    for i, d in enumerate(days):
+        _land(raw.where(day == F.lit(d)), landing, "ad_impressions", i)
+    stream = jobs.stream_table(spark, landing, "ad_impressions", AD_IMPRESSIONS, max_files_per_trigger=3)
+    jobs.run_available(jobs.hourly_windows_plan(stream), ckpt, "update", jobs.hourly_window_writer(spark, hours, final))
+    emitted = spark.read.parquet(final)
+    assert emitted.count() == emitted.select("window_start").distinct().count() > 0
+    every = {r["window_start"]: (r["shows"], r["clicks"]) for r in hours.read(spark).collect()}
+    for r in emitted.collect():
+        assert every[r["window_start"]] == (r["shows"], r["clicks"])
+    once = raw.dropDuplicates(["imp_id"]).where("logged_at <= shown_at + INTERVAL 6 HOURS")
+    expected = once.groupBy(F.window("shown_at", "1 hour").start.alias("window_start")).count()
+    assert {r[0]: r[1] for r in expected.collect()} == {k: v[0] for k, v in every.items()}
