@@ -69,6 +69,33 @@ def grouped_postings(postings: DataFrame) -> DataFrame:
     return joined.select("qid", "tags", repeated.alias("answers"))
 
 
+def grouped_postings_chunked(postings: DataFrame, chunk_size: int = 10_000) -> DataFrame:
+    """``grouped_postings`` split into rows of about ``chunk_size`` answers: ``(qid, chunk, tags, answers)``.
+
+    A question with ``n`` answers gets ``ceil(n / chunk_size)`` chunks, and each answer goes to
+    the chunk picked by a hash of its id. The answers of a very popular question are therefore
+    gathered by many tasks, never by one, and no array grows past a few times ``chunk_size``.
+    The union of a question's chunks is the multiset of ``grouped_postings`` (a question whose
+    line repeats repeats its answers in every chunk).
+    """
+    a = answers(postings).select(
+        F.col("parent_id").alias("qid"), F.col("id").alias("answer_id"), F.col("score")
+    )
+    per_question = a.groupBy("qid").agg(F.count(F.lit(1)).alias("n"))
+    chunks = F.greatest(F.ceil(F.col("n") / F.lit(chunk_size)), F.lit(1))
+    salted = a.join(per_question, "qid").withColumn(
+        "chunk", F.pmod(F.xxhash64("answer_id"), chunks).cast("int")
+    )
+    gathered = salted.groupBy("qid", "chunk").agg(
+        F.collect_list(F.struct("answer_id", "score")).alias("answers")
+    )
+    joined = _question_lines(postings).join(gathered, "qid")
+    repeated = F.when(F.col("q_lines") == 1, F.col("answers")).otherwise(
+        F.flatten(F.array_repeat("answers", F.col("q_lines").cast("int")))
+    )
+    return joined.select("qid", "chunk", "tags", repeated.alias("answers"))
+
+
 def best_answer_score(postings: DataFrame) -> DataFrame:
     """Highest answer score per answered question, floored at zero, with the question's tags."""
     best = answers(postings).groupBy(F.col("parent_id").alias("qid")).agg(F.max("score").alias("best"))

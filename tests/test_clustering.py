@@ -144,3 +144,19 @@ def test_job_fails_without_output_when_a_tag_is_short(spark, scratch_dir):
     with pytest.raises(ValueError):
         postings.posting_clusters_to(spark, df, out)
     assert not os.path.exists(out)
+
+
+def test_chunked_threads_equal_grouped(spark, sf001):
+    from collections import Counter
+
+    from quarry.operators import threads
+
+    parsed = postings.ingest_postings(spark, sf001)
+    whole = {r["qid"]: Counter(tuple(a) for a in r["answers"]) for r in threads.grouped_postings(parsed).collect()}
+    chunked: dict = {}
+    sizes = []
+    for r in threads.grouped_postings_chunked(parsed, chunk_size=5).collect():
+        chunked.setdefault(r["qid"], Counter()).update(tuple(a) for a in r["answers"])
+        sizes.append(len(r["answers"]))
+    assert chunked == whole
+    assert max(sizes) < max(sum(c.values()) for c in whole.values())
