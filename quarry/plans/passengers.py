@@ -19,6 +19,7 @@ from quarry.operators import sampling
 from quarry.session import input_tag, work_dir
 from quarry.sources.readers import csv_sink, parquet_sink, read_table
 
+# Split 70/30 with seed 42, five folds, and the forest grid: depth by bins by impurity.
 SEED = 42
 WEIGHTS = (0.7, 0.3)
 N_FOLDS = 5

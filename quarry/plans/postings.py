@@ -14,6 +14,8 @@ from quarry.session import input_tag, keep, work_dir
 from quarry.sources.postings import parse_postings
 from quarry.sources.readers import parquet_sink, read_table
 
+# Clustering settings: 45 clusters (three seeds per language), seed of the seeded hash order,
+# stop when the summed squared centroid shift falls below 20, and at most 120 updates.
 K = 45
 SEED = 42
 THRESHOLD = 20
