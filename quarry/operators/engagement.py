@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.columns import lenient_number
+from quarry.functions.columns import lenient_number, utc_date
 from quarry.functions.sizing import broadcast_if_small
 
 # Blocklists are hand-kept lists; beyond this many lines the anti join shuffles instead.
@@ -58,6 +58,18 @@ def column_totals(df: DataFrame, key: str = "ua", flag: str = "is_click") -> Dat
     )
 
 
+def daily_ctr(df: DataFrame, key: str = "ua", ts: str = "shown_at", flag: str = "is_click") -> DataFrame:
+    """Per key and UTC day of ``ts``: shows, clicks and ``ctr = clicks / shows``."""
+    return (
+        df.groupBy(key, utc_date(ts).alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("shows"),
+            F.coalesce(F.sum(lenient_number(flag)), F.lit(0.0)).alias("clicks"),
+        )
+        .withColumn("ctr", F.col("clicks") / F.col("shows").cast("double"))
+    )
+
+
 def ctr_with_support(summary: DataFrame, min_shows: int = 5) -> DataFrame:
     """Keys with ``shows > min_shows`` (strict), with ``ctr = clicks / shows``."""
     return summary.where(F.col("shows") > F.lit(min_shows)).withColumn(

@@ -22,6 +22,7 @@ QUERIES: dict[str, Query] = {
         "cumulative_agent_shows": clicks.cumulative_agent_shows,
         "half_share_agents": clicks.half_share_agents,
         "approx_daily_distinct_agents": clicks.approx_daily_distinct_agents,
+        "agent_daily_ctr": clicks.agent_daily_ctr,
         "heavy_agents_approx": clicks.heavy_agents_approx,
         "streaming_agent_summary": streams.streaming_agent_summary,
         "hourly_impression_windows": streams.hourly_impression_windows,

@@ -61,6 +61,16 @@ def half_share_agents(spark: SparkSession, tables_dir: str, share: float = 0.5)
     return engagement.half_share_head(materialise(agent_click_summary(spark, tables_dir)), share)
 
 
+def agent_daily_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Click-through rate per agent and UTC day of display, over distinct impressions.
+
+    Redelivered copies count once and blocked agents are removed, so daily trends are not
+    inflated by the log shipper's retries.
+    """
+    once = _impressions(spark, tables_dir).dropDuplicates(["imp_id"])
+    return engagement.daily_ctr(engagement.exclude_keys(once, _blocklist(spark, tables_dir)))
+
+
 def approx_daily_distinct_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct agents and exact impressions per UTC day of display."""
     return sketches.approx_distinct_per_day(_impressions(spark, tables_dir))
