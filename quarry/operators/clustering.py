@@ -232,6 +232,25 @@ def cluster_profile(
     return _ranked_profile(base, medians)
 
 
+def cluster_tag_counts(
+    points: DataFrame,
+    centroids: Sequence[Centroid],
+    tags: Sequence[str] = LANGUAGES,
+    spread: int = SPREAD,
+) -> DataFrame:
+    """Points per (cluster, language) under the nearest-centroid rule: the table behind profiles."""
+    assigned = kmeans_assign(collapse(points), centroids)
+    labels = F.array(*[F.lit(t) for t in tags])
+    counts = assigned.groupBy("cluster", (F.col("x") / F.lit(spread)).cast("int").alias("pos")).agg(
+        F.sum("w").alias("points")
+    )
+    return counts.select(
+        "cluster",
+        F.element_at(labels, F.col("pos") + 1).alias("label"),
+        F.col("points").cast("bigint").alias("points"),
+    )
+
+
 def approx_cluster_profile(
     points: DataFrame,
     centroids: Sequence[Centroid],

@@ -58,6 +58,7 @@ QUERIES: dict[str, Query] = {
         "kmeans_trace": postings.kmeans_trace,
         "cluster_profile": postings.cluster_profile,
         "approx_cluster_profile": postings.approx_cluster_profile,
+        "cluster_language_counts": postings.cluster_language_counts,
         "streaming_best_answers": streams.streaming_best_answers,
         # time-use survey cohorts
         "time_use_job": survey.time_use_job,

@@ -118,6 +118,12 @@ def cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clustering.cluster_profile(points, fit.centroids)
 
 
+def cluster_language_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points per final cluster and language: the full mix behind each profile's dominant tag."""
+    points, fit = _fit(spark, tables_dir)
+    return clustering.cluster_tag_counts(points, fit.centroids)
+
+
 def approx_cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cluster profile with an approximate median score."""
     points, fit = _fit(spark, tables_dir)

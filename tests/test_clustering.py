@@ -160,3 +160,15 @@ def test_chunked_threads_equal_grouped(spark, sf001):
         sizes.append(len(r["answers"]))
     assert chunked == whole
     assert max(sizes) < max(sum(c.values()) for c in whole.values())
+
+
+def test_language_counts_match_brute_force(points):
+    pts = spark_rows(points)
+    seeds = _brute_seeds(pts)
+    cents, _ = _brute_fit(pts, seeds)
+    expected = {}
+    for _, x, y in pts:
+        key = (_nearest(x, y, cents), LANGUAGES[x // 50000])
+        expected[key] = expected.get(key, 0) + 1
+    got = {(r["cluster"], r["label"]): r["points"] for r in clustering.cluster_tag_counts(points, cents).collect()}
+    assert got == expected
