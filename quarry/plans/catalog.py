@@ -80,6 +80,7 @@ QUERIES: dict[str, Query] = {
         "logistic_regression": learning.logistic_regression,
         "tune_selected_classifier": learning.tune_selected_classifier,
         "feature_auc": learning.feature_auc,
+        "feature_value_rates": learning.feature_value_rates,
         # passenger survival: preparation, tuning and batch scoring
         "passenger_survival_job": passengers.passenger_survival_job,
         "impute_missing": passengers.impute_missing,
