@@ -172,3 +172,21 @@ def test_language_counts_match_brute_force(points):
         expected[key] = expected.get(key, 0) + 1
     got = {(r["cluster"], r["label"]): r["points"] for r in clustering.cluster_tag_counts(points, cents).collect()}
     assert got == expected
+
+
+def test_hot_question_with_a_third_of_answers(spark):
+    from quarry.operators import threads
+    from quarry.sources.postings import parse_postings
+
+    # Made-up posting lines: question 1 draws a third of all answers.
+    lines = [f"1,{q},,,0,Java" for q in range(1, 501)]
+    lines += [f"2,{10_000 + i},,1,{i % 50 - 10}" for i in range(3_000)]
+    lines += [f"2,{20_000 + i},,{2 + i % 499},{i % 9 - 4}" for i in range(6_000)]
+    parsed = parse_postings(spark.createDataFrame([(x,) for x in lines], "line string").repartition(16)).postings
+    assert threads.question_answer_pairs(parsed).count() == 9_000
+    best = {r["qid"]: r["high_score"] for r in threads.best_answer_score(parsed).collect()}
+    assert best[1] == 39 and len(best) == 500
+    sizes = {r["qid"]: len(r["answers"]) for r in threads.grouped_postings(parsed).collect()}
+    assert sizes[1] == 3_000
+    chunks = threads.grouped_postings_chunked(parsed, chunk_size=500).where("qid = 1").collect()
+    assert len(chunks) == 6 and sum(len(r["answers"]) for r in chunks) == 3_000

@@ -97,3 +97,20 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     one = engagement.half_share_head(engagement.click_summary(engagement.exclude_keys(raw, blocked)))
     many = engagement.half_share_head(engagement.click_summary(engagement.exclude_keys(raw.repartition(13), blocked)))
     assert_same_rows(spark_rows(one), spark_rows(many))
+
+
+def test_one_agent_with_a_third_of_rows(spark):
+    from collections import Counter
+
+    # Made-up log: one agent holds a third of the rows, the rest spread over many agents.
+    rows = [("hot", "1" if i % 3 == 0 else "0") for i in range(10_000)]
+    rows += [(f"a{i % 2_500}", "1" if i % 7 == 0 else "0") for i in range(20_000)]
+    log = spark.createDataFrame(rows, "ua string, is_click string").repartition(16)
+    shows = Counter(ua for ua, _ in rows)
+    clicks = Counter(ua for ua, c in rows if c == "1")
+    got = {r["ua"]: (r["shows"], r["clicks"]) for r in engagement.click_summary(log).collect()}
+    assert got == {ua: (n, float(clicks[ua])) for ua, n in shows.items()}
+    heavy = {r["ua"]: r["est_shows"] for r in sketches.heavy_hitters(log, "ua", 0.01).collect()}
+    assert set(heavy) == {"hot"} and abs(heavy["hot"] - 10_000) <= 30
+    half = engagement.half_share_head(engagement.click_summary(log)).collect()
+    assert [r["ua"] for r in half] == ["hot"] and half[0]["total_shows"] == 30_000
