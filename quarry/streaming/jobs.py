@@ -26,6 +26,7 @@ from quarry.streaming.upsert import ChangelogTable
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+SHUFFLE_PARTITIONS_KEY = "spark.sql.shuffle.partitions"
 
 # Redelivered copies of an impression carry the same arrival time, so de-duplication state for
 # an impression can be dropped once arrivals have moved this far past it.
@@ -52,25 +53,37 @@ def run_available(
     batch_writer: Callable[[DataFrame, int], None] | None = None,
     sink_path: str | None = None,
     name: str | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Process everything available now, then stop; resumable through ``checkpoint``.
 
     Keyed state (one entry per question id, for instance) can outgrow executor memory, so when
     the session still uses the default in-heap state store the query runs on RocksDB, which
     keeps state on local disk and checkpoints its changes.
+
+    Adaptive execution does not resize streaming state, and a stateful query keeps the number
+    of state partitions it first started with. They default to the cluster's task slots, so a
+    large cluster spreads its state widely and a small one does not open hundreds of nearly
+    empty stores; a restart reuses the number recorded in the checkpoint.
     """
     spark = plan.sparkSession
     if spark.conf.get(STATE_STORE_KEY, DEFAULT_STATE_STORE) == DEFAULT_STATE_STORE:
         spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
-    writer = plan.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    if name:
-        writer = writer.queryName(name)
-    if batch_writer is not None:
-        writer = writer.foreachBatch(batch_writer)
-    else:
-        writer = writer.format("parquet").option("path", sink_path)
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    partitions = state_partitions or max(1, spark.sparkContext.defaultParallelism)
+    previous = spark.conf.get(SHUFFLE_PARTITIONS_KEY)
+    spark.conf.set(SHUFFLE_PARTITIONS_KEY, str(partitions))
+    try:
+        writer = plan.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+        if name:
+            writer = writer.queryName(name)
+        if batch_writer is not None:
+            writer = writer.foreachBatch(batch_writer)
+        else:
+            writer = writer.format("parquet").option("path", sink_path)
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS_KEY, previous)
 
 
 def agent_summary_plan(impressions: DataFrame, blocklist: DataFrame) -> DataFrame:
