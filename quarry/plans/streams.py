@@ -73,24 +73,22 @@ def merge_impressions(
     batch = batch.withColumn("day", utc_date("logged_at")).dropDuplicates(["imp_id"])
     days = [r[0] for r in batch.select("day").distinct().collect()]
     seen = store.read(spark, "seen", SEEN_SCHEMA).where(F.col("day").isin(days))
-    new = batch.join(seen.select("imp_id"), "imp_id", "left_anti").cache()
-    try:
-        if new.limit(1).count() == 0:
-            return False
-        deltas = engagement.click_summary(engagement.exclude_keys(new, blocklist))
-        old = store.read(spark, "summary", SUMMARY_SCHEMA, latest_only=True)
-        o, d = old.alias("o"), deltas.alias("d")
-        merged = o.join(d, F.col("o.ua").eqNullSafe(F.col("d.ua")), "full_outer").select(
-            F.coalesce("o.ua", "d.ua").alias("ua"),
-            (F.coalesce("o.shows", F.lit(0)) + F.coalesce("d.shows", F.lit(0))).alias("shows"),
-            (F.coalesce("o.clicks", F.lit(0.0)) + F.coalesce("d.clicks", F.lit(0.0))).alias("clicks"),
-        )
-        store.commit(
-            spark, {"summary": merged, "seen": new.select("imp_id", "day")}, label, partition_by={"seen": ["day"]}
-        )
-        return True
-    finally:
-        new.unpersist()
+    new = batch.join(seen.select("imp_id"), "imp_id", "left_anti")
+    if not new.take(1):
+        return False
+    deltas = engagement.click_summary(engagement.exclude_keys(new, blocklist))
+    old = store.read(spark, "summary", SUMMARY_SCHEMA, latest_only=True)
+    o, d = old.alias("o"), deltas.alias("d")
+    merged = o.join(d, F.col("o.ua").eqNullSafe(F.col("d.ua")), "full_outer").select(
+        F.coalesce("o.ua", "d.ua").alias("ua"),
+        (F.coalesce("o.shows", F.lit(0)) + F.coalesce("d.shows", F.lit(0))).alias("shows"),
+        (F.coalesce("o.clicks", F.lit(0.0)) + F.coalesce("d.clicks", F.lit(0.0))).alias("clicks"),
+    )
+    # Written straight from the shuffles, so adaptive execution sizes the output files.
+    store.commit(
+        spark, {"summary": merged, "seen": new.select("imp_id", "day")}, label, partition_by={"seen": ["day"]}
+    )
+    return True
 
 
 def merge_agent_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,14 +112,11 @@ def merge_articles(
     """Add the (term, title) pairs of a batch of dump lines that the stored index lacks."""
     pairs = TR.inverted_index(parse_articles(lines).articles, terms).select("term", "title").distinct()
     existing = store.read(spark, "index", INDEX_SCHEMA)
-    new = pairs.join(existing, ["term", "title"], "left_anti").cache()
-    try:
-        if new.limit(1).count() == 0:
-            return False
-        store.commit(spark, {"index": new}, label)
-        return True
-    finally:
-        new.unpersist()
+    new = pairs.join(existing, ["term", "title"], "left_anti")
+    if not new.take(1):
+        return False
+    store.commit(spark, {"index": new}, label)
+    return True
 
 
 def merge_term_index(spark: SparkSession, tables_dir: str) -> DataFrame:
