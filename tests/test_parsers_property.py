@@ -74,3 +74,23 @@ def test_article_parser_matches_rules(spark, lines):
     parsed = parse_articles(spark.createDataFrame([(x,) for x in lines], "line string"))
     expected = sorted((r for r in map(python_article, lines) if r is not None), key=repr)
     assert sorted((tuple(r) for r in parsed.articles.collect()), key=repr) == expected
+
+
+NUMBER = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
+
+
+def python_number(text):
+    if text is None:
+        return None
+    t = text.strip(" ")
+    return float(t) if NUMBER.fullmatch(t) else None
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.none(), st.text(alphabet="0123456789.+-eE x", max_size=8)), min_size=1, max_size=30))
+def test_lenient_number_matches_rule(spark, flags):
+    from quarry.functions.columns import lenient_number
+
+    df = spark.createDataFrame([(f,) for f in flags], "flag string")
+    got = [r[0] for r in df.select(lenient_number("flag")).collect()]
+    assert got == [python_number(f) for f in flags]
