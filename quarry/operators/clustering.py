@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from quarry.operators.sampling import stratified_sample
 from quarry.operators.terms import LANGUAGES
 from quarry.operators.threads import SPREAD
+from quarry.session import keep
 
 Centroid = tuple[int, int]
 
@@ -101,13 +102,6 @@ def collapse(points: DataFrame) -> DataFrame:
     return points.groupBy("x", "y").agg(F.count(F.lit(1)).alias("w"))
 
 
-def _materialise(df: DataFrame) -> tuple[DataFrame, bool]:
-    """Reliable checkpoint when a checkpoint folder is set, otherwise a cache (recomputable)."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True), False
-    return df.cache(), True
-
-
 def _trunc_div(total: int, count: int) -> int:
     q = abs(total) // count
     return q if total >= 0 else -q
@@ -157,27 +151,23 @@ def kmeans_fit(
     Stops after ``max_updates`` updates at the latest. The trace holds, per update and cluster,
     the old and new centroid, the cluster's squared shift and the update's total shift.
     """
-    weighted, cached = _materialise(collapse(points).select("x", "y", "w"))
-    try:
-        current = [(int(a), int(b)) for a, b in seeds]
-        trace: list[tuple] = []
-        updates = 0
-        while updates < max_updates:
-            new = lloyd_update(weighted, current)
-            updates += 1
-            shifts = [(nx - ox) ** 2 + (ny - oy) ** 2 for (ox, oy), (nx, ny) in zip(current, new)]
-            total = sum(shifts)
-            trace += [
-                (updates, i, ox, oy, nx, ny, s, total)
-                for i, ((ox, oy), (nx, ny), s) in enumerate(zip(current, new, shifts))
-            ]
-            current = new
-            if total < threshold:
-                break
-        return KMeansResult(centroids=current, updates=updates, trace=trace)
-    finally:
-        if cached:
-            weighted.unpersist()
+    weighted = keep(collapse(points).select("x", "y", "w"))
+    current = [(int(a), int(b)) for a, b in seeds]
+    trace: list[tuple] = []
+    updates = 0
+    while updates < max_updates:
+        new = lloyd_update(weighted, current)
+        updates += 1
+        shifts = [(nx - ox) ** 2 + (ny - oy) ** 2 for (ox, oy), (nx, ny) in zip(current, new)]
+        total = sum(shifts)
+        trace += [
+            (updates, i, ox, oy, nx, ny, s, total)
+            for i, ((ox, oy), (nx, ny), s) in enumerate(zip(current, new, shifts))
+        ]
+        current = new
+        if total < threshold:
+            break
+    return KMeansResult(centroids=current, updates=updates, trace=trace)
 
 
 def _profile_base(assigned: DataFrame, tags: Sequence[str], spread: int, weight: Column):

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import engagement, sketches
-from quarry.session import input_tag, materialise, work_dir
+from quarry.session import input_tag, keep, work_dir
 from quarry.sources.impressions import split_impressions
 from quarry.sources.readers import parquet_sink, read_table
 
@@ -53,12 +53,12 @@ def top_agents_by_ctr(spark: SparkSession, tables_dir: str, k: int = 5, min_show
 
 def cumulative_agent_shows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running total of shows from the heaviest agent down."""
-    return engagement.cumulative_shows(materialise(agent_click_summary(spark, tables_dir)))
+    return engagement.cumulative_shows(keep(agent_click_summary(spark, tables_dir)))
 
 
 def half_share_agents(spark: SparkSession, tables_dir: str, share: float = 0.5) -> DataFrame:
     """The heaviest agents that together make up at most ``share`` of all shows."""
-    return engagement.half_share_head(materialise(agent_click_summary(spark, tables_dir)), share)
+    return engagement.half_share_head(keep(agent_click_summary(spark, tables_dir)), share)
 
 
 def agent_daily_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "quarry", **conf: str) -> SparkSession:
@@ -23,6 +23,7 @@ def build_session(master: str | None = None, app_name: str = "quarry", **conf: s
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     defaults.update(conf)
     for key, value in defaults.items():
@@ -30,29 +31,30 @@ def build_session(master: str | None = None, app_name: str = "quarry", **conf: s
     return builder.getOrCreate()
 
 
+def _configured(spark: SparkSession, name: str) -> str | None:
+    return spark.conf.get(name, None) or spark.sparkContext.getConf().get(name, None)
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
+    """The folder every executor can reach: ``spark.checkpoint.dir``, else the SQL warehouse.
 
-    Jobs write their outputs, quarantine tables and streaming checkpoints below it. The folder
-    is read from the session; when none is set, the SQL warehouse folder is used.
+    Jobs write their outputs, quarantine tables and streaming checkpoints below it. On a cluster
+    a warehouse on the local disk of one machine is refused, since other machines cannot read it.
     """
     sc = spark.sparkContext
-    path = sc.getConf().get("spark.checkpoint.dir", None)
-    if not path:
-        try:
-            path = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            path = None
+    path = _configured(spark, "spark.checkpoint.dir") or sc.getCheckpointDir()
     if not path:
-        path = sc.getCheckpointDir()
-    if not path:
-        # Without a checkpoint folder, fall back to the warehouse, where managed tables live.
-        path = spark.conf.get("spark.sql.warehouse.dir", None)
-    if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        path = _configured(spark, "spark.sql.warehouse.dir")
+        if not path or (not sc.master.startswith("local") and _is_local(spark, path)):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     return path.rstrip("/")
 
 
+def _is_local(spark: SparkSession, path: str) -> bool:
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    return jvm.org.apache.hadoop.fs.Path(path).getFileSystem(conf).getUri().getScheme() == "file"
+
+
 def work_dir(spark: SparkSession, job: str, *parts: str) -> str:
     """A job's folder below the shared folder: ``<shared>/quarry/<job>/<parts...>``."""
     return "/".join([shared_dir(spark), "quarry", job, *parts])
@@ -63,24 +65,14 @@ def input_tag(path: str) -> str:
     return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
 
-def materialise(df):
-    """Store ``df`` reliably in the checkpoint folder and cut its lineage, when one is set.
-
-    Used where one intermediate result feeds several branches of a plan: it is computed once,
-    and a lost executor re-reads the stored copy instead of recomputing from the raw input.
-    Without a checkpoint folder the frame is returned unchanged.
-    """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
-
-
-def keep(df):
-    """Keep a small intermediate result that several actions read.
+def keep(df: DataFrame) -> DataFrame:
+    """Store an intermediate result that several actions read, and cut its lineage.
 
-    Checkpointed to the shared folder when one is set (reliable, lineage cut); otherwise cached,
-    in which case a lost block is recomputed from its lineage.
+    It is computed once and checkpointed in the shared folder, so a lost executor costs a read
+    and no recomputation. Spark's context cleaner deletes the files once the frame is out of use
+    when ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on, as ``build_session`` sets it.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.cache()
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_dir(df.sparkSession)}/quarry/checkpoints")
+    return df.checkpoint(eager=True)
