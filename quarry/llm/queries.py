@@ -106,10 +106,8 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of the text they decode to."""
     docs = read_table(spark, tables_dir, "documents")
-    codec = bpe.build_codec(docs, tokenizer_file())
-    encoded = bpe.encode_texts(docs, codec)
-    decoded = encoded.withColumn("decoded", bpe.decode_ids(F.col("ids"), codec))
-    return decoded.select(
+    encoded = bpe.encode_texts(docs, bpe.build_codec(docs, tokenizer_file()), decoded=True)
+    return encoded.select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
