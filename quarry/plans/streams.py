@@ -8,7 +8,8 @@ folder, so calling a job again resumes from its progress and adds nothing twice.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from quarry.functions.columns import utc_date
 from quarry.operators import engagement
 from quarry.operators import terms as TR
-from quarry.session import input_tag, work_dir
+from quarry.session import input_tag, keep, work_dir
 from quarry.sources.articles import parse_articles
 from quarry.sources.readers import read_table
 from quarry.sources.schemas import AD_IMPRESSIONS, LINES
@@ -31,14 +32,29 @@ def _dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     return work_dir(spark, job, input_tag(tables_dir))
 
 
+def agent_summary_writer(
+    spark: SparkSession, store: VersionedTable, blocklist: DataFrame
+) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` body that folds each micro-batch into the stored per-agent summary.
+
+    Impressions count however late they arrive and however the files are ordered. Copies are told
+    by the stored ids, so a redelivery or a replayed batch changes nothing.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        merge_impressions(spark, store, batch, blocklist, f"batch {batch_id}")
+
+    return write
+
+
 def streaming_agent_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-agent shows and clicks kept current from the streamed impression log."""
     out = _dir(spark, "streaming_agent_summary", tables_dir)
-    table = ChangelogTable(f"{out}/summary", ["ua"])
+    store = VersionedTable(f"{out}/store")
     impressions = jobs.stream_table(spark, tables_dir, "ad_impressions", AD_IMPRESSIONS)
-    plan = jobs.agent_summary_plan(impressions, read_table(spark, tables_dir, "ua_blocklist"))
-    jobs.run_available(plan, f"{out}/_checkpoint", "update", table.write_batch)
-    return table.read(spark, SUMMARY_SCHEMA).select("ua", "shows", "clicks")
+    writer = agent_summary_writer(spark, store, read_table(spark, tables_dir, "ua_blocklist"))
+    jobs.run_available(impressions, f"{out}/_checkpoint", "append", writer)
+    return store.read(spark, "summary", SUMMARY_SCHEMA, latest_only=True)
 
 
 def hourly_impression_windows(spark: SparkSession, tables_dir: str, lateness_hours: int = 6) -> DataFrame:
@@ -70,10 +86,10 @@ def merge_impressions(
     remembered ids are stored by arrival day; copies share their arrival time, so only the
     folders of the batch's own days are read.
     """
-    batch = batch.withColumn("day", utc_date("logged_at")).dropDuplicates(["imp_id"])
+    batch = batch.select("imp_id", "ua", "is_click", utc_date("logged_at").alias("day")).dropDuplicates(["imp_id"])
     days = [r[0] for r in batch.select("day").distinct().collect()]
     seen = store.read(spark, "seen", SEEN_SCHEMA).where(F.col("day").isin(days))
-    new = batch.join(seen.select("imp_id"), "imp_id", "left_anti")
+    new = keep(batch.join(seen.select("imp_id"), "imp_id", "left_anti"))
     if not new.take(1):
         return False
     deltas = engagement.click_summary(engagement.exclude_keys(new, blocklist))
@@ -98,7 +114,9 @@ def merge_agent_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     blocklist = read_table(spark, tables_dir, "ua_blocklist")
     days = sorted(r[0] for r in impressions.select(utc_date("logged_at").alias("d")).distinct().collect())
     for day in days:
-        batch = impressions.where(utc_date("logged_at") == F.lit(day))
+        start = datetime.combine(day, time(), timezone.utc)
+        # A plain range on the stored column reaches the Parquet scan.
+        batch = impressions.where((F.col("logged_at") >= start) & (F.col("logged_at") < start + timedelta(days=1)))
         merge_impressions(spark, store, batch, blocklist, str(day))
     return store.read(spark, "summary", SUMMARY_SCHEMA, latest_only=True)
 

@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from quarry.functions.columns import lenient_number
-from quarry.operators import engagement
 from quarry.operators import terms as TR
 from quarry.sources.articles import parse_articles
 from quarry.sources.postings import parse_postings
@@ -28,19 +27,17 @@ DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBacked
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 SHUFFLE_PARTITIONS_KEY = "spark.sql.shuffle.partitions"
 
-# Redelivered copies of an impression carry the same arrival time, so de-duplication state for
-# an impression can be dropped once arrivals have moved this far past it.
-REDELIVERY_HORIZON = "1 hour"
-
 
 def stream_table(
-    spark: SparkSession, tables_dir: str, name: str, schema: T.StructType, max_files_per_trigger: int | None = None
+    spark: SparkSession, tables_dir: str, name: str, schema: T.StructType, max_files_per_trigger: int = 256
 ) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``tables_dir`` (a folder or a single file)."""
+    """Stream the Parquet files of table ``name`` in ``tables_dir`` (a folder or a single file).
+
+    ``max_files_per_trigger`` bounds each micro-batch, so a first run over a long log does not
+    take all of it at once. The result does not depend on it.
+    """
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if "://" not in path and os.path.isfile(path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
     return reader.parquet(path)
@@ -61,17 +58,19 @@ def run_available(
     the session still uses the default in-heap state store the query runs on RocksDB, which
     keeps state on local disk and checkpoints its changes.
 
-    Adaptive execution does not resize streaming state, and a stateful query keeps the number
-    of state partitions it first started with. They default to the cluster's task slots, so a
-    large cluster spreads its state widely and a small one does not open hundreds of nearly
-    empty stores; a restart reuses the number recorded in the checkpoint.
+    A stateful query keeps the number of state partitions it first started with. That number is
+    ``state_partitions``, or else the session's shuffle partitions. Session settings are as before
+    when the call returns.
     """
     spark = plan.sparkSession
+    wanted = {}
     if spark.conf.get(STATE_STORE_KEY, DEFAULT_STATE_STORE) == DEFAULT_STATE_STORE:
-        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
-    partitions = state_partitions or max(1, spark.sparkContext.defaultParallelism)
-    previous = spark.conf.get(SHUFFLE_PARTITIONS_KEY)
-    spark.conf.set(SHUFFLE_PARTITIONS_KEY, str(partitions))
+        wanted[STATE_STORE_KEY] = ROCKSDB_STATE_STORE
+    if state_partitions:
+        wanted[SHUFFLE_PARTITIONS_KEY] = str(state_partitions)
+    previous = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         writer = plan.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
         if name:
@@ -83,35 +82,21 @@ def run_available(
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
     finally:
-        spark.conf.set(SHUFFLE_PARTITIONS_KEY, previous)
-
-
-def agent_summary_plan(impressions: DataFrame, blocklist: DataFrame) -> DataFrame:
-    """Per agent: distinct impressions (shows) and clicks, with blocked agents removed.
-
-    Copies of an impression are identical, arrival time included, so de-duplicating on
-    ``(imp_id, logged_at)`` under a watermark on ``logged_at`` is exact and keeps the
-    de-duplication state bounded. No limit applies to how late an impression was shown.
-    """
-    deduped = impressions.withWatermark("logged_at", REDELIVERY_HORIZON).dropDuplicates(["imp_id", "logged_at"])
-    allowed = engagement.exclude_keys(deduped, blocklist)
-    return allowed.groupBy("ua").agg(
-        F.count(F.lit(1)).alias("shows"),
-        F.coalesce(F.sum(lenient_number("is_click")), F.lit(0.0)).alias("clicks"),
-    )
+        for key, value in previous.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def hourly_windows_plan(impressions: DataFrame, lateness_hours: int = 6) -> DataFrame:
     """Shows and clicks per UTC hour of display, counting impressions logged within the lateness.
 
     An impression counts when it was logged at most ``lateness_hours`` after it was shown. The
-    watermark on display time trails the newest display by the same amount, so an hour's row is
-    final once the watermark passes its end and its state is dropped.
+    watermark on display time trails the newest display by an hour more, because a row that is
+    exactly as old as the watermark would be dropped.
     """
     on_time = impressions.where(
         F.col("logged_at") <= F.col("shown_at") + F.expr(f"INTERVAL {int(lateness_hours)} HOURS")
     )
-    deduped = on_time.withWatermark("shown_at", f"{int(lateness_hours)} hours").dropDuplicates(["imp_id", "shown_at"])
+    deduped = on_time.withWatermark("shown_at", f"{int(lateness_hours) + 1} hours").dropDuplicates(["imp_id", "shown_at"])
     return deduped.groupBy(F.window("shown_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("shows"),
         F.coalesce(F.sum(lenient_number("is_click")), F.lit(0.0)).alias("clicks"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import engagement
@@ -21,29 +22,45 @@ def _land(df, folder, name, part):
     df.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"{name}.parquet", f"part={part}"))
 
 
-def test_agent_summary_survives_restart(spark, sf001, scratch_dir):
+@pytest.mark.parametrize("files_per_trigger", [1, 5])
+def test_agent_summary_counts_late_and_redelivered_impressions(spark, sf001, scratch_dir, files_per_trigger):
+    """Later files hold older arrivals and copies of earlier ones; the stream restarts in between."""
     raw = spark.read.parquet(f"{sf001}/ad_impressions.parquet")
     blocklist = spark.read.parquet(f"{sf001}/ua_blocklist.parquet")
     day = F.to_date("logged_at")
-    days = sorted(r[0] for r in raw.select(day).distinct().collect())
+    days = sorted((r[0] for r in raw.select(day).distinct().collect()), reverse=True)
     landing = os.path.join(scratch_dir, "landing")
-    table = ChangelogTable(os.path.join(scratch_dir, "summary"), ["ua"])
-    ckpt = os.path.join(scratch_dir, "ckpt")
-    half = len(days) // 2
-    for i, d in enumerate(days[:half]):
-        _land(raw.where(day == F.lit(d)), landing, "ad_impressions", i)
+    store = VersionedTable(os.path.join(scratch_dir, "store"))
 
     def run():
-        stream = jobs.stream_table(spark, landing, "ad_impressions", AD_IMPRESSIONS, max_files_per_trigger=2)
-        jobs.run_available(jobs.agent_summary_plan(stream, blocklist), ckpt, "update", table.write_batch)
+        stream = jobs.stream_table(spark, landing, "ad_impressions", AD_IMPRESSIONS, files_per_trigger)
+        writer = streams.agent_summary_writer(spark, store, blocklist)
+        jobs.run_available(stream, os.path.join(scratch_dir, "ckpt"), "append", writer)
 
+    half = len(days) // 2
+    _land(raw.where(day.isin(days[:half])), landing, "ad_impressions", 0)
     run()
-    for i, d in enumerate(days[half:], start=half):
-        _land(raw.where(day == F.lit(d)), landing, "ad_impressions", i)
+    _land(raw.where(day.isin(days[half:])), landing, "ad_impressions", 1)
+    _land(raw.where(day == F.lit(days[0])), landing, "ad_impressions", 2)
     run()
     run()
     expected = engagement.click_summary(engagement.exclude_keys(raw.dropDuplicates(["imp_id"]), blocklist))
-    assert_same_rows(spark_rows(table.read(spark).select("ua", "shows", "clicks")), spark_rows(expected))
+    got = store.read(spark, "summary", streams.SUMMARY_SCHEMA, latest_only=True)
+    assert_same_rows(spark_rows(got), spark_rows(expected))
+
+
+def test_an_impression_delayed_by_exactly_the_limit_counts(spark, scratch_dir):
+    row = "timestamp'2026-03-02 {}'"
+    landing, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "hours")
+    hours = ChangelogTable(out, ["window_start"])
+    shown = [("12:00:00", "12:00:00"), ("06:00:00", "12:00:00"), ("05:59:59", "12:00:00")]
+    for i, (at, logged) in enumerate(shown):
+        times = f"{row.format(at)} shown_at, {row.format(logged)} logged_at"
+        _land(spark.sql(f"select {i}L imp_id, 'a' ua, '1' is_click, {times}"), landing, "ad_impressions", i)
+        stream = jobs.stream_table(spark, landing, "ad_impressions", AD_IMPRESSIONS)
+        plan = jobs.hourly_windows_plan(stream)
+        jobs.run_available(plan, os.path.join(scratch_dir, "ckpt"), "update", hours.write_batch)
+    assert sorted((r["window_start"].hour, r["shows"]) for r in hours.read(spark).collect()) == [(6, 1), (12, 1)]
 
 
 def test_term_counts_survive_restart(spark, sf001, scratch_dir):
