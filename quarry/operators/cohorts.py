@@ -105,12 +105,17 @@ def typed_summary(summary: DataFrame) -> DataFrame:
     """Conform a summary to the declared respondent record by field name (extra fields dropped).
 
     Every field of the record must be present; a missing one is an error rather than a column
-    of nulls.
+    of nulls. All fields are nullable, as the record declares them.
     """
     missing = [f for f in TIME_USE_ROW.fieldNames() if f not in summary.columns]
     if missing:
         raise ValueError(f"summary lacks field(s) {', '.join(missing)}")
-    return summary.to(TIME_USE_ROW)
+    return _nullable(summary.to(TIME_USE_ROW))
+
+
+def _nullable(records: DataFrame) -> DataFrame:
+    """The same rows; a union with no rows of the declared type takes over its nullable fields."""
+    return records.sparkSession.createDataFrame([], TIME_USE_ROW).union(records)
 
 
 def time_use_grouped(summary: DataFrame) -> DataFrame:
@@ -141,4 +146,20 @@ def time_use_grouped_sql(spark: SparkSession, summary: DataFrame, view: str = "t
 
 def time_use_grouped_typed(typed: DataFrame) -> DataFrame:
     """The grouped means over typed summary records, returned as the same record type."""
-    return time_use_grouped(typed_summary(typed)).to(TIME_USE_ROW)
+    return _nullable(time_use_grouped(typed_summary(typed)).to(TIME_USE_ROW)).orderBy(*GROUP_KEYS)
+
+
+def time_use_by_diary_day(survey: DataFrame) -> DataFrame:
+    """Mean hours per demographic group and diary weekday, rounded to one decimal.
+
+    Minutes are whole numbers, so the means are rounded in exact integer arithmetic, halves up.
+    """
+    labels = (working_label().alias("working"), sex_label().alias("sex"), age_label().alias("age"))
+    rows = survey.where(F.col("telfs") <= 4).select(*labels, "tudiaryday", *hour_columns(survey.columns))
+
+    def mean(hours: str) -> Column:
+        minutes, n = F.sum(F.round(F.col(hours) * 60).cast("bigint")), F.count(hours)
+        # minutes / 60 / n in tenths, plus one half, is (minutes + 3n) / 6n
+        return (F.floor((minutes + 3 * n) / (6 * n)) / 10.0).alias(hours)
+
+    return rows.groupBy(*GROUP_KEYS, "tudiaryday").agg(*map(mean, HOUR_COLUMNS))

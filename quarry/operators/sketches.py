@@ -1,4 +1,4 @@
-"""Bounded-memory estimates: distinct counts (HyperLogLog++) and heavy hitters (Misra-Gries).
+"""Bounded-memory estimates: distinct counts (HyperLogLog++) and heavy hitters (frequent-items sketch).
 
 Both summaries are mergeable, so each task builds a small summary of its own rows and only the
 summaries are shuffled, however large the input.
@@ -8,13 +8,10 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quarry.functions.columns import utc_date
-from quarry.session import keep
 
 # Relative standard deviation asked of HyperLogLog++: the 5% tolerance is five deviations away.
 DISTINCT_RSD = 0.01
@@ -30,60 +27,25 @@ def approx_distinct_per_day(
     )
 
 
-def _misra_gries(key: str, capacity: int):
-    """Per task: fold Arrow batches into at most ``capacity`` counters, then emit them.
-
-    Each batch is counted exactly with pandas; the running summary and the batch counts are
-    added, and when more than ``capacity`` counters remain, the (capacity+1)-th largest count is
-    subtracted from all and non-positive ones are dropped. A counter then undercounts its key by
-    at most rows / (capacity + 1). The task also emits its row total under a null key.
-    """
-
-    def run(batches):
-        summary = pd.Series(dtype="int64")
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            counts = pdf[key].value_counts(dropna=True).astype("int64")
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        out = pd.DataFrame(
-            {"key": summary.index.astype(object), "cnt": summary.values.astype("int64"), "total": False}
-        )
-        yield pd.concat(
-            [out, pd.DataFrame({"key": [None], "cnt": [rows], "total": [True]})], ignore_index=True
-        )
-
-    return run
-
-
-def heavy_hitters(df: DataFrame, key: str = "ua", threshold: float = 0.01, slack: float = 0.1) -> DataFrame:
+def heavy_hitters(df: DataFrame, key: str = "ua", threshold: float = 0.01, tracked: int = 20_000) -> DataFrame:
     """Keys holding at least ``threshold`` of all rows, with estimated counts.
 
-    One pass builds a Misra-Gries summary per task; the summaries are added per key, which keeps
-    each estimate within ``N / (capacity + 1)`` below the true count. The capacity makes that
-    error at most half of ``slack * threshold * N``. Every key at or above the threshold is
-    reported; none below ``(1 - slack) * threshold`` is. Null keys are never reported.
+    Spark's frequent-items sketch tracks ``tracked`` keys, so an estimate is off by a few rows in
+    ``tracked`` at most. Sketches of groups of tasks are combined first, so that no task merges
+    those of all. Keys from 95% of the threshold on are reported, which misses none above it.
+    Null keys count as rows but are never reported.
     """
     if not 0.0 < threshold < 1.0:
         raise ValueError("threshold must lie in (0, 1)")
-    capacity = math.ceil(2.0 / (slack * threshold))
-    schema = T.StructType(
-        [
-            T.StructField("key", df.schema[key].dataType),
-            T.StructField("cnt", T.LongType()),
-            T.StructField("total", T.BooleanType()),
-        ]
-    )
-    summaries = keep(df.select(key).mapInPandas(_misra_gries(key, capacity), schema))
-    n_rows = summaries.where("total").agg(F.sum("cnt")).collect()[0][0] or 0
-    floor_count = (threshold - 1.0 / (capacity + 1)) * n_rows
+    rows = df.select(F.col(key).alias("item"))
+    partial = rows.where("item is not null").groupBy((F.spark_partition_id() % 64).alias("share"))
+    sketches = partial.agg(F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch"))
+    combined = sketches.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+    most = math.ceil(1.1 / threshold)
+    found = combined.select(F.expr(f"inline(approx_top_k_estimate(sketch, {most}))"))
+    total = rows.agg(F.count(F.lit(1)).alias("total"))
     return (
-        summaries.where(~F.col("total"))
-        .groupBy("key")
-        .agg(F.sum("cnt").alias("est_shows"))
-        .where(F.col("est_shows") >= F.lit(floor_count))
-        .select(F.col("key").alias(key), F.col("est_shows").cast("bigint"))
+        found.join(F.broadcast(total))
+        .where(F.col("count") >= F.col("total") * (0.95 * threshold))
+        .select(F.col("item").alias(key), F.col("count").cast("bigint").alias("est_shows"))
     )

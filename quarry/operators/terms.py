@@ -63,6 +63,21 @@ def inverted_index(articles: DataFrame, terms: Sequence[str] = LANGUAGES) -> Dat
     )
 
 
+def term_pair_counts(articles: DataFrame, terms: Sequence[str] = LANGUAGES) -> DataFrame:
+    """Articles that mention both terms, for every unordered pair of different terms; 0 when none do."""
+    listed = sorted(clean_terms(terms))
+    pairs = [(a, b) for i, a in enumerate(listed) for b in listed[i + 1 :]]
+    both = F.filter(
+        F.flatten(F.transform("found", lambda a: F.transform("found", lambda b: F.struct(a.alias("a"), b.alias("b"))))),
+        lambda pair: pair["a"] < pair["b"],
+    )
+    found = articles.select(matched_terms(listed).alias("found")).where(F.size("found") > 1)
+    counts = found.select(F.inline(both)).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
+    every = articles.sparkSession.createDataFrame(pairs, "term_a string, term_b string")
+    joined = every.join(counts, (F.col("term_a") == F.col("a")) & (F.col("term_b") == F.col("b")), "left")
+    return joined.select("term_a", "term_b", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_docs"))
+
+
 def ranked(counts: DataFrame, key: str = "term", ascending: bool = False) -> DataFrame:
     """Add ``rank`` from 1 by ``n_docs`` (descending unless ``ascending``), ties by key."""
     by = F.col("n_docs").asc() if ascending else F.col("n_docs").desc()

@@ -115,3 +115,20 @@ def tag_vectors(scored: DataFrame, tags: Sequence[str] = LANGUAGES, spread: int
         ((pos - 1) * F.lit(spread)).cast("bigint").alias("x"),
         F.col("high_score").cast("bigint").alias("y"),
     )
+
+
+def language_score_quantiles(points: DataFrame, tags: Sequence[str] = LANGUAGES, spread: int = SPREAD) -> DataFrame:
+    """Exact quartiles of the best answer score per listed tag, truncated to integers.
+
+    Every tag has a row; one without questions has null quartiles.
+    """
+    per_tag = points.groupBy((F.col("x") / spread).cast("int").alias("position")).agg(
+        F.count(F.lit(1)).alias("n"), F.percentile("y", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q")
+    )
+    names = points.sparkSession.createDataFrame(list(enumerate(tags)), "position int, language string")
+    quartiles = ("lower_quartile", "median_score", "upper_quartile")
+    return names.join(per_tag, "position", "left").select(
+        "language",
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("n_questions"),
+        *(F.get("q", F.lit(i)).cast("bigint").alias(name) for i, name in enumerate(quartiles)),
+    )

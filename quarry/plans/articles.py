@@ -42,6 +42,11 @@ def term_doc_count(spark: SparkSession, tables_dir: str, term: str = DEFAULT_TER
     return T.term_doc_count(ingest_articles(spark, tables_dir), term)
 
 
+def term_pair_counts(spark: SparkSession, tables_dir: str, terms: Sequence[str] = T.LANGUAGES) -> DataFrame:
+    """Articles that mention each pair of listed terms: which languages are written about together."""
+    return T.term_pair_counts(ingest_articles(spark, tables_dir), terms)
+
+
 def inverted_index(spark: SparkSession, tables_dir: str, terms: Sequence[str] = T.LANGUAGES) -> DataFrame:
     """Long inverted index of the listed terms."""
     return T.inverted_index(ingest_articles(spark, tables_dir), terms)

@@ -34,6 +34,7 @@ QUERIES: dict[str, Query] = {
         "term_filter": articles.term_filter,
         "term_doc_count": articles.term_doc_count,
         "inverted_index": articles.inverted_index,
+        "term_pair_counts": articles.term_pair_counts,
         "rank_terms_all": articles.rank_terms_all,
         "rank_terms_from_index": articles.rank_terms_from_index,
         "rank_terms_fused": articles.rank_terms_fused,
@@ -50,6 +51,7 @@ QUERIES: dict[str, Query] = {
         "grouped_postings": postings.grouped_postings,
         "best_answer_score": postings.best_answer_score,
         "tag_vectors": postings.tag_vectors,
+        "language_score_quantiles": postings.language_score_quantiles,
         "uniform_sample_points": postings.uniform_sample_points,
         "stratified_sample_points": postings.stratified_sample_points,
         "kmeans_assign": postings.kmeans_assign,
@@ -69,6 +71,7 @@ QUERIES: dict[str, Query] = {
         "time_use_grouped": survey.time_use_grouped,
         "time_use_grouped_sql": survey.time_use_grouped_sql,
         "time_use_grouped_typed": survey.time_use_grouped_typed,
+        "time_use_by_diary_day": survey.time_use_by_diary_day,
         # binary classification of the labelled feature table
         "classifier_comparison_job": learning.classifier_comparison_job,
         "train_test_split": learning.train_test_split,

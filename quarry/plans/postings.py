@@ -61,6 +61,11 @@ def tag_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return threads.tag_vectors(best_answer_score(spark, tables_dir))
 
 
+def language_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quartiles of the best answer score per listed language."""
+    return threads.language_score_quantiles(tag_vectors(spark, tables_dir))
+
+
 def uniform_sample_points(spark: SparkSession, tables_dir: str, k: int = K, seed: int = SEED) -> DataFrame:
     """``k`` points drawn uniformly without replacement."""
     return sampling.uniform_sample(tag_vectors(spark, tables_dir), k, "qid", seed).select("qid", "x", "y")

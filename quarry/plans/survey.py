@@ -56,6 +56,11 @@ def time_use_grouped_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.time_use_grouped_typed(typed_summary(spark, tables_dir))
 
 
+def time_use_by_diary_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean daily hours per demographic group and diary weekday."""
+    return cohorts.time_use_by_diary_day(_survey(spark, tables_dir))
+
+
 def time_use_to(spark: SparkSession, survey: DataFrame, out_dir: str) -> DataFrame:
     """The whole survey job: classify columns (failing on an empty group), summarise, group, write."""
     grouped = cohorts.time_use_grouped(cohorts.time_use_summary(survey))
