@@ -122,7 +122,7 @@ def fit_quality_model(
 
     Each side is a hash sample of about ``max_rows`` rows. The class prior is the share of 1
     among the labels, each way counted once more. Null labels and null texts teach nothing.
-    Returns None when no text is labelled 1.
+    Returns None when there is no text labelled 1.
     """
     web = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("text is not null")
     marks = labels.select(F.col(key).alias("key"), F.col(label).alias("label")).dropna().distinct()
@@ -135,7 +135,8 @@ def fit_quality_model(
     good = web.join(chosen, "key", "left_semi")
     some = _sample(web, web.select("key").count(), max_rows)
     prior = (n_good + 1) / (sum(counts.values()) + 2)
-    return _fit(_features_of(good), _features_of(some), prior)
+    good_features, web_features = _features_of(good), _features_of(some)
+    return _fit(good_features, web_features, prior) if len(good_features) and len(web_features) else None
 
 
 def score_quality(
