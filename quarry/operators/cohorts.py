@@ -163,3 +163,24 @@ def time_use_by_diary_day(survey: DataFrame) -> DataFrame:
         return (F.floor((minutes + 3 * n) / (6 * n)) / 10.0).alias(hours)
 
     return rows.groupBy(*GROUP_KEYS, "tudiaryday").agg(*map(mean, HOUR_COLUMNS))
+
+
+def activity_participation(survey: DataFrame) -> DataFrame:
+    """Per activity column and sex: who did it on the diary day, and for how long.
+
+    Copies of a respondent count once. Minutes that are null leave the respondent out of the
+    activity. Rates and means over nobody are null.
+    """
+    about = {"tucaseid", "tuyear", "tudiaryday", "telfs", "tesex", "teage"}
+    activities = [c for c in survey.columns if c not in about]
+    people = survey.select("tucaseid", sex_label().alias("sex"), *activities).dropDuplicates(["tucaseid"])
+    minutes = F.col("minutes")
+    counts = people.drop("tucaseid").unpivot("sex", activities, "activity", "minutes").groupBy("activity", "sex").agg(
+        F.count(minutes).alias("respondents"),
+        F.count_if(minutes > 0).alias("participants"),
+        F.avg(minutes).alias("mean_minutes"),
+        F.avg(F.when(minutes > 0, minutes)).alias("mean_minutes_participants"),
+    )
+    rate = F.try_divide(F.col("participants").cast("double"), F.col("respondents"))
+    shown = ["activity", "sex", "respondents", "participants", "participation"]
+    return counts.withColumn("participation", rate).select(*shown, "mean_minutes", "mean_minutes_participants")

@@ -128,3 +128,23 @@ def half_share_head(summary: DataFrame, share: float = 0.5, key: str = "ua") ->
     return summary.join(F.broadcast(kept), on="shows").select(
         key, "shows", "clicks", "cum_shows", "covered_shows", "total_shows"
     )
+
+
+def platform_click_report(impressions: DataFrame, blocklist: DataFrame) -> DataFrame:
+    """Agents, shows, clicks and CTR per device platform and UTC day, with subtotals and a grand total.
+
+    The platform is what follows the agent's first '(' up to ';' or ')'; 'unknown' without one.
+    Null day means all days, and null platform all platforms. Copies of an impression count once.
+    """
+    once = exclude_keys(impressions.dropDuplicates(["imp_id"]), blocklist)
+    named = F.trim(F.regexp_extract(F.coalesce("ua", F.lit("")), r"^[^(]*\(([^;)]*)", 1))
+    platform = F.when(named == "", "unknown").otherwise(named)
+    rows = once.select(platform.alias("platform"), utc_date("shown_at").alias("day"), "ua", lenient_number("is_click").alias("click"))
+    # Counted per agent first, so that distinct agents cost one row each at every level.
+    per_agent = rows.groupBy("platform", "day", "ua").agg(F.count(F.lit(1)).alias("shows"), F.sum("click").alias("clicks"))
+    report = per_agent.rollup("platform", "day").agg(
+        F.count_distinct("ua").alias("agents"),
+        F.coalesce(F.sum("shows"), F.lit(0)).alias("shows"),
+        F.coalesce(F.sum("clicks"), F.lit(0.0)).alias("clicks"),
+    )
+    return report.withColumn("ctr", F.try_divide(F.col("clicks"), F.col("shows")))

@@ -132,3 +132,33 @@ def language_score_quantiles(points: DataFrame, tags: Sequence[str] = LANGUAGES,
         F.coalesce("n", F.lit(0)).cast("bigint").alias("n_questions"),
         *(F.get("q", F.lit(i)).cast("bigint").alias(name) for i, name in enumerate(quartiles)),
     )
+
+
+def language_answer_report(postings: DataFrame, tags: Sequence[str] = LANGUAGES) -> DataFrame:
+    """Per listed tag: questions, answered and resolved ones, and how often the accepted answer is the best.
+
+    A question is resolved when its accepted answer is one of its own. That answer is the best
+    when no other answer of the question has a higher score. Repeated lines change nothing.
+    """
+    asked = postings.where("posting_type = 1").select(F.col("id").alias("qid"), "tags", "accepted_answer")
+    given = postings.where("posting_type = 2").select(F.col("parent_id").alias("qid"), F.col("id").alias("answer"), "score")
+    best = given.groupBy("qid").agg(F.max("score").alias("best"))
+    own = given.groupBy("qid", "answer").agg(F.max("score").alias("score"))
+    accepted = own.withColumnRenamed("answer", "accepted_answer")
+    listed = asked.where(F.col("tags").isin(*tags)).distinct()
+    matched = listed.join(best, "qid", "left").join(accepted, ["qid", "accepted_answer"], "left")
+    per_question = matched.groupBy("tags", "qid").agg(
+        F.max(F.col("best").isNotNull()).alias("answered"),
+        F.max(F.col("score").isNotNull()).alias("resolved"),
+        F.max(F.coalesce(F.col("score") >= F.col("best"), F.lit(False))).alias("best_accepted"),
+    )
+    counts = per_question.groupBy(F.col("tags").alias("language")).agg(
+        F.count(F.lit(1)).alias("questions"), *(F.count_if(c).alias(c) for c in ("answered", "resolved", "best_accepted"))
+    )
+    names = postings.sparkSession.createDataFrame([(t,) for t in tags], "language string")
+    filled = names.join(counts, "language", "left").na.fill(0)
+    return filled.select(
+        *filled.columns,
+        F.try_divide(F.col("answered").cast("double"), F.col("questions")).alias("answered_share"),
+        F.try_divide(F.col("best_accepted").cast("double"), F.col("resolved")).alias("best_share"),
+    )

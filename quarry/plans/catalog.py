@@ -24,6 +24,7 @@ QUERIES: dict[str, Query] = {
         "approx_daily_distinct_agents": clicks.approx_daily_distinct_agents,
         "agent_daily_ctr": clicks.agent_daily_ctr,
         "heavy_agents_approx": clicks.heavy_agents_approx,
+        "platform_click_report": clicks.platform_click_report,
         "streaming_agent_summary": streams.streaming_agent_summary,
         "hourly_impression_windows": streams.hourly_impression_windows,
         "merge_agent_summary": streams.merge_agent_summary,
@@ -52,6 +53,7 @@ QUERIES: dict[str, Query] = {
         "best_answer_score": postings.best_answer_score,
         "tag_vectors": postings.tag_vectors,
         "language_score_quantiles": postings.language_score_quantiles,
+        "language_answer_report": postings.language_answer_report,
         "uniform_sample_points": postings.uniform_sample_points,
         "stratified_sample_points": postings.stratified_sample_points,
         "kmeans_assign": postings.kmeans_assign,
@@ -71,6 +73,7 @@ QUERIES: dict[str, Query] = {
         "time_use_grouped": survey.time_use_grouped,
         "time_use_grouped_sql": survey.time_use_grouped_sql,
         "time_use_grouped_typed": survey.time_use_grouped_typed,
+        "activity_participation": survey.activity_participation,
         "time_use_by_diary_day": survey.time_use_by_diary_day,
         # binary classification of the labelled feature table
         "classifier_comparison_job": learning.classifier_comparison_job,

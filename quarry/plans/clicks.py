@@ -122,3 +122,8 @@ def agent_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole click job over the tables in ``tables_dir``; returns the top-CTR table."""
     out = work_dir(spark, "agent_report_job", input_tag(tables_dir))
     return agent_report_to(spark, _impressions(spark, tables_dir), _blocklist(spark, tables_dir), out)
+
+
+def platform_click_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Click-through per device platform and day, with subtotals."""
+    return engagement.platform_click_report(_impressions(spark, tables_dir), _blocklist(spark, tables_dir))

@@ -66,6 +66,11 @@ def language_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return threads.language_score_quantiles(tag_vectors(spark, tables_dir))
 
 
+def language_answer_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well questions get answered per listed language."""
+    return threads.language_answer_report(ingest_postings(spark, tables_dir))
+
+
 def uniform_sample_points(spark: SparkSession, tables_dir: str, k: int = K, seed: int = SEED) -> DataFrame:
     """``k`` points drawn uniformly without replacement."""
     return sampling.uniform_sample(tag_vectors(spark, tables_dir), k, "qid", seed).select("qid", "x", "y")

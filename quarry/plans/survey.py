@@ -61,6 +61,11 @@ def time_use_by_diary_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.time_use_by_diary_day(_survey(spark, tables_dir))
 
 
+def activity_participation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many men and women do each surveyed activity on a day, and for how long."""
+    return cohorts.activity_participation(_survey(spark, tables_dir))
+
+
 def time_use_to(spark: SparkSession, survey: DataFrame, out_dir: str) -> DataFrame:
     """The whole survey job: classify columns (failing on an empty group), summarise, group, write."""
     grouped = cohorts.time_use_grouped(cohorts.time_use_summary(survey))
