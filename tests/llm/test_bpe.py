@@ -14,7 +14,7 @@ from quarry.llm.queries import tokenizer_file
 ODD = [
     "", "  ", "a  b", "it's the dog's we'll 'sup ''s I'm 'll 're-x a'", "x\n\n y\n z \n", "<|endoftext|>a <|endoftext|> b<|endoftext|>",
     "aaaaaaa bbbb -------- ======", "日本語テキスト と 한국어 🙂🙂 é ½² Ⅷ x²", "\t\tx\r\n", "'", "a'sb'rec'vd'll", "\u00a0x\u2003 y", "\x00\x1c\x1f\x85",
-]
+]
 
 
 @pytest.fixture(scope="module")

@@ -16,7 +16,7 @@ URLS = [
     "http://x.example.com/de/1", "http://x.example.com/den/1", "http://badexample.com/de/", "http://a.org/fr/#top",
     "http://casino-win.example.org/es/7", "http://casino-win.example.org/fr/7", "http://casinos.example.org/",
     "ftp://a://b.net/c", "no url", "", None, "://", "http://", "http://É.net/x\ny", "http://example.net:80/en/", "http://a.example.net/EN/",
-]
+]
 
 
 def by_hand(url):
