@@ -17,8 +17,8 @@ BLOCK_IDS = 4096
 FLAG_BITS, ID_BITS = 12, 20
 SLOTS = 1024  # remembered contexts per order and block
 RENEWAL = 128  # ids between two updates of the mixture
-TOP, BOTTOM, ONE = np.uint64(1 << 48), np.uint64(1 << 32), np.uint64(1)
-WHOLE_BITS = np.uint64(FLAG_BITS + ID_BITS)
+WORD_BITS = np.uint64(FLAG_BITS + ID_BITS)  # also the size of the words that blocks are written in
+WORD = np.uint64(1 << 32)
 LITERAL, FIRST_ORDER, SECOND_ORDER = range(3)
 
 
@@ -26,33 +26,33 @@ class _Memory:
     """What came after a context in each block, as ``id << 2 | trust`` with a trust from 0 to 3."""
 
     def __init__(self, blocks: int):
-        self.base = np.arange(blocks) * SLOTS
+        #: A context's slots of all blocks lie side by side, so those of frequent ids stay in the cache.
+        self.block = np.arange(blocks)
         self.held = np.zeros(blocks * SLOTS, dtype=np.int32)
 
     def look(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        self.at = self.base[: len(context)] + (context & (SLOTS - 1))
-        self.found = self.held.take(self.at)
-        self.guess = self.found >> 2
-        return self.guess, self.found & 3
+        self.at = (context & (SLOTS - 1)) * len(self.block) + self.block[: len(context)]
+        self.found = self.held[self.at]
+        self.trust = self.found & 3
+        return self.found >> 2, self.trust
 
-    def learn(self, ids: np.ndarray) -> None:
-        trust = self.found & 3
-        wrong = np.where(trust > 0, self.found - 1, ids << 2)
-        self.held[self.at] = np.where(self.guess == ids, self.found + (trust < 3), wrong)
+    def learn(self, ids: np.ndarray, right: np.ndarray) -> None:
+        surer = np.minimum(self.found + 1, self.found | 3)
+        self.held[self.at] = np.where(right, surer, np.where(self.trust > 0, self.found - 1, ids << 2))
 
 
 class _Model:
     """Guesses and flag frequencies of every block."""
 
     def __init__(self, blocks: int):
-        self.last, self.before = np.zeros(blocks, np.int32), np.zeros(blocks, np.int32)
+        self.last, self.before = np.zeros(blocks, np.int64), np.zeros(blocks, np.int64)
         self.second, self.first = _Memory(blocks), _Memory(blocks)
         #: How often each flag came: per block, trust of the second and of the first order.
         self.counts = np.zeros((blocks, 4, 4, 3))
-        self.fresh = np.zeros((blocks, 4, 4, 3))
+        #: Where in ``counts`` the flags of the last steps belong.
+        self.fresh: list[np.ndarray] = []
         self.scores = np.zeros((blocks, 3))
         self.rows = np.arange(blocks) * 16
-        self.steps = 0
         self._mix()
 
     def _mix(self) -> None:
@@ -78,19 +78,20 @@ class _Model:
         from_2 = (1 << FLAG_BITS) - self.flag_2.take(self.context)
         return from_2 - self.flag_1.take(self.context), from_2
 
-    def learn(self, ids: np.ndarray, flags: np.ndarray) -> None:
+    def learn(self, ids: np.ndarray, second: np.ndarray, first: np.ndarray) -> None:
+        """Take in the next ids, and which of them the second and the first order guessed."""
         n = len(ids)
-        self.fresh.reshape(-1)[self.context * 3 + flags] += 1
-        self.second.learn(ids)
-        self.first.learn(ids)
+        self.fresh.append(self.context * 3 + (second * np.int8(SECOND_ORDER) + first))
+        self.second.learn(ids, second)
+        self.first.learn(ids, self.guess_1 == ids)
         self.before[:n] = self.last[:n]
         self.last[:n] = ids
-        self.steps += 1
-        if self.steps % RENEWAL == 0:
-            gained = [(self.fresh * log).sum(axis=(1, 2, 3)) for log in self.logs]
+        if len(self.fresh) == RENEWAL:
+            came = np.bincount(np.concatenate(self.fresh), minlength=self.counts.size).reshape(self.counts.shape)
+            gained = [(came * log).sum(axis=(1, 2, 3)) for log in self.logs]
             self.scores = 0.9 * self.scores + np.stack(gained, axis=1)
-            self.counts += self.fresh
-            self.fresh[:] = 0
+            self.counts += came
+            self.fresh = []
             self._mix()
 
 
@@ -103,20 +104,27 @@ def _frequencies(ids: np.ndarray) -> np.ndarray:
     return table
 
 
-def _worn(low: np.ndarray, span: np.ndarray) -> np.ndarray:
-    """The blocks whose interval is too narrow to go on, cut so that its leading 16 bits are settled."""
-    due = np.flatnonzero(span < BOTTOM)
-    if len(due):
-        start, width = low[due], span[due]
-        open_end = (start ^ (start + width)) >= TOP
-        if open_end.any():
-            span[due[open_end]] = (~start[open_end] + ONE) & (BOTTOM - ONE)
-    return due
+def _settle(low: np.ndarray, span: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Blocks whose interval is narrower than a word, and their leading word, which is shifted out.
+
+    An interval that reaches into the next leading word is cut to its larger part first.
+    """
+    due = np.flatnonzero(span < WORD)
+    start, width = low[due], span[due]
+    split = np.flatnonzero((start ^ (start + width)) >= WORD)
+    if len(split):
+        lower = WORD - (start[split] & (WORD - np.uint64(1)))
+        upper = width[split] - lower
+        start[split] += np.where(upper > lower, lower, np.uint64(0))
+        width[split] = np.maximum(upper, lower)
+    low[due] = start << WORD_BITS
+    span[due] = width << WORD_BITS
+    return due, start >> WORD_BITS
 
 
 def _narrow(low: np.ndarray, span: np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
     """Go on with the part ``[start, start + size)`` of ``1 << 32`` of every interval."""
-    unit = span >> WHOLE_BITS
+    unit = span >> WORD_BITS
     low += unit * start.view(np.uint64)
     np.multiply(unit, size.view(np.uint64), out=span)
 
@@ -142,7 +150,7 @@ def encode_ids(ids: np.ndarray) -> tuple[bytes, list[bytes], list[int]]:
     steps = padded.reshape(blocks, BLOCK_IDS).T.copy()
     rest = len(ids) - (blocks - 1) * BLOCK_IDS
     low, span = np.zeros(blocks, np.uint64), np.full(blocks, 2**64 - 1, np.uint64)
-    out, used = np.zeros((blocks, 3 * BLOCK_IDS + 8), np.uint16), np.zeros(blocks, np.int64)
+    out, used = np.zeros((blocks, BLOCK_IDS + 2), np.uint32), np.zeros(blocks, np.int64)
     model = _Model(blocks)
     for step in range(BLOCK_IDS if blocks > 1 else rest):
         n = blocks if step < rest else blocks - 1
@@ -151,17 +159,15 @@ def encode_ids(ids: np.ndarray) -> tuple[bytes, list[bytes], list[int]]:
         second = now == model.guess_2
         first = ~second & (now == model.guess_1)
         _narrow(its_low, its_span, *_part(second, first, from_1, from_2, below.take(now), table.take(now)))
-        model.learn(now, second * SECOND_ORDER + first)
-        while len(due := _worn(its_low, its_span)):
-            out[due, used[due]] = low[due] >> np.uint64(48)
-            used[due] += 1
-            low[due] <<= np.uint64(16)
-            span[due] <<= np.uint64(16)
-    for shift in (48, 32, 16, 0):
-        out[np.arange(blocks), used] = low >> np.uint64(shift) & np.uint64(0xFFFF)
+        model.learn(now, second, first)
+        due, words = _settle(its_low, its_span)
+        out[due, used[due]] = words
+        used[due] += 1
+    for words in (low >> WORD_BITS, low & (WORD - np.uint64(1))):
+        out[np.arange(blocks), used] = words
         used += 1
     sums = [zlib.crc32(ids[i : i + BLOCK_IDS].astype("<u2").tobytes()) for i in range(0, len(ids), BLOCK_IDS)]
-    payloads = [row[:size].astype("<u2").tobytes() for row, size in zip(out, used)]
+    payloads = [row[:size].astype("<u4").tobytes() for row, size in zip(out, used)]
     return zlib.compress(table.astype("<u4").tobytes(), 1), payloads, sums
 
 
@@ -171,15 +177,13 @@ def decode_ids(table: bytes, payloads: list[bytes], sums: list[int], count: int)
         return np.zeros(0, np.int32)
     frequencies = np.frombuffer(zlib.decompress(table), "<u4").astype(np.int64)
     below = np.cumsum(frequencies) - frequencies
-    id_at = np.repeat(np.arange(len(frequencies), dtype=np.int32), frequencies)
+    id_at = np.repeat(np.arange(len(frequencies), dtype=np.uint16), frequencies)
     blocks = len(payloads)
-    sizes = np.array([len(p) // 2 for p in payloads])
-    data = np.concatenate([np.frombuffer(b"".join(payloads), "<u2"), np.zeros(8, "<u2")]).astype(np.uint64)
+    sizes = np.array([len(p) // 4 for p in payloads])
+    data = np.concatenate([np.frombuffer(b"".join(payloads), "<u4"), np.zeros(2, "<u4")])
     at = np.cumsum(sizes) - sizes
-    code = np.zeros(blocks, np.uint64)
-    for _ in range(4):
-        code = code << np.uint64(16) | data[at]
-        at += 1
+    code = data[at].astype(np.uint64) << WORD_BITS | data[at + 1]
+    at += 2
     low, span = np.zeros(blocks, np.uint64), np.full(blocks, 2**64 - 1, np.uint64)
     steps = np.zeros((BLOCK_IDS, blocks), np.int32)
     rest = count - (blocks - 1) * BLOCK_IDS
@@ -188,20 +192,18 @@ def decode_ids(table: bytes, payloads: list[bytes], sums: list[int], count: int)
         n = blocks if step < rest else blocks - 1
         its_low, its_span, its_code = low[:n], span[:n], code[:n]
         from_1, from_2 = model.predict(n)
-        value = ((its_code - its_low) // (its_span >> WHOLE_BITS)).view(np.int64)
+        value = ((its_code - its_low) // (its_span >> WORD_BITS)).view(np.int64)
         flag = value >> ID_BITS
         second = flag >= from_2
         first = ~second & (flag >= from_1)
-        found = id_at.take(value // from_1, mode="clip")
+        found = id_at.take((value / from_1).astype(np.int64), mode="clip").astype(np.int32)
         now = np.where(second, model.guess_2, np.where(first, model.guess_1, found))
         _narrow(its_low, its_span, *_part(second, first, from_1, from_2, below.take(found), frequencies.take(found)))
         steps[step, :n] = now
-        model.learn(now, second * SECOND_ORDER + first)
-        while len(due := _worn(its_low, its_span)):
-            code[due] = code[due] << np.uint64(16) | data.take(at[due], mode="clip")
-            at[due] += 1
-            low[due] <<= np.uint64(16)
-            span[due] <<= np.uint64(16)
+        model.learn(now, second, first)
+        due, _ = _settle(its_low, its_span)
+        code[due] = code[due] << WORD_BITS | data.take(at[due], mode="clip")
+        at[due] += 1
     ids = steps.T.reshape(-1)[:count]
     for block, checksum in enumerate(sums):
         if zlib.crc32(ids[block * BLOCK_IDS : (block + 1) * BLOCK_IDS].astype("<u2").tobytes()) != checksum:
