@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,6 +99,22 @@ class TunedForest:
             "PassengerId", F.col("prediction").cast("int").alias("Survived")
         )
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model below ``path``, which must not hold one yet."""
+        self.preparation.model.save(f"{path}/preparation")
+        self.model.save(f"{path}/forest")
+        means = F.create_map(*[F.lit(x) for pair in self.preparation.means.items() for x in pair])
+        _tuned_row(spark, self).withColumn("means", means).write.parquet(f"{path}/settings")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> TunedForest:
+        """A stored model, ready to predict without any fitting."""
+        row = spark.read.parquet(f"{path}/settings").first()
+        preparation = P.Preparation(row["means"], PipelineModel.load(f"{path}/preparation"))
+        params = {name: row[name] for name in FOREST_GRID[0]}
+        forest = RandomForestClassificationModel.load(f"{path}/forest")
+        return cls(params, preparation, forest, row["auc"], row["area_roc"], row["area_pr"], row["test_rows"])
+
 
 def _forest(params: dict):
     return M.random_forest(

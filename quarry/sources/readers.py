@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
-from quarry.sources.schemas import DECLARED
+from quarry.sources.schemas import DECLARED, LINES
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -16,12 +17,31 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(
     spark: SparkSession, tables_dir: str, name: str, schema: T.StructType | None = None
 ) -> DataFrame:
-    """Read table ``name`` from ``tables_dir``, with its declared schema when one is known."""
+    """Read table ``name`` from ``tables_dir``, with its declared schema when one is known.
+
+    Where there is no Parquet table of that name, the raw file is read: ``<name>.txt`` for tables
+    of lines, else the headed ``<name>.csv``.
+    """
     schema = schema or DECLARED.get(name)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(tables_dir, name))
+    try:
+        return reader.parquet(table_path(tables_dir, name))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    raw = f"{tables_dir.rstrip('/')}/{name}"
+    if schema == LINES:
+        return text_scan(spark, f"{raw}.txt")
+    if schema is None:
+        return csv_scan_inferred(spark, f"{raw}.csv")[1]
+    return typed_columns(csv_scan_strings(spark, f"{raw}.csv"), schema)
+
+
+def typed_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """The columns of ``schema``, found by name and cast; text that does not fit its type becomes null."""
+    return df.select(*[df[f.name].try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def csv_scan_strings(spark: SparkSession, path: str) -> DataFrame:

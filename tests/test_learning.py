@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import features as FE
 from quarry.operators import models as M
+from quarry.operators import preparation as P
 from quarry.plans import learning, passengers
 
 from helpers import spark_rows
@@ -144,3 +145,16 @@ def test_classifier_comparison_structure(spark, sf0001):
     for r in rows.values():
         assert r["num_features"] in (20, 40, 60, 80, 100)
         assert all(0.0 <= r[c] <= 1.0 for c in ("auc", "area_roc", "area_pr"))
+
+
+def test_a_stored_forest_predicts_the_same(spark, sf0001, scratch_dir):
+    train = spark.read.parquet(f"{sf0001}/passengers_train.parquet")
+    score = spark.read.parquet(f"{sf0001}/passengers_score.parquet")
+    prep = P.fit_preparation(train)
+    forest = M.random_forest(num_trees=3, label="Survived").fit(prep.transform(train))
+    params = {"max_depth": 5, "max_bins": 32, "impurity": "gini"}
+    tuned = passengers.TunedForest(params, prep, forest, None, 0.5, 0.5, 0)
+    tuned.save(spark, f"{scratch_dir}/model")
+    loaded = passengers.TunedForest.load(spark, f"{scratch_dir}/model")
+    assert (loaded.params, loaded.auc, loaded.test_rows) == (params, None, 0)
+    assert spark_rows(loaded.predict(score)) == spark_rows(tuned.predict(score))

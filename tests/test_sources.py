@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import types as T
+
+from quarry.plans import clicks, passengers, postings, survey
 from quarry.sources import readers
 from quarry.sources.postings import parse_postings
 
@@ -62,3 +65,21 @@ def test_text_scan_and_numeric_rows(spark, scratch_dir):
     assert [r["line"] for r in lines.collect()] == ["a,1", "b,x"]
     table = spark.createDataFrame([("a", "1"), ("b", "x")], "k string, v string")
     assert spark_rows(readers.ingest_numeric_rows(table)) == [("a", 1.0), ("b", None)]
+
+
+def test_jobs_on_raw_files_equal_those_on_parquet(spark, scratch_dir, sf0001):
+    for name in ("ad_impressions", "ua_blocklist", "time_use", "passengers_train"):
+        readers.csv_sink(spark.read.parquet(f"{sf0001}/{name}.parquet"), f"{scratch_dir}/{name}.csv")
+    spark.read.parquet(f"{sf0001}/posting_lines.parquet").write.text(f"{scratch_dir}/posting_lines.txt")
+    for job in (clicks.top_agents_by_ctr, survey.time_use_grouped, passengers.impute_missing, postings.best_answer_score):
+        stored, raw = job(spark, sf0001), job(spark, scratch_dir)
+        assert raw.columns == stored.columns
+        assert_same_rows(spark_rows(raw), spark_rows(stored))
+
+
+def test_csv_columns_are_found_by_name(spark, scratch_dir):
+    # Made-up rows: swapped columns, one that no job needs, and a number that is none.
+    with open(f"{scratch_dir}/passengers.csv", "w", encoding="utf-8") as f:
+        f.write("Age,extra,PassengerId\n22.5,x,7\nold,y,8\n")
+    df = readers.read_table(spark, scratch_dir, "passengers", T.StructType().add("PassengerId", "long").add("Age", "double"))
+    assert spark_rows(df) == [(7, 22.5), (8, None)]
