@@ -32,27 +32,27 @@ class _Memory:
 
     def look(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         self.at = (context & (SLOTS - 1)) * len(self.block) + self.block[: len(context)]
-        self.found = self.held[self.at]
+        self.found = self.held.take(self.at)
         self.trust = self.found & 3
         return self.found >> 2, self.trust
 
     def learn(self, ids: np.ndarray, right: np.ndarray) -> None:
-        surer = np.minimum(self.found + 1, self.found | 3)
-        self.held[self.at] = np.where(right, surer, np.where(self.trust > 0, self.found - 1, ids << 2))
+        kept = self.found + np.where(right, self.trust < 3, np.int32(-1))
+        self.held[self.at] = np.where(right | (self.trust > 0), kept, ids << 2)
 
 
 class _Model:
     """Guesses and flag frequencies of every block."""
 
     def __init__(self, blocks: int):
-        self.last, self.before = np.zeros(blocks, np.int64), np.zeros(blocks, np.int64)
+        self.last, self.before = np.zeros(blocks, np.int32), np.zeros(blocks, np.int32)
         self.second, self.first = _Memory(blocks), _Memory(blocks)
         #: How often each flag came: per block, trust of the second and of the first order.
         self.counts = np.zeros((blocks, 4, 4, 3))
         #: Where in ``counts`` the flags of the last steps belong.
         self.fresh: list[np.ndarray] = []
         self.scores = np.zeros((blocks, 3))
-        self.rows = np.arange(blocks) * 16
+        self.rows = np.arange(blocks, dtype=np.int32) * 16
         self._mix()
 
     def _mix(self) -> None:
