@@ -3,7 +3,8 @@
 ``ChangelogTable`` is the sink of a ``foreachBatch`` query: every micro-batch writes the rows it
 changed into its own folder ``batch_id=N``, replacing that folder if the batch is replayed after a
 restart. The current table is the newest row per key, so the result is exactly-once even though
-the sink itself only appends.
+the sink itself only appends. Now and then a batch also stores the whole table, and readers start
+from there, so a read does not slow down with the number of batches.
 
 ``VersionedTable`` serves idempotent batch merges: each merge writes a new numbered version and
 then records it in a small commit log; readers only see committed versions, so a merge that dies
@@ -20,14 +21,38 @@ from pyspark.sql.utils import AnalysisException
 
 
 class ChangelogTable:
-    """An upserted table keyed by ``keys``, written as one folder per micro-batch."""
+    """An upserted table keyed by ``keys``, written as one folder per micro-batch.
 
-    def __init__(self, path: str, keys: Sequence[str]):
+    Every ``compact_every``-th batch also stores the whole table as it is after that batch.
+    """
+
+    def __init__(self, path: str, keys: Sequence[str], compact_every: int = 50):
         self.path = path.rstrip("/")
+        self.whole_path = f"{self.path}_whole"
         self.keys = list(keys)
+        self.compact_every = compact_every
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        if (batch_id + 1) % self.compact_every == 0:
+            whole = self.read(batch.sparkSession)
+            whole.write.mode("overwrite").parquet(f"{self.whole_path}/batch_id={batch_id}")
+
+    def _since_whole(self, spark: SparkSession, changes: DataFrame) -> DataFrame:
+        """The newest whole table that is surely complete, and all changes after it.
+
+        A batch starts only when the one before it is done. So a whole table is complete once
+        changes of a later batch exist.
+        """
+        try:
+            wholes = spark.read.parquet(self.whole_path)
+        except AnalysisException:
+            return changes
+        latest = changes.agg(F.max("batch_id")).first()[0]
+        base = wholes.where(F.col("batch_id") < F.lit(latest)).agg(F.max("batch_id")).first()[0]
+        if base is None:
+            return changes
+        return wholes.where(F.col("batch_id") == base).unionByName(changes.where(F.col("batch_id") > base))
 
     def read(self, spark: SparkSession, empty_schema: str | None = None) -> DataFrame | None:
         """The newest row per key; before the first batch, an empty frame of ``empty_schema``
@@ -37,7 +62,7 @@ class ChangelogTable:
         except AnalysisException:
             return spark.createDataFrame([], empty_schema) if empty_schema else None
         values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
-        latest = log.groupBy(*self.keys).agg(
+        latest = self._since_whole(spark, log).groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col("batch_id")).alias("row")
         )
         return latest.select(*self.keys, *[F.col(f"row.{c}").alias(c) for c in values])

@@ -63,6 +63,21 @@ def test_an_impression_delayed_by_exactly_the_limit_counts(spark, scratch_dir):
     assert sorted((r["window_start"].hour, r["shows"]) for r in hours.read(spark).collect()) == [(6, 1), (12, 1)]
 
 
+def test_compacted_changelog_keeps_the_newest_rows_and_skips_old_batches(spark, scratch_dir):
+    table = ChangelogTable(os.path.join(scratch_dir, "table"), ["k"], compact_every=3)
+    expected = {}
+    for batch_id in [0, 1, 2, 2, 3, 4, 5, 5, 6]:  # a batch that comes again replaces itself
+        changed = {batch_id % 4: batch_id, 10 + batch_id: batch_id}
+        expected |= changed
+        table.write_batch(spark.createDataFrame(list(changed.items()), "k int, v int"), batch_id)
+        assert dict(map(tuple, table.read(spark).collect())) == expected
+    later = ChangelogTable(table.path, ["k"])
+    rows = later._since_whole(spark, spark.read.parquet(table.path))
+    assert {r["batch_id"] for r in rows.select("batch_id").distinct().collect()} == {5, 6}
+    table.write_batch(spark.createDataFrame([], "k int, v int"), 7)
+    assert dict(map(tuple, table.read(spark).collect())) == expected
+
+
 def test_term_counts_survive_restart(spark, sf001, scratch_dir):
     lines = spark.read.parquet(f"{sf001}/article_dump.parquet")
     landing = os.path.join(scratch_dir, "landing")
