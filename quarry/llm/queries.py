@@ -97,9 +97,9 @@ def mixed(docs: DataFrame) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Weight, sampling probability and decision for every document."""
+    """Weight, number of copies drawn and sampling probability of every document."""
     return mixed(read_table(spark, tables_dir, "documents")).select(
-        "doc_id", "source", "lang", "topic", "tokens", "weight", "probability", "sampled"
+        "doc_id", "source", "lang", "topic", "tokens", "weight", "copies", "probability", "sampled"
     )
 
 

@@ -1,7 +1,7 @@
 """Mix sources to target weights by iterative proportional fitting.
 
 Token weights are raked until their sums by source, by language and by topic all meet the wanted
-shares. Documents are then drawn with probabilities in proportion to the weights.
+shares. Documents are then drawn in proportion to the weights, several times where need be.
 """
 
 from __future__ import annotations
@@ -61,14 +61,15 @@ def mix_to_targets(
     key: str = "doc_id",
     largest_boost: float = 4.0,
 ) -> DataFrame:
-    """Add ``weight``, ``probability`` and ``sampled`` to every document.
+    """Add ``weight``, ``copies``, ``probability`` and ``sampled`` to every document.
 
     ``targets`` maps each category column to the wanted token share of its values. Values without
     a target, null included, form one group ``other`` that keeps its present share unless a
     target names it. The table of cells is thus no larger than the product of the target lists.
-    ``probability`` is the raked weight over ``largest_boost``, one at most, so a group whose
-    weight exceeds that bound is kept whole. A seeded hash of the key decides on a document,
-    which makes the draw repeatable. An empty table gives an empty result.
+    ``copies`` says how often a document is drawn: its raked weight over ``largest_boost``, where
+    a seeded hash of the key decides on the fraction. Heavier documents are thus drawn more than
+    once, and the drawn tokens meet the targets. ``probability`` is the chance of being drawn at
+    all, and ``sampled`` tells whether it was. An empty table gives an empty result.
     """
     columns = list(targets)
     folded = [
@@ -96,9 +97,11 @@ def mix_to_targets(
     scale = min(largest_boost, max(row[-1] for row in known)) or 1.0
     weights = docs.sparkSession.createDataFrame(known, ", ".join(f"{n} string" for n in cell) + ", weight double")
     draw = F.pmod(F.xxhash64(F.lit("mix"), key), F.lit(1 << 30)) / float(1 << 30)
+    expected = F.col("weight") / scale
     return (
         placed.join(F.broadcast(weights), cell)
-        .withColumn("probability", F.least(F.lit(1.0), F.col("weight") / scale))
-        .withColumn("sampled", draw < F.col("probability"))
+        .withColumn("copies", F.floor(expected) + (draw < expected - F.floor(expected)).cast("long"))
+        .withColumn("probability", F.least(F.lit(1.0), expected))
+        .withColumn("sampled", F.col("copies") > 0)
         .drop(*cell, "__tokens")
     )

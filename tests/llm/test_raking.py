@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.llm import queries
 from quarry.llm.raking import mix_to_targets, rake
 
 
@@ -27,3 +28,24 @@ def test_mixture_of_a_table(spark):
     counts = {r["source"]: r["count"] for r in kept}
     assert counts["small"] / sum(counts.values()) == pytest.approx(0.3, abs=0.02)
     assert mixed.count() == 20_000 and mix_to_targets(docs.limit(0), targets, F.lit(1)).count() == 0
+
+
+def test_drawn_shares_with_a_hot_source_and_small_ones(spark):
+    i = F.col("doc_id")
+    chance = F.pmod(F.xxhash64(i), F.lit(100))
+    small = F.concat(F.lit("small"), F.pmod(i, F.lit(60)))
+    docs = spark.range(24_000).withColumnRenamed("id", "doc_id").select(
+        "doc_id",
+        F.when(i < 1200, small).when(i % 3 == 0, "hot").otherwise(F.concat(F.lit("plain"), i % 5)).alias("source"),
+        F.when(chance < 70, "en").when(chance < 80, "de").when(chance < 90, "fr").otherwise("es").alias("lang"),
+        F.when(i % 50 == 7, "no warranty").when(i % 70 == 9, "our phone").otherwise("some words").alias("text"),
+    )
+    drawn = queries.mixed(docs).groupBy("source", "lang", "topic").agg(F.sum(F.col("copies") * F.col("tokens")).alias("n"))
+    drawn = drawn.toPandas()
+    sizes = docs.groupBy("source").count().toPandas().set_index("source")["count"] ** 0.5
+    for column, targets, error in [
+        ("source", (sizes / sizes.sum()).to_dict(), 0.15),
+        ("lang", queries.LANGUAGE_SHARES, 0.05),
+        ("topic", queries.TOPIC_SHARES, 0.1),
+    ]:
+        assert (drawn.groupby(column)["n"].sum() / drawn["n"].sum()).to_dict() == pytest.approx(targets, rel=error)
