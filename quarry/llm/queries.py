@@ -89,11 +89,8 @@ def mixed(docs: DataFrame) -> DataFrame:
     """Documents with raked weights: large sources toned down, languages and topics at set shares."""
     tokens = F.size(F.split(F.coalesce("text", F.lit("")), " "))
     placed = docs.withColumn("topic", raking.topic_by_words(F.col("text"), TOPICS)).withColumn("tokens", tokens)
-    sources = placed.where("source is not null").groupBy("source").agg(F.sum("tokens").alias("n"))
-    # Sources beyond the largest thousand share one target.
-    largest = {r["source"]: r["n"] for r in sources.orderBy(F.desc("n"), "source").limit(1000).collect()}
-    targets = {"source": raking.tempered_shares(largest), "lang": LANGUAGE_SHARES, "topic": TOPIC_SHARES}
-    return raking.mix_to_targets(placed, targets, F.col("tokens"), largest_boost=2.0)
+    targets = {"lang": LANGUAGE_SHARES, "topic": TOPIC_SHARES}
+    return raking.mix_to_targets(placed, targets, F.col("tokens"), largest_boost=2.0, tempered="source")
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,3 +49,17 @@ def test_drawn_shares_with_a_hot_source_and_small_ones(spark):
         ("topic", queries.TOPIC_SHARES, 0.1),
     ]:
         assert (drawn.groupby(column)["n"].sum() / drawn["n"].sum()).to_dict() == pytest.approx(targets, rel=error)
+
+
+def test_every_source_has_a_target_however_many_there_are(spark):
+    i = F.col("doc_id")
+    source = F.when(i < 20_000, i % 1000).when(i < 23_000, 1000 + i % 1500)
+    docs = spark.range(24_000).withColumnRenamed("id", "doc_id").select(
+        "doc_id", source.cast("string").alias("source"), F.when(i % 7 < 3, "de").otherwise("en").alias("lang")
+    )
+    mixed = mix_to_targets(docs, {"lang": {"en": 0.5, "de": 0.5}}, F.lit(3), tempered="source").toPandas()
+    assert len(mixed) == 24_000 and mixed["weight"].sum() == pytest.approx(24_000)
+    sizes = mixed.groupby("source").size() ** 0.5
+    shares = mixed.groupby("source")["weight"].sum() / 24_000
+    assert shares.to_dict() == pytest.approx((sizes / sizes.sum() * 23 / 24).to_dict(), rel=1e-3)
+    assert mixed.loc[mixed["lang"] == "de", "weight"].sum() / 24_000 == pytest.approx(0.5, abs=1e-4)
