@@ -86,17 +86,21 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mixed(docs: DataFrame) -> DataFrame:
-    """Documents with raked weights: large sources toned down, languages and topics at set shares."""
-    tokens = F.size(F.split(F.coalesce("text", F.lit("")), " "))
-    placed = docs.withColumn("topic", raking.topic_by_words(F.col("text"), TOPICS)).withColumn("tokens", tokens)
+    """Documents with raked weights: large sources toned down, languages and topics at set shares.
+
+    Shares are of ``n_bytes``, the length of the text in UTF-8. It grows with the whole text in any
+    script, with or without blanks, and costs far less than encoding.
+    """
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0))
+    placed = docs.withColumn("topic", raking.topic_by_words(F.col("text"), TOPICS)).withColumn("n_bytes", n_bytes)
     targets = {"lang": LANGUAGE_SHARES, "topic": TOPIC_SHARES}
-    return raking.mix_to_targets(placed, targets, F.col("tokens"), largest_boost=2.0, tempered="source")
+    return raking.mix_to_targets(placed, targets, F.col("n_bytes"), largest_boost=2.0, tempered="source")
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weight, number of copies drawn and sampling probability of every document."""
     return mixed(read_table(spark, tables_dir, "documents")).select(
-        "doc_id", "source", "lang", "topic", "tokens", "weight", "copies", "probability", "sampled"
+        "doc_id", "source", "lang", "topic", "n_bytes", "weight", "copies", "probability", "sampled"
     )
 
 

@@ -40,9 +40,9 @@ def test_drawn_shares_with_a_hot_source_and_small_ones(spark):
         F.when(chance < 70, "en").when(chance < 80, "de").when(chance < 90, "fr").otherwise("es").alias("lang"),
         F.when(i % 50 == 7, "no warranty").when(i % 70 == 9, "our phone").otherwise("some words").alias("text"),
     )
-    drawn = queries.mixed(docs).groupBy("source", "lang", "topic").agg(F.sum(F.col("copies") * F.col("tokens")).alias("n"))
+    drawn = queries.mixed(docs).groupBy("source", "lang", "topic").agg(F.sum(F.col("copies") * F.col("n_bytes")).alias("n"))
     drawn = drawn.toPandas()
-    sizes = docs.groupBy("source").count().toPandas().set_index("source")["count"] ** 0.5
+    sizes = docs.groupBy("source").agg(F.sum(F.length("text")).alias("n")).toPandas().set_index("source")["n"] ** 0.5
     for column, targets, error in [
         ("source", (sizes / sizes.sum()).to_dict(), 0.15),
         ("lang", queries.LANGUAGE_SHARES, 0.05),
@@ -63,3 +63,9 @@ def test_every_source_has_a_target_however_many_there_are(spark):
     shares = mixed.groupby("source")["weight"].sum() / 24_000
     assert shares.to_dict() == pytest.approx((sizes / sizes.sum() * 23 / 24).to_dict(), rel=1e-3)
     assert mixed.loc[mixed["lang"] == "de", "weight"].sum() / 24_000 == pytest.approx(0.5, abs=1e-4)
+
+
+def test_texts_weigh_by_their_whole_length(spark):
+    texts = ["one two three four", "one\ntwo\tthree\nfour", "數據" * 3, "", None]
+    docs = spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    assert [r["n_bytes"] for r in queries.mixed(docs).orderBy("doc_id").collect()] == [18, 18, 18, 0, 0]
