@@ -60,8 +60,8 @@ def streaming_agent_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_impression_windows(spark: SparkSession, tables_dir: str, lateness_hours: int = 6) -> DataFrame:
     """Hourly shows and clicks by display time from the streamed log, late impressions dropped.
 
-    Closed hours are emitted once into ``final/``; the returned table also holds the hours that
-    are still open, with their counts so far.
+    Closed hours are emitted into ``final/``, again only if a file out of order changes them. The
+    returned table also holds the hours that are still open, with their counts so far.
     """
     out = _dir(spark, "hourly_impression_windows", tables_dir)
     table = ChangelogTable(f"{out}/hours", ["window_start"])

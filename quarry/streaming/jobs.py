@@ -89,15 +89,14 @@ def run_available(
 def hourly_windows_plan(impressions: DataFrame, lateness_hours: int = 6) -> DataFrame:
     """Shows and clicks per UTC hour of display, counting impressions logged within the lateness.
 
-    An impression counts when it was logged at most ``lateness_hours`` after it was shown. The
-    watermark on display time trails the newest display by an hour more, because a row that is
-    exactly as old as the watermark would be dropped.
+    An impression counts when it was logged at most ``lateness_hours`` after it was shown, whenever
+    its file arrives. There is no watermark, which would drop impressions of files that land out of
+    order. The state thus keeps every impression id, to tell copies, and one row per hour.
     """
     on_time = impressions.where(
         F.col("logged_at") <= F.col("shown_at") + F.expr(f"INTERVAL {int(lateness_hours)} HOURS")
     )
-    deduped = on_time.withWatermark("shown_at", f"{int(lateness_hours) + 1} hours").dropDuplicates(["imp_id", "shown_at"])
-    return deduped.groupBy(F.window("shown_at", "1 hour").alias("w")).agg(
+    return on_time.dropDuplicates(["imp_id"]).groupBy(F.window("shown_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("shows"),
         F.coalesce(F.sum(lenient_number("is_click")), F.lit(0.0)).alias("clicks"),
         F.max("shown_at").alias("newest_shown"),
@@ -107,12 +106,13 @@ def hourly_windows_plan(impressions: DataFrame, lateness_hours: int = 6) -> Data
 def hourly_window_writer(
     spark: SparkSession, hours: ChangelogTable, final_path: str, lateness_hours: int = 6
 ) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` body for hourly windows: upsert changed hours, then emit closed ones once.
+    """``foreachBatch`` body for hourly windows: upsert changed hours, then emit closed ones.
 
-    Impressions arrive in log order and count only when logged within the lateness, so none
-    still to come can be shown before ``newest display so far - lateness``. Every hour that ends
-    by then is closed; it is appended to the final table the first time it is seen closed. A
-    replayed batch rewrites its own folders, so nothing is emitted twice.
+    In a log that arrives in order, no impression still to come can be shown before ``newest
+    display so far - lateness``. Every hour that ends by then is closed and is appended to the
+    final table once. Should a file out of order add to it later, the hour is appended again with
+    its new counts, and the row of the highest ``batch_id`` holds. A replayed batch rewrites its
+    own folders, so nothing is emitted twice.
     """
     schema = "window_start timestamp, shows bigint, clicks double"
 
@@ -130,7 +130,8 @@ def hourly_window_writer(
             )
         except AnalysisException:
             emitted = spark.createDataFrame([], schema)
-        fresh = closed.join(emitted.select("window_start"), "window_start", "left_anti")
+        # Shows only ever grow, so an hour with the same number is unchanged.
+        fresh = closed.join(emitted.select("window_start", "shows"), ["window_start", "shows"], "left_anti")
         fresh.select("window_start", "shows", "clicks").write.mode("overwrite").parquet(
             f"{final_path}/batch_id={batch_id}"
         )

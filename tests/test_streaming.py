@@ -153,3 +153,19 @@ def test_hourly_windows_emit_closed_hours_once(spark, sf001, scratch_dir):
     once = raw.dropDuplicates(["imp_id"]).where("logged_at <= shown_at + INTERVAL 6 HOURS")
     expected = once.groupBy(F.window("shown_at", "1 hour").start.alias("window_start")).count()
     assert {r[0]: r[1] for r in expected.collect()} == {k: v[0] for k, v in every.items()}
+
+
+def test_hourly_windows_count_files_that_land_out_of_order(spark, scratch_dir):
+    landing, final = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "final")
+    hours = ChangelogTable(os.path.join(scratch_dir, "hours"), ["window_start"])
+    for part, (day, ids) in enumerate([(9, [1]), (2, [2, 3]), (5, [4]), (2, [3, 5])]):
+        at = f"timestamp'2026-03-0{day} 10:30:00'"
+        rows = spark.sql(f"select explode(array({', '.join(f'{i}L' for i in ids)})) imp_id, 'a' ua, '1' is_click")
+        _land(rows.selectExpr("*", f"{at} shown_at", f"{at} logged_at"), landing, "ad_impressions", part)
+    stream = jobs.stream_table(spark, landing, "ad_impressions", AD_IMPRESSIONS, max_files_per_trigger=1)
+    writer = jobs.hourly_window_writer(spark, hours, final)
+    jobs.run_available(jobs.hourly_windows_plan(stream), os.path.join(scratch_dir, "ckpt"), "update", writer)
+    counts = {r["window_start"].day: (r["shows"], r["clicks"]) for r in hours.read(spark).collect()}
+    assert counts == {2: (3, 3.0), 5: (1, 1.0), 9: (1, 1.0)}
+    emitted = ChangelogTable(final, ["window_start"]).read(spark).collect()
+    assert {r["window_start"].day: r["shows"] for r in emitted} == {2: 3, 5: 1}
