@@ -32,39 +32,49 @@ BLOCKS = set(
 )
 #: Elements that are never part of an article.
 FURNITURE = set(
-    "aside button canvas dialog embed footer form head header iframe input menu nav noscript object script select"
+    "aside button canvas dialog embed footer head header iframe input menu nav noscript object script select"
     " style svg template textarea title".split()
 )
-#: Class names, ids and roles that mark the same things on plain elements.
+#: Class names, ids and roles that mark the same things on plain elements. Wrappers around the article
+#: can have such names too.
 NAMED_FURNITURE = re.compile(
     r"^(?!no[-_]|has[-_]|with[-_])(?:.*[-_])?(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|"
     r"contentinfo|cookies?|discussion|disqus|footer|gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|"
     r"popup|promo\w*|related|replies|respond|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widgets?)"
     r"(?:[-_].*)?$"
 )
+#: Those of what readers write, which is often longer than the article.
+NAMED_DISCUSSION = re.compile(r"(?:.*[-_])?(?:comments?|discussion|disqus|replies|respond)(?:[-_].*)?$")
+#: A form or named element with more than this share of the unlinked text is a wrapper, not furniture.
+WRAPPER_SHARE, DISCUSSION_SHARE = 0.5, 0.9
+#: The same where the page marks an article elsewhere, which may be shorter than an advertisement.
+BESIDE_ARTICLE = {WRAPPER_SHARE: 0.9, DISCUSSION_SHARE: 1.0}
 ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)(?:\s*=\s*(?:"([^"]*)|'([^']*)|([^\s"'>]+)))?""")
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
-def _is_furniture(tag: str, attributes: str) -> bool:
+def _furniture_share(tag: str, attributes: str) -> float:
+    """Up to which share of the page's unlinked text an element is furniture: 0 never, 1 always."""
     if tag in FURNITURE:
-        return True
+        return 1.0
+    share = WRAPPER_SHARE if tag == "form" else 0.0
     if not attributes.strip() or tag in ("html", "body", "main", "article"):
-        return False
+        return share
     for name, a, b, c in ATTRIBUTE.findall(attributes):
         value = (a or b or c).lower()
-        if name in ("class", "id", "role") and any(map(NAMED_FURNITURE.match, value.split())):
-            return True
+        if name in ("class", "id", "role"):
+            for word in filter(NAMED_FURNITURE.match, value.split()):
+                share = max(share, DISCUSSION_SHARE if NAMED_DISCUSSION.match(word) else WRAPPER_SHARE)
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and HIDDEN.search(value):
-            return True
-    return False
+            return 1.0
+    return share
 
 
 class _Page:
     """The elements of a page in page order, with the text that stands directly in each."""
 
     def __init__(self, source: str):
-        self.tags, self.parents, self.skipped = ["#page"], [0], [False]
+        self.tags, self.parents, self.skipped, self.shares = ["#page"], [0], [False], [0.0]
         self.texts: list[tuple[int, int, str]] = []  # element, block, text
         self.open, self.counts, self.block = [0], Counter(), 0
         at = 0
@@ -81,6 +91,29 @@ class _Page:
                     at = end.end()
                     self._close(tag)
         self._text(source[at:])
+        if any(0 < share < 1 for share in self.shares):
+            self._skip_small_furniture()
+
+    def _skip_small_furniture(self) -> None:
+        """Skip forms and named elements, but not those around the longest marked article or most text."""
+        n = len(self.tags)
+        linked, unlinked = [False] * n, [0] * n
+        for i in range(1, n):
+            linked[i] = self.tags[i] == "a" or linked[self.parents[i]]
+        for element, _, text in self.texts:
+            unlinked[element] += len(text.strip()) * (not linked[element])
+        for i in range(n - 1, 0, -1):
+            unlinked[self.parents[i]] += unlinked[i]
+        marked = [i for i in range(n) if self.tags[i] in ("article", "main") and unlinked[i]]
+        around, i = set(), max(marked, key=unlinked.__getitem__, default=0)
+        while i:
+            around.add(i)
+            i = self.parents[i]
+        for i in range(1, n):
+            most = BESIDE_ARTICLE[self.shares[i]] if marked and 0 < self.shares[i] < 1 else self.shares[i]
+            small = most > 0 and i not in around and unlinked[i] <= most * unlinked[0]
+            self.skipped[i] = self.skipped[i] or self.skipped[self.parents[i]] or small
+        self.texts = [t for t in self.texts if not self.skipped[t[0]]]
 
     def _text(self, text: str) -> None:
         if text and not self.skipped[self.open[-1]]:
@@ -100,7 +133,8 @@ class _Page:
         parent = self.open[-1]
         self.tags.append(tag)
         self.parents.append(parent)
-        self.skipped.append(self.skipped[parent] or _is_furniture(tag, attributes))
+        self.shares.append(_furniture_share(tag, attributes))
+        self.skipped.append(self.skipped[parent] or self.shares[-1] == 1)
         self.open.append(len(self.tags) - 1)
         self.counts[tag] += 1
 

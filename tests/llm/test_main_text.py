@@ -37,3 +37,20 @@ def test_whole_table(spark):
     whole = "\n\n".join(["word word"] * 20_000)
     assert got == [(1, "", 0), (1, TEXT, len(TEXT)), (2, whole, len(whole))]
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_wrappers_named_like_furniture_keep_their_article():
+    comments = "<div class=comments><p>Nice post, thank you so much!</p></div>"
+    for start, end in [
+        ("<form action=/page><input value=x><select><option>one</select>", "<button>Send</button></form>"),
+        ("<div class=content-sidebar-wrap>", "</div>"),
+        ("<form><div class='page-with-sidebar'><div id=category-social>", "</div></div></form>"),
+    ]:
+        assert main_text(f"<body>{start}<div>{ARTICLE}</div>{end}") == TEXT
+        assert main_text(f"<body>{start}<main>{ARTICLE}{comments}</main>{end}") == TEXT
+
+
+def test_a_long_discussion_is_not_the_article():
+    comments = "<p>Nice post, thank you so much!</p>" * 20
+    assert main_text(f"<body><article>{ARTICLE}</article><div class=comments>{comments}</div>") == TEXT
+    assert main_text("<body><form class=search>Find <input></form><p>Short text of the page</p>") == "Short text of the page"
