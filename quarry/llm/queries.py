@@ -11,7 +11,21 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, language, main_text, quality, raking, simhash, spotsigs, token_store, topk, url_rules
+from quarry.llm import (
+    bpe,
+    collocations,
+    fill_in_middle,
+    language,
+    main_text,
+    quality,
+    raking,
+    simhash,
+    spotsigs,
+    superminhash,
+    token_store,
+    topk,
+    url_rules,
+)
 from quarry.session import work_dir
 
 URL_RULES = [
@@ -123,3 +137,19 @@ def stored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     token_store.write_token_store(docs, bpe.build_codec(docs, tokenizer_file()), path)
     stored = token_store.read_token_store(spark, path)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of word shingles and similar group of every document."""
+    return superminhash.similar_groups(read_table(spark, tables_dir, "documents"))
+
+
+def rearranged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Form, cuts and digest of every document rearranged for filling in the middle, and of the way back."""
+    made = fill_in_middle.fill_in_middle(read_table(spark, tables_dir, "documents"))
+    return fill_in_middle.restore_texts(made).drop("output", "restored")
+
+
+def fixed_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of every language."""
+    return collocations.mine_collocations(read_table(spark, tables_dir, "documents"))
