@@ -5,10 +5,8 @@ smallest rank it was given. Ranks of one shingle differ from slot to slot, which
 against independent hashes. They are dealt from the lowest on, so a text is done as soon as no slot
 can fall any further.
 
-Texts that agree in a band of slots share a bucket. A bucket is not compared pair by pair. All
-members are compared with its hub, the one that shares most buckets with others. Two members that
-the hub does not link can only be similar if they share enough shingles that the hub lacks. Such
-shingles form the buckets of the next round, which is exact and keeps large groups of copies linear.
+Texts that agree in a band of slots share a bucket. Buckets are not compared pair by pair, which
+would take the square of a group of copies. ``similar_links`` says how all links are found instead.
 """
 
 from __future__ import annotations
@@ -130,59 +128,77 @@ def _sets(text: Column, words_per_shingle: int) -> Column:
     return shingles(text)
 
 
-def _with_hubs(members: DataFrame) -> DataFrame:
-    """Pairs of a node and the hub of its bucket, for buckets that may hold a link not yet known.
+def _groups(members: DataFrame) -> DataFrame:
+    """``(part, node)``: nodes that share buckets, directly or over others, are in one part."""
+    firsts = members.groupBy("bucket").agg(F.min("node").alias("a"))
+    star = members.join(firsts, "bucket").where("a != node").select("a", F.col("node").alias("b"))
+    return connected_components(_forest(star), "a", "b").select(F.xxhash64("component").alias("part"), "node")
 
-    ``settled`` members are linked over one hub already, so a bucket of them alone is done.
+
+def _open_parts(members: DataFrame) -> DataFrame:
+    """Members of parts with a possible link left, with ``n``, the size of their part.
+
+    Parts of nodes that one hub has linked are done. Of parts with the same nodes one is enough.
     """
-    hubs = members.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("n"), F.min("settled").alias("done"), F.max(F.struct("shared", "node")).alias("hub")
+    parts = members.groupBy("part").agg(
+        F.count(F.lit(1)).alias("n"), F.min("settled").alias("done"), F.bit_xor(F.xxhash64("node")).alias("nodes")
     )
-    hubs = hubs.where("n > 1 and not done").select("bucket", F.col("hub.node").alias("hub"))
-    return members.join(hubs, "bucket").where("node != hub").select("hub", "node", "shared").distinct()
+    once = parts.where("n > 1 and not done").groupBy("n", "nodes").agg(F.min("part").alias("part"))
+    return members.join(once.select("part", "n"), "part").select("part", "n", "node")
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Every pair of node and hub with ``linked``, and the shingles to look for further links by.
+def _usual(members: DataFrame) -> DataFrame:
+    """The shingles that more than half of a part's members have; none for parts of two."""
+    counts = members.where("n > 2").select("part", "n", F.explode("shingles").alias("shingle"))
+    counts = counts.groupBy("part", "n", "shingle").agg(F.count(F.lit(1)).alias("having")).where("2 * having > n")
+    return counts.groupBy("part").agg(F.collect_list("shingle").alias("usual"))
 
-    A set similar to ``node`` has at least ``percent`` of its shingles in common with it. What the
-    hub does not account for must be shared outside the hub. So it is enough to file the node under
-    as many of its other shingles as leave fewer than that.
-    """
-    hubs = sets.select(F.col("node").alias("hub"), F.col("shingles").alias("of_hub"))
-    both = pairs.join(sets, "node").join(hubs, "hub")
-    both = both.withColumn("outside", F.array_except("shingles", "of_hub"))
-    own, hub, outside = F.size("shingles"), F.size("of_hub"), F.size("outside")
-    common = own - outside
-    linked = 100 * common.cast("long") >= percent * (own.cast("long") + hub - common)
-    needed = F.ceil(own * F.lit(percent) / 100.0 - 1e-9).cast("int") - common
-    filed = F.when(linked, outside).otherwise(F.least(outside, outside - needed + 1))
-    return both.select(
-        "hub", "node", "shared", linked.alias("linked"), (~linked & (needed <= 0)).alias("within"),
-        (own < hub).alias("smaller"), F.slice("outside", 1, F.greatest(filed, F.lit(0))).alias("filed"),
-    )
 
+def similar_links(parts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` that connect all similar nodes of a part, directly or over others.
+
+    ``parts`` has ``part`` and ``node``, ``sets`` the sorted ``shingles`` of every node.
 
-def similar_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``(a, b)`` that connect all similar nodes which share a bucket, directly or over others.
+    Members are described by how they differ from what is usual in their part, and all are compared
+    with the hub, which differs least. Take two similar members that the hub does not link. If they
+    had no difference in common, each would be as similar to the hub. So they share one, and every
+    difference is the part of a next round. At most half of the members share it, so the number of
+    rounds grows with the logarithm of the largest part.
 
-    ``members`` has ``bucket``, ``node`` and ``shared``, the number of nodes it meets over all its
-    buckets; ``sets`` has the sorted ``shingles`` of every node. A hub shares more than all members
-    that it leaves for the next round, so the rounds come to an end.
+    A member that has too much of its own to be similar to the usual set must share some of that. Such
+    members look only for as many of their own shingles as leave less than a similar set has to share.
     """
-    links, members = [], members.withColumn("settled", F.lit(False))
+    links, members = [], parts.withColumn("settled", F.lit(False))
     while True:
-        compared = keep(_compared(_with_hubs(members), sets, percent))
-        links.append(compared.where("linked").select(F.col("hub").alias("a"), F.col("node").alias("b")))
-        loose = compared.where("not linked").groupBy("hub").agg(F.max("within").alias("any_within"))
-        # Sets that lie almost whole in a larger hub can be similar without a shingle outside it.
-        inner = F.when(F.col("any_within") & F.col("smaller"), F.array(F.lit(0).cast("long")))
-        keys = F.concat("filed", F.coalesce(inner, F.array().cast("array<long>")))
-        rest = compared.join(loose, "hub").select("hub", "node", "shared", "linked", F.explode(keys).alias("shingle"))
-        bucket = F.xxhash64("hub", "shingle").alias("bucket")
-        members = keep(rest.select(bucket, "node", "shared", F.col("linked").alias("settled")))
-        if not members.take(1):
-            return reduce(DataFrame.union, links)
+        held = keep(_open_parts(members).join(sets, "node"))
+        if not held.take(1):
+            return reduce(DataFrame.union, links) if links else parts.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
+        none = F.array().cast("array<long>")
+        known = held.join(_usual(held), "part", "left").withColumn("usual", F.coalesce("usual", none))
+        known = known.withColumn("own", F.array_except("shingles", "usual")).withColumn("lacking", F.array_except("usual", "shingles"))
+        size, own, lacking = F.size("shingles"), F.size("own"), F.size("lacking")
+        differing = (own + lacking).cast("long") * (100 + percent) - size.cast("long") * (100 - percent)
+        known = keep(known.select("part", "n", "node", "shingles", "own", "lacking", differing.alias("differing")))
+        hubs = known.groupBy("part").agg(F.min(F.struct("differing", "node")).alias("hub"), F.min(size).alias("least"))
+        hubs = hubs.select("part", "least", F.col("hub.node").alias("hub"))
+        hubs = hubs.join(sets.select(F.col("node").alias("hub"), F.col("shingles").alias("of_hub")), "hub")
+        common = F.size(F.array_intersect("shingles", "of_hub")).cast("long")
+        similar = 100 * common >= percent * (size + F.size("of_hub") - common)
+        # What a similar set has to share with this one, beyond what is usual.
+        other = F.greatest(F.col("least"), F.ceil(size * F.lit(percent) / 100.0 - 1e-9))
+        needed = (F.ceil((size + other) * F.lit(percent) / (100.0 + percent) - 1e-9) - (size - own)).cast("int")
+        compared = known.join(hubs, "part").withColumn("linked", similar)
+        far = ~F.col("linked") & (needed > 0)
+        compared = keep(compared.select(
+            "part", "n", "node", "hub", "linked", (~F.col("linked") & ~far).alias("hard"), "lacking",
+            F.when(far, F.slice("own", 1, own - needed + 1)).otherwise(F.col("own")).alias("own"),
+        ))
+        links.append(compared.where("linked and node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")))
+        left = compared.where("n > 2 and not linked").groupBy("part").agg(F.max("hard").alias("any_hard"))
+        rest = compared.join(left, "part")
+        shared = F.when(F.col("any_hard") & (F.col("linked") | F.col("hard")), F.concat("own", "lacking")).otherwise(F.col("own"))
+        rest = rest.select("part", "node", "linked", F.explode(shared).alias("shingle"))
+        members = keep(rest.select(F.xxhash64("part", "shingle").alias("part"), "node", F.col("linked").alias("settled")))
 
 
 def _forest(links: DataFrame) -> DataFrame:
@@ -225,15 +241,14 @@ def similar_groups(
     nodes = keep(sketched.where("n_shingles > 0").groupBy("node").agg(F.min("key").alias("first_key"), F.first("buckets").alias("buckets")))
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
     crowded = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = keep(members.join(crowded, "bucket"))
-    shared = keep(members.groupBy("node").agg(F.sum("n").alias("shared")))
+    parts = keep(_groups(members.join(crowded, "bucket")))
 
     # Texts are read again only where a set has to be compared.
-    wanted = nodes.join(shared, "node").select("first_key").distinct()
+    wanted = nodes.join(parts, "node").select("first_key").distinct()
     again = rows.join(broadcast_if_small(wanted), F.col("key").eqNullSafe(F.col("first_key")), "left_semi")
     sets = keep(again.select(_sets(F.col("text"), words_per_shingle).alias("s")).select("s.*").dropDuplicates(["node"]))
 
-    links = similar_links(members.select("bucket", "node").join(shared, "node"), sets, percent)
+    links = similar_links(parts, sets, percent)
     groups = connected_components(_forest(links), "a", "b")
     grouped = nodes.select("node", "first_key").join(groups, "node", "left")
     grouped = keep(grouped.select("node", "first_key", F.coalesce("component", "node").alias("component")))
