@@ -97,6 +97,21 @@ def collect_centroids(seeds: DataFrame) -> list[Centroid]:
     return [(int(r["x"]), int(r["y"])) for r in rows]
 
 
+def spread_seeds(weighted: DataFrame, k: int = 45, tags: Sequence[str] = LANGUAGES, spread: int = SPREAD) -> list[Centroid]:
+    """As many starting centroids for every tag, at evenly spaced quantiles of all scores.
+
+    Tags without a point so far have theirs too, for points that come later.
+    """
+    if k % len(tags):
+        raise ValueError("k must be a multiple of the number of tags")
+    each = k // len(tags)
+    shares = ", ".join(str((2 * i + 1) / (2 * each)) for i in range(each))
+    found = weighted.agg(F.expr(f"percentile(y, array({shares}), w)").alias("q")).first()["q"] or [0.0] * each
+    # Equal quantiles are moved apart, or one of two centroids would never get a point.
+    scores = [int(q) + i for i, q in enumerate(found)]
+    return [(position * spread, score) for position in range(len(tags)) for score in scores]
+
+
 def collapse(points: DataFrame) -> DataFrame:
     """Distinct ``(x, y)`` with their number of points as weight ``w``."""
     return points.groupBy("x", "y").agg(F.count(F.lit(1)).alias("w"))
@@ -151,7 +166,11 @@ def kmeans_fit(
     Stops after ``max_updates`` updates at the latest. The trace holds, per update and cluster,
     the old and new centroid, the cluster's squared shift and the update's total shift.
     """
-    weighted = keep(collapse(points).select("x", "y", "w"))
+    return fit_weighted(keep(collapse(points).select("x", "y", "w")), seeds, threshold, max_updates)
+
+
+def fit_weighted(weighted: DataFrame, seeds: Sequence[Centroid], threshold: int = 20, max_updates: int = 120) -> KMeansResult:
+    """``kmeans_fit`` for points that are collapsed and stored already."""
     current = [(int(a), int(b)) for a, b in seeds]
     trace: list[tuple] = []
     updates = 0

@@ -91,9 +91,10 @@ def activity_group_hours(survey: DataFrame) -> DataFrame:
     return survey.select("tucaseid", *hour_columns(survey.columns))
 
 
-def time_use_summary(survey: DataFrame) -> DataFrame:
-    """Labour-force respondents (``telfs <= 4``) with demographic labels and group hours."""
+def time_use_summary(survey: DataFrame, keys: Iterable[str] = ()) -> DataFrame:
+    """Labour-force respondents (``telfs <= 4``) with ``keys``, demographic labels and group hours."""
     return survey.where(F.col("telfs") <= 4).select(
+        *keys,
         working_label().alias("working"),
         sex_label().alias("sex"),
         age_label().alias("age"),
@@ -184,3 +185,39 @@ def activity_participation(survey: DataFrame) -> DataFrame:
     rate = F.try_divide(F.col("participants").cast("double"), F.col("respondents"))
     shown = ["activity", "sex", "respondents", "participants", "participation"]
     return counts.withColumn("participation", rate).select(*shown, "mean_minutes", "mean_minutes_participants")
+
+
+#: The groups that are compared: dimension, first group, second group.
+COMPARISONS = [
+    ("sex", "male", "female"),
+    ("working", "working", "not working"),
+    ("age", "young", "active"),
+    ("age", "young", "elder"),
+    ("age", "active", "elder"),
+]
+
+
+def time_use_differences(survey: DataFrame, comparisons=COMPARISONS) -> DataFrame:
+    """Difference of the mean hours of two groups, with the t value for unequal variances.
+
+    Copies of a respondent count once. Hours that are null count in no mean. Without two respondents
+    in each group there is no standard error, and without one no t value.
+    """
+    once = time_use_summary(survey, ["tucaseid"]).dropDuplicates(["tucaseid"])
+    groups = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("grp")) for d in ("sex", "working", "age")])
+    hours = F.array(*[F.struct(F.lit(a).alias("activity"), F.col(a).alias("hours")) for a in HOUR_COLUMNS])
+    long = once.select(F.explode(groups).alias("g"), hours.alias("all")).select("g.*", F.inline("all"))
+    stats = long.groupBy("dimension", "grp", "activity").agg(
+        F.count("hours").alias("n"), F.avg("hours").alias("mean"), F.var_samp("hours").alias("variance")
+    )
+    rows = [(*groups, activity) for groups in comparisons for activity in HOUR_COLUMNS]
+    out = survey.sparkSession.createDataFrame(rows, "dimension string, group_a string, group_b string, activity string")
+    for side in ("a", "b"):
+        own = stats.select("dimension", F.col("grp").alias(f"group_{side}"), "activity", *[F.col(c).alias(f"{c}_{side}") for c in ("n", "mean", "variance")])
+        out = out.join(own, ["dimension", f"group_{side}", "activity"], "left").fillna(0, [f"n_{side}"])
+    error = F.when((F.col("n_a") > 1) & (F.col("n_b") > 1), F.sqrt(F.col("variance_a") / F.col("n_a") + F.col("variance_b") / F.col("n_b")))
+    out = out.withColumn("difference", F.col("mean_a") - F.col("mean_b")).withColumn("std_error", error)
+    return out.select(
+        "dimension", "group_a", "group_b", "activity", "n_a", "n_b", "mean_a", "mean_b", "difference", "std_error",
+        F.when(F.col("std_error") != 0, F.col("difference") / F.col("std_error")).alias("t_value"),
+    )

@@ -148,3 +148,29 @@ def platform_click_report(impressions: DataFrame, blocklist: DataFrame) -> DataF
         F.coalesce(F.sum("clicks"), F.lit(0.0)).alias("clicks"),
     )
     return report.withColumn("ctr", F.try_divide(F.col("clicks"), F.col("shows")))
+
+
+def agent_sessions(
+    impressions: DataFrame, key: str = "ua", ts: str = "shown_at", flag: str = "is_click", gap_minutes: int = 30
+) -> DataFrame:
+    """Runs of impressions of one agent with at most ``gap_minutes`` between two: start, end, shows and clicks.
+
+    Impressions within one slot as long as the gap are always of one session. They are summed up per
+    slot first, inside each task, so only slots have to be put in order. A busy agent has as many of
+    them as the log has half hours, however many impressions it makes. Null is an agent of its own.
+    """
+    width = gap_minutes * 60 * 1_000_000
+    slots = (
+        impressions.groupBy(key, F.floor(F.unix_micros(ts) / width).alias("slot"))
+        .agg(
+            F.min(ts).alias("first"), F.max(ts).alias("last"),
+            F.count(F.lit(1)).alias("shows"), F.sum(lenient_number(flag)).alias("clicks"),
+        )
+    )
+    in_order = Window.partitionBy(key).orderBy("slot")
+    idle = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    numbered = slots.withColumn("begins", F.when(idle <= width, 0).otherwise(1)).withColumn("session", F.sum("begins").over(in_order))
+    return numbered.groupBy(key, "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"),
+        F.sum("shows").alias("shows"), F.coalesce(F.sum("clicks"), F.lit(0.0)).alias("clicks"),
+    ).drop("session")

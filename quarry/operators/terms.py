@@ -85,6 +85,30 @@ def ranked(counts: DataFrame, key: str = "term", ascending: bool = False) -> Dat
     return counts.select(F.row_number().over(order).cast("int").alias("rank"), key, "n_docs")
 
 
+def popularity(articles: DataFrame, postings: DataFrame, terms: Sequence[str] = LANGUAGES) -> DataFrame:
+    """Every listed term with its articles and questions, its rank by each, and how far the ranks agree.
+
+    Terms with equal counts share the mean of the places they take. ``rank_correlation`` is that of
+    the two rankings; it is null when all terms tie in one of them.
+    """
+    asked = postings.where((F.col("posting_type") == 1) & F.col("tags").isin(clean_terms(terms)))
+    questions = asked.groupBy(F.col("tags").alias("term")).agg(F.count_distinct("id").alias("n_questions"))
+    counts = term_counts_all(articles, terms).join(questions, "term", "left").fillna(0, ["n_questions"])
+
+    def mean_rank(count: str) -> Column:
+        ties = F.count(F.lit(1)).over(Window.partitionBy(count))
+        return F.rank().over(Window.orderBy(F.desc(count))) + (ties - 1) / F.lit(2.0)
+
+    ranks = counts.withColumns({"docs_rank": mean_rank("n_docs"), "questions_rank": mean_rank("n_questions")})
+    whole = Window.partitionBy()
+    spread = F.stddev_pop("docs_rank").over(whole) * F.stddev_pop("questions_rank").over(whole)
+    agreement = F.try_divide(F.covar_pop("docs_rank", "questions_rank").over(whole), spread)
+    return ranks.select(
+        "term", F.col("n_docs").cast("bigint"), "n_questions", "docs_rank", "questions_rank",
+        F.when(agreement.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), agreement))).alias("rank_correlation"),
+    )
+
+
 def rank_terms_fused(articles: DataFrame, terms: Sequence[str] = LANGUAGES) -> DataFrame:
     """Rank the mentioned terms straight from the articles: explode matches, count per term."""
     counts = (

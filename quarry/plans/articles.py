@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quarry.operators import terms as T
 from quarry.session import input_tag, work_dir
 from quarry.sources.articles import parse_articles
+from quarry.sources.postings import parse_postings
 from quarry.sources.readers import parquet_sink, read_table
 
 DEFAULT_TERM = "Java"
@@ -105,3 +106,18 @@ def term_ranking_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole article job over ``tables_dir``; returns the ranking of the listed terms."""
     out = work_dir(spark, "term_ranking_job", input_tag(tables_dir))
     return term_ranking_to(spark, read_table(spark, tables_dir, "article_dump"), out)
+
+
+def language_popularity_to(spark: SparkSession, dump: DataFrame, postings: DataFrame, out_dir: str) -> DataFrame:
+    """Write and return the popularity of every listed language by articles and by questions."""
+    report = T.popularity(parse_articles(dump).articles, parse_postings(postings).postings)
+    parquet_sink(report, f"{out_dir}/popularity")
+    return spark.read.parquet(f"{out_dir}/popularity")
+
+
+def language_popularity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Languages ranked by articles and by questions, with the agreement of both rankings."""
+    out = work_dir(spark, "language_popularity_job", input_tag(tables_dir))
+    return language_popularity_to(
+        spark, read_table(spark, tables_dir, "article_dump"), read_table(spark, tables_dir, "posting_lines"), out
+    )

@@ -25,9 +25,13 @@ QUERIES: dict[str, Query] = {
         "agent_daily_ctr": clicks.agent_daily_ctr,
         "heavy_agents_approx": clicks.heavy_agents_approx,
         "platform_click_report": clicks.platform_click_report,
+        "agent_sessions": clicks.agent_sessions,
+        "click_prediction_job": clicks.click_prediction_job,
+        "delivery_delay_quantiles": clicks.delivery_delay_quantiles,
         "streaming_agent_summary": streams.streaming_agent_summary,
         "hourly_impression_windows": streams.hourly_impression_windows,
         "merge_agent_summary": streams.merge_agent_summary,
+        "returning_agents": streams.returning_agents,
         # term ranking over the article dump
         "term_ranking_job": articles.term_ranking_job,
         "ingest_articles": articles.ingest_articles,
@@ -36,6 +40,7 @@ QUERIES: dict[str, Query] = {
         "term_doc_count": articles.term_doc_count,
         "inverted_index": articles.inverted_index,
         "term_pair_counts": articles.term_pair_counts,
+        "language_popularity_job": articles.language_popularity_job,
         "rank_terms_all": articles.rank_terms_all,
         "rank_terms_from_index": articles.rank_terms_from_index,
         "rank_terms_fused": articles.rank_terms_fused,
@@ -50,6 +55,7 @@ QUERIES: dict[str, Query] = {
         "split_postings": postings.split_postings,
         "question_answer_pairs": postings.question_answer_pairs,
         "grouped_postings": postings.grouped_postings,
+        "answer_chunks": postings.answer_chunks,
         "best_answer_score": postings.best_answer_score,
         "tag_vectors": postings.tag_vectors,
         "language_score_quantiles": postings.language_score_quantiles,
@@ -64,6 +70,7 @@ QUERIES: dict[str, Query] = {
         "approx_cluster_profile": postings.approx_cluster_profile,
         "cluster_language_counts": postings.cluster_language_counts,
         "streaming_best_answers": streams.streaming_best_answers,
+        "streaming_clusters": streams.streaming_clusters,
         # time-use survey cohorts
         "time_use_job": survey.time_use_job,
         "demographic_buckets": survey.demographic_buckets,
@@ -75,6 +82,7 @@ QUERIES: dict[str, Query] = {
         "time_use_grouped_typed": survey.time_use_grouped_typed,
         "activity_participation": survey.activity_participation,
         "time_use_by_diary_day": survey.time_use_by_diary_day,
+        "time_use_differences": survey.time_use_differences,
         # binary classification of the labelled feature table
         "classifier_comparison_job": learning.classifier_comparison_job,
         "train_test_split": learning.train_test_split,
@@ -96,4 +104,6 @@ QUERIES: dict[str, Query] = {
         "holdout_metrics": passengers.holdout_metrics,
         "tune_forest": passengers.tune_forest,
         "batch_predict": passengers.batch_predict,
+        "score_with_saved_model": passengers.score_with_saved_model,
+        "scoring_drift_report": passengers.scoring_drift_report,
 }

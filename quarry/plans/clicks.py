@@ -6,10 +6,15 @@ Each public function takes ``(spark, tables_dir)``, where ``tables_dir`` holds t
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quarry.operators import engagement, sketches
+from quarry.operators import click_rates, engagement, sketches
+from quarry.operators.models import auc_value
 from quarry.session import input_tag, keep, work_dir
+from quarry.sources.click_files import read_blocklist, read_click_log
 from quarry.sources.impressions import split_impressions
 from quarry.sources.readers import parquet_sink, read_table
 
@@ -127,3 +132,69 @@ def agent_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def platform_click_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Click-through per device platform and day, with subtotals."""
     return engagement.platform_click_report(_impressions(spark, tables_dir), _blocklist(spark, tables_dir))
+
+
+def load_click_files_to(spark: SparkSession, log_path: str, blocklist_path: str, out_dir: str) -> DataFrame:
+    """Load a delivered click log and blocklist, store both typed, and run the click report on them.
+
+    Returns the stored log. The tables are below ``out_dir`` and the report in ``report`` there.
+    """
+    parquet_sink(read_click_log(spark, log_path), f"{out_dir}/ad_impressions.parquet")
+    parquet_sink(read_blocklist(spark, blocklist_path), f"{out_dir}/ua_blocklist.parquet")
+    agent_report_to(spark, _impressions(spark, out_dir), _blocklist(spark, out_dir), f"{out_dir}/report")
+    return _impressions(spark, out_dir)
+
+
+def agent_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of every agent that is not blocked, over distinct impressions."""
+    once = _impressions(spark, tables_dir).dropDuplicates(["imp_id"])
+    return engagement.agent_sessions(engagement.exclude_keys(once, _blocklist(spark, tables_dir)), gap_minutes=gap_minutes)
+
+
+#: Impressions from here on are predicted.
+CUTOFF = datetime(2026, 3, 12, tzinfo=timezone.utc)
+
+
+def click_prediction_to(
+    spark: SparkSession, impressions: DataFrame, blocklist: DataFrame, out_dir: str, cutoff: datetime = CUTOFF
+) -> DataFrame:
+    """Learn click rates from what was shown and logged before ``cutoff`` and score all shown later.
+
+    Writes the ``predictions`` and their ``quality``: ROC area, mean log loss, and that of predicting
+    the click rate of the training impressions for every row.
+    """
+    clean = engagement.exclude_keys(split_impressions(impressions).clean, blocklist)
+    parquet_sink(clean, f"{out_dir}/clean")
+    clean = spark.read.parquet(f"{out_dir}/clean")
+    rates = click_rates.fit_click_rates(clean.where((F.col("shown_at") < cutoff) & (F.col("logged_at") < cutoff)))
+    scored = rates.predict(clean.where(F.col("shown_at") >= cutoff)).select("imp_id", "is_click", "probability")
+    parquet_sink(scored, f"{out_dir}/predictions")
+    scored = spark.read.parquet(f"{out_dir}/predictions")
+    constant = scored.withColumn("probability", F.lit(rates.overall))
+    quality = scored.agg(click_rates.log_loss(scored).alias("log_loss")).join(constant.agg(click_rates.log_loss(constant).alias("constant_log_loss")))
+    parquet_sink(quality.withColumn("auc", F.lit(auc_value(scored, label="is_click")).cast("double")), f"{out_dir}/quality")
+    return scored
+
+
+def click_prediction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance of a click for every impression of the later days; returns the written predictions."""
+    out = work_dir(spark, "click_prediction_job", input_tag(tables_dir))
+    return click_prediction_to(spark, _impressions(spark, tables_dir), _blocklist(spark, tables_dir), out)
+
+
+def delivery_delay_to(spark: SparkSession, impressions: DataFrame, out_dir: str) -> DataFrame:
+    """Add a batch of whole arrival days to the stored daily summaries, and report on all of them.
+
+    Only the days of the batch are written, each in a folder of its own. A day delivered again
+    replaces itself, and earlier impressions are not read.
+    """
+    daily = sketches.daily_delays(impressions).repartition("day")
+    daily.write.partitionBy("day").option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(out_dir)
+    stored = spark.read.schema("impressions bigint, delays array<bigint>, day date").parquet(out_dir)
+    return sketches.delay_quantiles(stored)
+
+
+def delivery_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and high quantiles of the delivery delay per day, week and four weeks."""
+    out = work_dir(spark, "delivery_delay_quantiles", input_tag(tables_dir))
+    return delivery_delay_to(spark, _impressions(spark, tables_dir), out)

@@ -6,6 +6,7 @@ function takes ``(spark, tables_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.operators import drift
 from quarry.operators import models as M
 from quarry.operators import preparation as P
 from quarry.operators import sampling
@@ -87,18 +89,22 @@ class TunedForest:
     params: dict
     preparation: P.Preparation
     model: object
-    auc: float | None
-    area_roc: float
-    area_pr: float
-    test_rows: int
+    auc: float | None = None
+    area_roc: float | None = None
+    area_pr: float | None = None
+    test_rows: int | None = None
 
-    def predict(self, df: DataFrame) -> DataFrame:
-        """``(PassengerId, Survived)`` for every row, with the training-fitted preparation."""
+    def score(self, df: DataFrame) -> DataFrame:
+        """``(PassengerId, probability, Survived)`` for every row, with the training-fitted preparation."""
         prepared = self.preparation.transform(df)
         return M.scored(self.model, prepared).select(
-            "PassengerId", F.col("prediction").cast("int").alias("Survived")
+            "PassengerId", "probability", F.col("prediction").cast("int").alias("Survived")
         )
 
+    def predict(self, df: DataFrame) -> DataFrame:
+        """``(PassengerId, Survived)`` for every row."""
+        return self.score(df).select("PassengerId", "Survived")
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model below ``path``, which must not hold one yet."""
         self.preparation.model.save(f"{path}/preparation")
@@ -206,3 +212,28 @@ def batch_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_dir(spark, "batch_predict", input_tag(tables_dir))
     csv_sink(tuned.predict(_score(spark, tables_dir)), f"{out}/predictions")
     return spark.read.option("header", True).schema("PassengerId BIGINT, Survived INT").csv(f"{out}/predictions")
+
+
+#: Settings of the forest that is trained once and stored.
+SAVED_FOREST = {"max_depth": 10, "max_bins": 50, "impurity": "gini"}
+
+
+def fit_survival_model(train: DataFrame, params: dict = SAVED_FOREST) -> TunedForest:
+    """Fit preparation and forest on all rows of ``train``, with given settings and no search."""
+    preparation = P.fit_preparation(train)
+    labelled = preparation.transform(train).select("features", F.col("Survived").cast("double").alias("label"))
+    return TunedForest(params, preparation, _forest(params).fit(labelled))
+
+
+def score_with_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train and store the survival model, then score the second table from the stored copy alone."""
+    path = work_dir(spark, "survival_model", input_tag(tables_dir), uuid.uuid4().hex)
+    fit_survival_model(_train(spark, tables_dir)).save(spark, path)
+    return TunedForest.load(spark, path).score(_score(spark, tables_dir))
+
+
+def scoring_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the passengers to score differ from those of the training table, per model input."""
+    train = _train(spark, tables_dir).dropDuplicates(["PassengerId"])
+    gaps = drift.distribution_gaps(train, _score(spark, tables_dir), P.NUMERIC, P.CATEGORICAL)
+    return gaps.withColumnsRenamed({"first_null_share": "train_null_share", "second_null_share": "score_null_share"})

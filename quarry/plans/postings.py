@@ -51,6 +51,11 @@ def grouped_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return threads.grouped_postings(ingest_postings(spark, tables_dir))
 
 
+def answer_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each answered question with its answers in rows of bounded size, however popular it is."""
+    return threads.grouped_postings_chunked(ingest_postings(spark, tables_dir))
+
+
 def best_answer_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best answer score per answered question, floored at zero."""
     return threads.best_answer_score(ingest_postings(spark, tables_dir))

@@ -8,15 +8,16 @@ folder, so calling a job again resumes from its progress and adds nothing twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from datetime import datetime, time, timedelta, timezone
+from collections.abc import Callable, Iterator, Sequence
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import utc_date
-from quarry.operators import engagement
+from quarry.operators import clustering, engagement, sketches
 from quarry.operators import terms as TR
+from quarry.operators import threads
 from quarry.session import input_tag, keep, work_dir
 from quarry.sources.articles import parse_articles
 from quarry.sources.readers import read_table
@@ -107,20 +108,45 @@ def merge_impressions(
     return True
 
 
+def _daily_batches(impressions: DataFrame) -> Iterator[tuple[date, DataFrame]]:
+    """The impressions of every UTC arrival date, oldest first."""
+    for day in sorted(r[0] for r in impressions.select(utc_date("logged_at").alias("d")).distinct().collect()):
+        start = datetime.combine(day, time(), timezone.utc)
+        # A plain range on the stored column reaches the Parquet scan.
+        yield day, impressions.where((F.col("logged_at") >= start) & (F.col("logged_at") < start + timedelta(days=1)))
+
+
 def merge_agent_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the impression log day by day (UTC arrival date) into a stored per-agent summary."""
     store = VersionedTable(_dir(spark, "merge_agent_summary", tables_dir))
     impressions = read_table(spark, tables_dir, "ad_impressions")
     blocklist = read_table(spark, tables_dir, "ua_blocklist")
-    days = sorted(r[0] for r in impressions.select(utc_date("logged_at").alias("d")).distinct().collect())
-    for day in days:
-        start = datetime.combine(day, time(), timezone.utc)
-        # A plain range on the stored column reaches the Parquet scan.
-        batch = impressions.where((F.col("logged_at") >= start) & (F.col("logged_at") < start + timedelta(days=1)))
+    for day, batch in _daily_batches(impressions):
         merge_impressions(spark, store, batch, blocklist, str(day))
     return store.read(spark, "summary", SUMMARY_SCHEMA, latest_only=True)
 
 
+def fold_in_agents(batch: DataFrame, blocklist: DataFrame, path: str, label: str) -> DataFrame:
+    """Store sketches of a batch's agents per day of display, and return those of all batches.
+
+    Late impressions thus add to the day they were shown. A batch that comes again replaces its own
+    sketches, and no earlier impression is read.
+    """
+    shown = sketches.daily_agent_sketches(engagement.exclude_keys(batch, blocklist))
+    shown.write.mode("overwrite").parquet(f"{path}/batch={label}")
+    return batch.sparkSession.read.schema("day date, agents binary").parquet(path)
+
+
+def returning_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated agents of any two days and of both, from summaries stored day by day."""
+    path = _dir(spark, "returning_agents", tables_dir)
+    blocklist = read_table(spark, tables_dir, "ua_blocklist")
+    stored = spark.createDataFrame([], "day date, agents binary")
+    for day, batch in _daily_batches(read_table(spark, tables_dir, "ad_impressions")):
+        stored = fold_in_agents(batch, blocklist, path, str(day))
+    return sketches.returning_keys(stored)
+
+
 INDEX_SCHEMA = "term string, title string"
 
 
@@ -163,7 +189,56 @@ def streaming_best_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     jobs.run_available(parsed.rejected, f"{out}/_quarantine_checkpoint", "append", sink_path=f"{out}/quarantine")
     table = ChangelogTable(f"{out}/threads", ["qid"])
     jobs.run_available(jobs.best_answer_plan(parsed.postings), f"{out}/_checkpoint", "update", table.write_batch)
-    current = table.read(spark, "qid bigint, has_question int, tags string, best int")
+    return _answered(table.read(spark, "qid bigint, has_question int, tags string, best int"))
+
+
+def _answered(current: DataFrame) -> DataFrame:
+    """Questions that have an answer, with their best score, floored at zero."""
     return current.where(F.col("has_question").isNotNull() & F.col("best").isNotNull()).select(
         "qid", "tags", F.greatest(F.col("best"), F.lit(0)).cast("int").alias("high_score")
     )
+
+
+CENTROIDS_SCHEMA = "cluster int, x bigint, y bigint"
+
+
+def cluster_writer(
+    spark: SparkSession, answered: ChangelogTable, centroids: ChangelogTable, k: int = 45
+) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` body that keeps the clusters of answered questions current.
+
+    Every micro-batch first updates the stored questions. Then the centroids move on from where the
+    last batch left them, until they hardly shift. A replayed batch starts from the same centroids.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        answered.write_batch(batch, batch_id)
+        points = clustering.collapse(threads.tag_vectors(_answered(answered.read(spark)))).selectExpr("x", "y", "w")
+        last = centroids.read(spark, CENTROIDS_SCHEMA, before=batch_id).orderBy("cluster").collect()
+        current = [(r["x"], r["y"]) for r in last] or clustering.spread_seeds(points, k)
+        fit = clustering.fit_weighted(keep(points), current)
+        rows = [(i, *place) for i, place in enumerate(fit.centroids)]
+        centroids.write_batch(spark.createDataFrame(rows, CENTROIDS_SCHEMA), batch_id)
+
+    return write
+
+
+def streaming_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Centroids and sizes of the clusters of answered questions, kept current from streamed lines."""
+    out = _dir(spark, "streaming_clusters", tables_dir)
+    answered, centroids = ChangelogTable(f"{out}/threads", ["qid"]), ChangelogTable(f"{out}/centroids", ["cluster"])
+    parsed = jobs.parsed_posting_stream(jobs.stream_table(spark, tables_dir, "posting_lines", LINES))
+    writer = cluster_writer(spark, answered, centroids)
+    jobs.run_available(jobs.best_answer_plan(parsed.postings), f"{out}/_checkpoint", "update", writer)
+    return current_clusters(spark, answered, centroids)
+
+
+def current_clusters(spark: SparkSession, answered: ChangelogTable, centroids: ChangelogTable) -> DataFrame:
+    """Every centroid with the number of points that are nearest to it."""
+    places = centroids.read(spark, CENTROIDS_SCHEMA)
+    rows = places.orderBy("cluster").collect()
+    if not rows:
+        return spark.createDataFrame([], CENTROIDS_SCHEMA + ", size bigint")
+    points = threads.tag_vectors(_answered(answered.read(spark)))
+    sizes = clustering.kmeans_assign(points, [(r["x"], r["y"]) for r in rows]).groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
+    return places.join(sizes, "cluster", "left").select("cluster", "x", "y", F.coalesce("size", F.lit(0)).alias("size"))

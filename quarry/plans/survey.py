@@ -77,3 +77,8 @@ def time_use_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole survey job over ``tables_dir``; returns the written grouped table."""
     out = work_dir(spark, "time_use_job", input_tag(tables_dir))
     return time_use_to(spark, _survey(spark, tables_dir), out)
+
+
+def time_use_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the day differs between demographic groups, with t values."""
+    return cohorts.time_use_differences(_survey(spark, tables_dir))

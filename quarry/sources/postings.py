@@ -35,7 +35,7 @@ def parse_postings(lines: DataFrame, column: str = "line") -> ParsedPostings:
     """
     # Split each line once: the generator keeps the optimizer from copying the split into every
     # field and rule below.
-    split = F.split(F.regexp_replace(F.col(column), ",+$", ""), ",", -1)
+    split = F.split(F.regexp_replace(F.col(column), r",+\z", ""), ",", -1)
     lines = lines.select(F.inline(F.array(F.struct(F.col(column).alias(column), split.alias("_fields")))))
     fields = F.col("_fields")
     txt = [F.get(fields, i) for i in range(6)]

@@ -54,15 +54,18 @@ class ChangelogTable:
             return changes
         return wholes.where(F.col("batch_id") == base).unionByName(changes.where(F.col("batch_id") > base))
 
-    def read(self, spark: SparkSession, empty_schema: str | None = None) -> DataFrame | None:
+    def read(
+        self, spark: SparkSession, empty_schema: str | None = None, before: int | None = None
+    ) -> DataFrame | None:
         """The newest row per key; before the first batch, an empty frame of ``empty_schema``
-        (or ``None`` when no schema is given)."""
+        (or ``None`` when no schema is given). With ``before``, only batches of lower number count."""
         try:
             log = spark.read.parquet(self.path)
         except AnalysisException:
             return spark.createDataFrame([], empty_schema) if empty_schema else None
         values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
-        latest = self._since_whole(spark, log).groupBy(*self.keys).agg(
+        current = self._since_whole(spark, log) if before is None else log.where(F.col("batch_id") < before)
+        latest = current.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col("batch_id")).alias("row")
         )
         return latest.select(*self.keys, *[F.col(f"row.{c}").alias(c) for c in values])
