@@ -17,7 +17,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import broadcast_if_small
@@ -29,6 +29,12 @@ BANDS, ROWS = 32, 6
 SLOTS = BANDS * ROWS
 #: Shingles whose permutations a task holds at a time.
 BLOCK = 8192
+#: Members of a part that decide which shingles are usual in it.
+ASKED = 15
+#: Parts up to this size are not split; they lose their hub in every round.
+SMALL = 4
+#: The same for parts of long texts, which have many differences to be split by.
+SMALL_IF_LONG, LONG = 16, 1000
 #: Bits of a slot's value below the rank.
 FRACTION_BITS = 24
 
@@ -128,11 +134,15 @@ def _sets(text: Column, words_per_shingle: int) -> Column:
     return shingles(text)
 
 
-def _groups(members: DataFrame) -> DataFrame:
-    """``(part, node)``: nodes that share buckets, directly or over others, are in one part."""
-    firsts = members.groupBy("bucket").agg(F.min("node").alias("a"))
-    star = members.join(firsts, "bucket").where("a != node").select("a", F.col("node").alias("b"))
-    return connected_components(_forest(star), "a", "b").select(F.xxhash64("component").alias("part"), "node")
+def _parts(members: DataFrame) -> DataFrame:
+    """``(id, part)``: nodes that share buckets, directly or over others, are in one part.
+
+    Nodes go by a short number here. Should two have the same, their parts become one, which costs
+    time but loses nothing.
+    """
+    firsts = members.groupBy("bucket").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    star = members.join(firsts, "bucket").where("a != id").select("a", F.col("id").alias("b"))
+    return connected_components(_forest(star, "long"), "a", "b").select(F.col("node").alias("id"), F.col("component").alias("part"))
 
 
 def _open_parts(members: DataFrame) -> DataFrame:
@@ -147,10 +157,15 @@ def _open_parts(members: DataFrame) -> DataFrame:
     return members.join(once.select("part", "n"), "part").select("part", "n", "node")
 
 
-def _usual(members: DataFrame) -> DataFrame:
-    """The shingles that more than half of a part's members have; none for parts of two."""
-    counts = members.where("n > 2").select("part", "n", F.explode("shingles").alias("shingle"))
-    counts = counts.groupBy("part", "n", "shingle").agg(F.count(F.lit(1)).alias("having")).where("2 * having > n")
+def _usual(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The shingles that more than half of some members of a part have; none for small parts.
+
+    Links are found with any set of usual shingles. A good one only makes the search short.
+    """
+    some = F.row_number().over(Window.partitionBy("part").orderBy(F.xxhash64("node", "part")))
+    asked = members.where(F.col("n") > SMALL).withColumn("at", some).where(F.col("at") <= ASKED)
+    counts = asked.join(sets, "node").select("part", F.least("n", F.lit(ASKED)).alias("asked"), F.explode("shingles").alias("shingle"))
+    counts = counts.groupBy("part", "asked", "shingle").agg(F.count(F.lit(1)).alias("having")).where("2 * having > asked")
     return counts.groupBy("part").agg(F.collect_list("shingle").alias("usual"))
 
 
@@ -162,26 +177,30 @@ def similar_links(parts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     Members are described by how they differ from what is usual in their part, and all are compared
     with the hub, which differs least. Take two similar members that the hub does not link. If they
     had no difference in common, each would be as similar to the hub. So they share one, and every
-    difference is the part of a next round. At most half of the members share it, so the number of
-    rounds grows with the logarithm of the largest part.
+    difference is the part of a next round. About half of the members share it at most, so the number
+    of rounds grows with the logarithm of the largest part.
 
     A member that has too much of its own to be similar to the usual set must share some of that. Such
     members look only for as many of their own shingles as leave less than a similar set has to share.
+
+    A small part is not split. What is left of it without its hub goes on to the next round.
     """
     links, members = [], parts.withColumn("settled", F.lit(False))
     while True:
-        held = keep(_open_parts(members).join(sets, "node"))
+        held = keep(_open_parts(members))
         if not held.take(1):
             return reduce(DataFrame.union, links) if links else parts.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
+        # Only the sets of open members are moved.
+        near = sets.join(broadcast_if_small(held.select("node").distinct()), "node", "left_semi")
         none = F.array().cast("array<long>")
-        known = held.join(_usual(held), "part", "left").withColumn("usual", F.coalesce("usual", none))
+        known = held.join(near, "node").join(_usual(held, near), "part", "left").withColumn("usual", F.coalesce("usual", none))
         known = known.withColumn("own", F.array_except("shingles", "usual")).withColumn("lacking", F.array_except("usual", "shingles"))
         size, own, lacking = F.size("shingles"), F.size("own"), F.size("lacking")
         differing = (own + lacking).cast("long") * (100 + percent) - size.cast("long") * (100 - percent)
-        known = keep(known.select("part", "n", "node", "shingles", "own", "lacking", differing.alias("differing")))
+        known = known.select("part", "n", "node", "shingles", "own", "lacking", differing.alias("differing"))
         hubs = known.groupBy("part").agg(F.min(F.struct("differing", "node")).alias("hub"), F.min(size).alias("least"))
         hubs = hubs.select("part", "least", F.col("hub.node").alias("hub"))
-        hubs = hubs.join(sets.select(F.col("node").alias("hub"), F.col("shingles").alias("of_hub")), "hub")
+        hubs = hubs.join(near.select(F.col("node").alias("hub"), F.col("shingles").alias("of_hub")), "hub")
         common = F.size(F.array_intersect("shingles", "of_hub")).cast("long")
         similar = 100 * common >= percent * (size + F.size("of_hub") - common)
         # What a similar set has to share with this one, beyond what is usual.
@@ -189,25 +208,27 @@ def similar_links(parts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         needed = (F.ceil((size + other) * F.lit(percent) / (100.0 + percent) - 1e-9) - (size - own)).cast("int")
         compared = known.join(hubs, "part").withColumn("linked", similar)
         far = ~F.col("linked") & (needed > 0)
+        small = (F.col("n") <= SMALL) | ((F.col("n") <= SMALL_IF_LONG) & (F.col("least") > LONG))
         compared = keep(compared.select(
-            "part", "n", "node", "hub", "linked", (~F.col("linked") & ~far).alias("hard"), "lacking",
-            F.when(far, F.slice("own", 1, own - needed + 1)).otherwise(F.col("own")).alias("own"),
+            "part", "n", small.alias("small"), "node", "hub", "linked", (~F.col("linked") & ~far).alias("hard"), "lacking",
+            F.when(small, none).when(far, F.slice("own", 1, own - needed + 1)).otherwise(F.col("own")).alias("own"),
         ))
         links.append(compared.where("linked and node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")))
         left = compared.where("n > 2 and not linked").groupBy("part").agg(F.max("hard").alias("any_hard"))
-        rest = compared.join(left, "part")
+        rest = compared.join(left, "part").where(~F.col("small") | (F.col("node") != F.col("hub")))
         shared = F.when(F.col("any_hard") & (F.col("linked") | F.col("hard")), F.concat("own", "lacking")).otherwise(F.col("own"))
+        shared = F.when(F.col("small"), F.array(F.lit(0).cast("long"))).otherwise(shared)
         rest = rest.select("part", "node", "linked", F.explode(shared).alias("shingle"))
         members = keep(rest.select(F.xxhash64("part", "shingle").alias("part"), "node", F.col("linked").alias("settled")))
 
 
-def _forest(links: DataFrame) -> DataFrame:
+def _forest(links: DataFrame, kind: str) -> DataFrame:
     """Fewer links with the same components: union-find over what each task holds."""
 
     def unite(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        root: dict[bytes, bytes] = {}
+        root: dict = {}
 
-        def find(x: bytes) -> bytes:
+        def find(x):
             while root.setdefault(x, x) != x:
                 root[x] = x = root[root[x]]
             return x
@@ -219,7 +240,7 @@ def _forest(links: DataFrame) -> DataFrame:
         tree = [(x, find(x)) for x in root]
         yield pd.DataFrame([pair for pair in tree if pair[0] != pair[1]], columns=["a", "b"])
 
-    return links.mapInPandas(unite, "a binary, b binary")
+    return links.mapInPandas(unite, f"a {kind}, b {kind}")
 
 
 def similar_groups(
@@ -238,18 +259,18 @@ def similar_groups(
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     sketched = keep(rows.select("key", _sketches(F.col("text"), words_per_shingle).alias("s")).select("key", "s.*"))
-    nodes = keep(sketched.where("n_shingles > 0").groupBy("node").agg(F.min("key").alias("first_key"), F.first("buckets").alias("buckets")))
-    members = nodes.select("node", F.explode("buckets").alias("bucket"))
-    crowded = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    parts = keep(_groups(members.join(crowded, "bucket")))
+    nodes = sketched.where("n_shingles > 0").groupBy("node").agg(F.min("key").alias("first_key"), F.first("buckets").alias("buckets"))
+    nodes = keep(nodes.withColumn("id", F.xxhash64("node")))
+    parts = _parts(nodes.select("id", F.explode("buckets").alias("bucket")))
+    parts = keep(nodes.select("node", "first_key", "id").join(parts, "id").drop("id"))
 
     # Texts are read again only where a set has to be compared.
-    wanted = nodes.join(parts, "node").select("first_key").distinct()
+    wanted = parts.select("first_key").distinct()
     again = rows.join(broadcast_if_small(wanted), F.col("key").eqNullSafe(F.col("first_key")), "left_semi")
     sets = keep(again.select(_sets(F.col("text"), words_per_shingle).alias("s")).select("s.*").dropDuplicates(["node"]))
 
-    links = similar_links(parts, sets, percent)
-    groups = connected_components(_forest(links), "a", "b")
+    links = similar_links(parts.select("part", "node"), sets, percent)
+    groups = connected_components(_forest(links, "binary"), "a", "b")
     grouped = nodes.select("node", "first_key").join(groups, "node", "left")
     grouped = keep(grouped.select("node", "first_key", F.coalesce("component", "node").alias("component")))
     smallest = grouped.groupBy("component").agg(F.min("first_key").alias("smallest"))
