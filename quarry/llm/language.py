@@ -24,7 +24,8 @@ EVIDENCE_WORDS = 20
 
 
 def words(text: str | None) -> list[str]:
-    return WORD.findall(text.lower()) if text else []
+    """Lower-cased words with at least one letter; signs such as ½ or ² alone are none."""
+    return [w for w in WORD.findall(text.lower()) if w.isalpha() or any(map(str.isalpha, w))] if text else []
 
 
 def _grams(word: str, size: int) -> list[str]:
