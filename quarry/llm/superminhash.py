@@ -33,8 +33,6 @@ BLOCK = 8192
 ASKED = 15
 #: Parts up to this size are not split; they lose their hub in every round.
 SMALL = 4
-#: The same for parts of long texts, which have many differences to be split by.
-SMALL_IF_LONG, LONG = 16, 1000
 #: Bits of a slot's value below the rank.
 FRACTION_BITS = 24
 
@@ -208,7 +206,7 @@ def similar_links(parts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         needed = (F.ceil((size + other) * F.lit(percent) / (100.0 + percent) - 1e-9) - (size - own)).cast("int")
         compared = known.join(hubs, "part").withColumn("linked", similar)
         far = ~F.col("linked") & (needed > 0)
-        small = (F.col("n") <= SMALL) | ((F.col("n") <= SMALL_IF_LONG) & (F.col("least") > LONG))
+        small = F.col("n") <= SMALL
         compared = keep(compared.select(
             "part", "n", small.alias("small"), "node", "hub", "linked", (~F.col("linked") & ~far).alias("hard"), "lacking",
             F.when(small, none).when(far, F.slice("own", 1, own - needed + 1)).otherwise(F.col("own")).alias("own"),
