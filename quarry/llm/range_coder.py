@@ -13,9 +13,9 @@ import zlib
 
 import numpy as np
 
-BLOCK_IDS = 4096
+BLOCK_IDS = 1024
 FLAG_BITS, ID_BITS = 12, 20
-SLOTS = 1024  # remembered contexts per order and block
+SLOTS = 512  # remembered contexts per order and block
 RENEWAL = 128  # ids between two updates of the mixture
 WORD_BITS = np.uint64(FLAG_BITS + ID_BITS)  # also the size of the words that blocks are written in
 WORD = np.uint64(1 << 32)

@@ -93,3 +93,19 @@ def test_a_damaged_block_is_noticed():
     blocks[1] = blocks[1][:100] + bytes([blocks[1][100] ^ 1]) + blocks[1][101:]
     with pytest.raises(ValueError, match="block 1"):
         range_coder.decode_ids(table, blocks, sums, len(ids))
+
+
+def test_a_key_that_spans_runs_comes_back_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_store, "RUN_IDS", 50)
+    docs = spark.createDataFrame([(i // 20, f"one two three {i}") for i in range(60)], "doc_id long, text string")
+    token_store.write_token_store(docs, bpe.build_codec(docs, tokenizer_file()), str(tmp_path / "store"))
+    stored = sorted((r["start"], r["n_tokens"], r["doc_id"]) for r in token_store.read_token_store(spark, str(tmp_path / "store")).collect())
+    assert [key for _, _, key in stored] == [i // 20 for i in range(60)]
+    assert all(start + n == following[0] for (start, n, _), following in zip(stored, stored[1:]))
+
+
+def test_ids_too_large_for_the_store_fail(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "text")], "doc_id long, text string")
+    shared = bpe.build_codec(docs, tokenizer_file())
+    with pytest.raises(Exception, match="outside 0 to 65535"):
+        token_store.write_token_store(docs, shared, str(tmp_path / "store"), end_id=65_536)
