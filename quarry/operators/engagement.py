@@ -6,7 +6,9 @@ hot agent (one user agent may hold a large share of all rows) costs one partial
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import lenient_number, utc_date
@@ -26,6 +28,32 @@ def exclude_keys(df: DataFrame, blocked: DataFrame, key: str = "ua") -> DataFram
     return df.join(side, on=key, how="left_anti").select(*df.columns)
 
 
+def loose_key(key: str | Column) -> Column:
+    """A key without outer blanks and with the letters A to Z as a to z; all else stays."""
+    return F.translate(F.trim(key), ascii_uppercase, ascii_lowercase)
+
+
+def blocklist_audit(impressions: DataFrame, blocked: DataFrame, key: str = "ua") -> DataFrame:
+    """What every distinct blocklist line catches, and what it misses by letter case or outer blanks.
+
+    ``blocked_shows`` counts the impressions of exactly this agent. ``missed_agents`` and
+    ``missed_shows`` count agents that no line blocks although they differ from this one only so.
+    Redelivered impressions count once. Only impressions that resemble a line are shuffled.
+    """
+    lines = blocked.select(key).distinct().withColumn("loose", loose_key(key))
+    alike = impressions.select("imp_id", key, loose_key(key).alias("loose"))
+    alike = alike.join(broadcast_if_small(lines.select("loose"), BLOCKLIST_BROADCAST_ROWS), "loose", "left_semi")
+    shows = alike.dropDuplicates(["imp_id"]).groupBy(key, "loose").agg(F.count(F.lit(1)).alias("shows"))
+    exact = lines.select(key, F.lit(True).alias("listed"))
+    agents = shows.join(exact, key, "left")
+    caught = agents.where("listed").select(key, F.col("shows").alias("blocked_shows"))
+    missed = agents.where("listed is null").groupBy("loose").agg(
+        F.count(F.lit(1)).alias("missed_agents"), F.sum("shows").alias("missed_shows")
+    )
+    report = lines.join(caught, key, "left").join(missed, "loose", "left")
+    return report.select(key, "blocked_shows", "missed_agents", "missed_shows").fillna(0, ["blocked_shows", "missed_agents", "missed_shows"])
+
+
 def click_summary(df: DataFrame, key: str = "ua", flag: str = "is_click") -> DataFrame:
     """Per key: ``shows`` (rows, whatever the flag) and ``clicks`` (sum of the flag read as a number).
 

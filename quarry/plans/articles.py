@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import terms as T
+from quarry.operators.search import search, write_search_index
 from quarry.session import input_tag, work_dir
 from quarry.sources.articles import parse_articles
 from quarry.sources.postings import parse_postings
 from quarry.sources.readers import parquet_sink, read_table
 
 DEFAULT_TERM = "Java"
+SEARCHES = ["Java language", "Python code released", "Scala Haskell", "C++ system program", "version 数据"]
 
 
 def _parsed(spark: SparkSession, tables_dir: str):
@@ -121,3 +123,20 @@ def language_popularity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language_popularity_to(
         spark, read_table(spark, tables_dir, "article_dump"), read_table(spark, tables_dir, "posting_lines"), out
     )
+
+
+def article_search_to(
+    spark: SparkSession, lines: DataFrame, out_dir: str, queries: Sequence[str] = SEARCHES, k: int = 10
+) -> DataFrame:
+    """Index raw dump lines below ``out_dir`` and answer ``queries`` from the written index.
+
+    Later searches need no dump: ``search(spark, f"{out_dir}/index", [...])``.
+    """
+    write_search_index(parse_articles(lines).articles, f"{out_dir}/index")
+    return search(spark, f"{out_dir}/index", queries, k)
+
+
+def article_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best articles for each of a few searches."""
+    out = work_dir(spark, "article_search_job", input_tag(tables_dir))
+    return article_search_to(spark, read_table(spark, tables_dir, "article_dump"), out)

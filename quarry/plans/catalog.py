@@ -27,6 +27,8 @@ QUERIES: dict[str, Query] = {
         "platform_click_report": clicks.platform_click_report,
         "agent_sessions": clicks.agent_sessions,
         "click_prediction_job": clicks.click_prediction_job,
+        "impression_forecast_job": clicks.impression_forecast_job,
+        "blocklist_audit": clicks.blocklist_audit,
         "delivery_delay_quantiles": clicks.delivery_delay_quantiles,
         "streaming_agent_summary": streams.streaming_agent_summary,
         "hourly_impression_windows": streams.hourly_impression_windows,
@@ -41,6 +43,7 @@ QUERIES: dict[str, Query] = {
         "inverted_index": articles.inverted_index,
         "term_pair_counts": articles.term_pair_counts,
         "language_popularity_job": articles.language_popularity_job,
+        "article_search_job": articles.article_search_job,
         "rank_terms_all": articles.rank_terms_all,
         "rank_terms_from_index": articles.rank_terms_from_index,
         "rank_terms_fused": articles.rank_terms_fused,

@@ -6,12 +6,12 @@ Each public function takes ``(spark, tables_dir)``, where ``tables_dir`` holds t
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import click_rates, engagement, sketches
+from quarry.operators import click_rates, engagement, forecast, sketches
 from quarry.operators.models import auc_value
 from quarry.session import input_tag, keep, work_dir
 from quarry.sources.click_files import read_blocklist, read_click_log
@@ -176,6 +176,46 @@ def click_prediction_to(
     return scored
 
 
+def impression_forecast_to(
+    spark: SparkSession,
+    impressions: DataFrame,
+    blocklist: DataFrame,
+    out_dir: str,
+    cutoff: datetime = CUTOFF,
+    horizon: timedelta = timedelta(days=4),
+) -> DataFrame:
+    """Forecast the shows of every hour from ``cutoff`` on, from what was shown and logged before it.
+
+    Writes the ``forecast`` beside the shows that came, and its ``quality``: the mean absolute error, and
+    that of repeating the last day. Redelivered impressions count once and blocked agents not at all.
+    """
+    near = impressions.where((F.col("shown_at") >= cutoff - forecast.HISTORY) & (F.col("shown_at") < cutoff + horizon))
+    once = engagement.exclude_keys(near.select("imp_id", "ua", "shown_at", "logged_at"), blocklist).dropDuplicates(["imp_id"])
+    known = (F.col("shown_at") < cutoff) & (F.col("logged_at") < cutoff)
+    # Both counts come from one pass: hours before the cutoff hold what was known then.
+    counts = keep(forecast.hourly_shows(once.where(known | (F.col("shown_at") >= cutoff))))
+    start = int(cutoff.timestamp() // 3600)
+    expected = forecast.forecast_hours(counts.where(F.col("hour_no") < start), cutoff, horizon)
+    report = expected.join(counts, "hour_no", "left").fillna(0, ["shows"])
+    report = report.select(F.timestamp_seconds(F.col("hour_no") * 3600).alias("hour"), "shows", "forecast", "naive")
+    parquet_sink(report.coalesce(1), f"{out_dir}/forecast")
+    report = spark.read.parquet(f"{out_dir}/forecast")
+    error = lambda guess: F.avg(F.abs(F.col(guess) - F.col("shows")))
+    parquet_sink(report.agg(error("forecast").alias("error"), error("naive").alias("naive_error")), f"{out_dir}/quality")
+    return report.drop("naive")
+
+
+def impression_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected and actual shows of every hour of the four days after the cutoff."""
+    out = work_dir(spark, "impression_forecast_job", input_tag(tables_dir))
+    return impression_forecast_to(spark, _impressions(spark, tables_dir), _blocklist(spark, tables_dir), out)
+
+
+def blocklist_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every blocklist line catches, and what slips past it by letter case or outer blanks."""
+    return engagement.blocklist_audit(_impressions(spark, tables_dir), _blocklist(spark, tables_dir))
+
+
 def click_prediction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chance of a click for every impression of the later days; returns the written predictions."""
     out = work_dir(spark, "click_prediction_job", input_tag(tables_dir))
