@@ -96,6 +96,7 @@ QUERIES: dict[str, Query] = {
         "random_forest": learning.random_forest,
         "logistic_regression": learning.logistic_regression,
         "tune_selected_classifier": learning.tune_selected_classifier,
+        "feature_importance_job": learning.feature_importance_job,
         "feature_auc": learning.feature_auc,
         "feature_value_rates": learning.feature_value_rates,
         # passenger survival: preparation, tuning and batch scoring
