@@ -2,8 +2,11 @@
 
 Each rule is a regular expression plus the literal tokens that every matching URL must hold. The
 rule is filed under the one of these tokens that is rarest among the URLs at hand. A URL looks up
-only its own tokens, and only the rules found there run their regular expressions. Everything is
-one projection over the URL column: no shuffle, no join and no Python.
+only its own tokens, and only the rules found there run their regular expressions.
+
+``judge_urls`` takes a short list of rules. Everything is one projection over the URL column: no
+shuffle, no join and no Python. ``judge_urls_by_table`` takes a table of any number of rules and
+joins it with the tokens of the URLs. Both give the same rows.
 """
 
 from __future__ import annotations
@@ -18,6 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions import broadcast_if_small
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 TOKEN_BREAKS = r"[./_-]"
 
@@ -147,3 +152,48 @@ def judge_urls(
         F.col("best.rule").alias("rule"),
         F.coalesce("best.verdict", F.lit(default)).alias("verdict"),
     )
+
+
+def site_rules(patterns: DataFrame, pattern: str = "pattern", verdict: str = "verdict") -> DataFrame:
+    """A rule table from rows like ``example.net/en/`` and their verdicts, with the rules of ``site_rule``."""
+    whole = F.col(pattern)
+    host, at = F.substring_index(whole, "/", 1), F.instr(whole, "/")
+    path = F.when(at > 0, F.substring(whole, at, F.length(whole)))  # with its slash
+    literal = lambda text: F.regexp_replace(text, "([^A-Za-z0-9])", r"\\$1")
+    pieces = F.split(whole, TOKEN_BREAKS)
+    open_end = (F.length(path) > 1) & ~F.rlike(path, F.lit(TOKEN_BREAKS + "$"))
+    closed = F.when(open_end, F.slice(pieces, F.lit(1), F.size(pieces) - 1)).otherwise(pieces)
+    return patterns.where(whole.isNotNull()).select(
+        whole.alias("pattern"),
+        F.col(verdict).alias("verdict"),
+        F.concat(F.lit("^(?:[^/]*[.])?"), literal(host), F.coalesce(literal(path), F.lit("(?:/|$)"))).alias("regex"),
+        F.array_distinct(F.filter(closed, lambda t: t != "")).alias("tokens"),
+        (F.length(whole) + 1000).alias("rank"),
+        F.lit(True).alias("named"),
+    )
+
+
+def judge_urls_by_table(
+    urls: DataFrame, rules: DataFrame, key: str = "page_id", url: str = "url", default: str = "allow"
+) -> DataFrame:
+    """The rows of ``judge_urls`` for a table with the fields of ``UrlRule``, such as ``site_rules`` gives.
+
+    Equal addresses are judged once. Rules are shipped to every task only while they are few enough;
+    beyond that they meet the tokens in a shuffle. Repeated rules change nothing.
+    """
+    parts = _with_parts(urls, key, url)
+    addresses = parts.select("host", "path").distinct()
+    held = addresses.select("host", "path", F.explode(F.concat(_tokens(F.col("host"), F.col("path")), F.array(F.lit("")))).alias("token"))
+    counts = held.groupBy("token").agg(F.count(F.lit(1)).alias("urls"))
+    rule = ["regex", "rank", "verdict", F.when(F.col("named"), F.col("pattern")).alias("rule")]
+    listed = rules.select(*rule, F.explode(F.when(F.size("tokens") > 0, F.col("tokens")).otherwise(F.array(F.lit("")))).alias("token"))
+    # A rule with a token that no URL holds fits none, so its rarest token finds nothing.
+    placed = listed.join(counts, "token", "left").withColumn("urls", F.coalesce("urls", F.lit(0)))
+    rarest = F.min(F.struct("urls", -F.length("token"), "token"))
+    filed = placed.groupBy("regex", "rank", "verdict", "rule").agg(rarest.alias("rarest"))
+    filed = filed.where("rarest.urls > 0").select("regex", "rank", "verdict", "rule", "rarest.token")
+    fitting = held.join(broadcast_if_small(filed), "token").where(F.rlike(F.concat("host", "path"), F.col("regex")))
+    best = fitting.groupBy("host", "path").agg(F.max(F.struct("rank", "rule", "verdict")).alias("best"))
+    judged = parts.join(best, ["host", "path"], "left")
+    verdict = F.coalesce("best.verdict", F.lit(default)).alias("verdict")
+    return judged.select(F.col("__key").alias(key), "host", "path", F.col("best.rule").alias("rule"), verdict)

@@ -1,8 +1,11 @@
 """URL rules against a plain loop over all rules."""
 
+from dataclasses import asdict
+
 import pytest
+from pyspark.sql import functions as F
 
-from quarry.llm.url_rules import host_word_rule, judge_urls, site_rule, token_counts
+from quarry.llm.url_rules import host_word_rule, judge_urls, judge_urls_by_table, site_rule, site_rules, token_counts
 
 RULES = [
     site_rule("net/", "block"),
@@ -64,3 +67,29 @@ def test_rules_are_filed_by_the_rarest_token_and_need_no_shuffle(spark, capsys):
 @pytest.mark.parametrize("pattern, tokens", [("a.b/c/", ("a", "b", "c")), ("a.b/c", ("a", "b")), ("a.b", ("a", "b"))])
 def test_an_open_end_is_no_whole_token(pattern, tokens):
     assert site_rule(pattern, "block").tokens == tokens
+
+
+RULE_FIELDS = "pattern string, verdict string, regex string, tokens array<string>, rank int, named boolean"
+
+
+def test_a_table_of_rules_gives_the_same_rows(spark):
+    rows = spark.createDataFrame([(i % 20, u) for i, u in enumerate(URLS * 3)], "page_id long, url string")
+    table = spark.createDataFrame([tuple(asdict(r).values()) for r in [*RULES, *RULES]], RULE_FIELDS)
+    expected = sorted(map(tuple, judge_urls(rows, RULES).collect()), key=str)
+    assert sorted(map(tuple, judge_urls_by_table(rows, table).collect()), key=str) == expected
+    assert {r["verdict"] for r in judge_urls_by_table(rows, table.limit(0)).collect()} == {"allow"}
+    assert judge_urls_by_table(rows.limit(0), table).count() == 0
+
+
+def test_site_rules_of_a_table_are_those_of_single_patterns(spark):
+    patterns = ["net/", "a.b/c", "a.b/c/", "a-b.c", "a/", "/x", "", "É.net/a+b", "a.a/(x", "a/b/c_d"]
+    made = site_rules(spark.createDataFrame([(p, "block") for p in [*patterns, None]], "pattern string, verdict string"))
+    expected = [tuple(asdict(site_rule(p, "block")).values()) for p in patterns]
+    assert [(*r[:3], tuple(r[3]), *r[4:]) for r in made.collect()] == expected
+
+
+def test_a_long_blocklist(spark):
+    numbers = spark.range(200_000)
+    rules = site_rules(numbers.select(F.format_string("site%d.example.com/", "id").alias("pattern"), F.lit("block").alias("verdict")))
+    urls = spark.createDataFrame([(i, f"http://www.site{i * 50_000}.example.com/a") for i in range(6)], "page_id long, url string")
+    assert {r["page_id"] for r in judge_urls_by_table(urls, rules).where("verdict = 'block'").collect()} == {0, 1, 2, 3}
