@@ -27,12 +27,42 @@ from quarry.streaming.upsert import ChangelogTable, VersionedTable
 
 
 SUMMARY_SCHEMA = "ua string, shows bigint, clicks double"
+SEEN_SCHEMA = "imp_id bigint, day date"
+HOURS_SCHEMA = "window_start timestamp, shows bigint, clicks double, newest_shown timestamp"
 
 
 def _dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     return work_dir(spark, job, input_tag(tables_dir))
 
 
+def _store_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """The folder of a job on a ``VersionedTable`` whose versions hold increments.
+
+    Folders of jobs that stored whole summaries are left alone; such a job starts afresh.
+    """
+    return work_dir(spark, job, input_tag(tables_dir), "increments")
+
+
+def _added_up(summary: DataFrame) -> DataFrame:
+    return summary.groupBy("ua").agg(F.sum("shows").alias("shows"), F.sum("clicks").alias("clicks"))
+
+
+def _hours_added_up(hours: DataFrame) -> DataFrame:
+    return hours.groupBy("window_start").agg(
+        F.sum("shows").alias("shows"), F.sum("clicks").alias("clicks"), F.max("newest_shown").alias("newest_shown")
+    )
+
+
+def stored_summary(spark: SparkSession, store: VersionedTable) -> DataFrame:
+    """Shows and clicks per agent over all merged impressions."""
+    return _added_up(store.read(spark, "summary", SUMMARY_SCHEMA))
+
+
+def stored_hours(spark: SparkSession, store: VersionedTable) -> DataFrame:
+    """Shows and clicks per hour of display over all merged impressions."""
+    return _hours_added_up(store.read(spark, "hours", HOURS_SCHEMA))
+
+
 def agent_summary_writer(
     spark: SparkSession, store: VersionedTable, blocklist: DataFrame
 ) -> Callable[[DataFrame, int], None]:
@@ -50,12 +80,30 @@ def agent_summary_writer(
 
 def streaming_agent_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-agent shows and clicks kept current from the streamed impression log."""
-    out = _dir(spark, "streaming_agent_summary", tables_dir)
+    out = _store_dir(spark, "streaming_agent_summary", tables_dir)
     store = VersionedTable(f"{out}/store")
     impressions = jobs.stream_table(spark, tables_dir, "ad_impressions", AD_IMPRESSIONS)
     writer = agent_summary_writer(spark, store, read_table(spark, tables_dir, "ua_blocklist"))
     jobs.run_available(impressions, f"{out}/_checkpoint", "append", writer)
-    return store.read(spark, "summary", SUMMARY_SCHEMA, latest_only=True)
+    return stored_summary(spark, store)
+
+
+def hourly_window_writer(
+    spark: SparkSession, store: VersionedTable, final_path: str, lateness_hours: int = 6
+) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` body for hourly windows: add new impressions to their hours, then emit closed ones.
+
+    Copies are told by the stored ids. The stream itself thus keeps no state, however long it runs.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = unseen_impressions(spark, store, jobs.impressions_in_time(batch, lateness_hours))
+        if new.take(1):
+            parts = {"hours": jobs.hourly_counts(new), "seen": new.select("imp_id", "day")}
+            store.commit(spark, parts, f"batch {batch_id}", {"seen": ["day"]}, {"hours": _hours_added_up})
+        jobs.emit_closed_hours(stored_hours(spark, store), batch_id, final_path, lateness_hours)
+
+    return write
 
 
 def hourly_impression_windows(spark: SparkSession, tables_dir: str, lateness_hours: int = 6) -> DataFrame:
@@ -64,18 +112,25 @@ def hourly_impression_windows(spark: SparkSession, tables_dir: str, lateness_hou
     Closed hours are emitted into ``final/``, again only if a file out of order changes them. The
     returned table also holds the hours that are still open, with their counts so far.
     """
-    out = _dir(spark, "hourly_impression_windows", tables_dir)
-    table = ChangelogTable(f"{out}/hours", ["window_start"])
+    out = _store_dir(spark, "hourly_impression_windows", tables_dir)
+    store = VersionedTable(f"{out}/store")
     impressions = jobs.stream_table(spark, tables_dir, "ad_impressions", AD_IMPRESSIONS)
-    plan = jobs.hourly_windows_plan(impressions, lateness_hours)
-    writer = jobs.hourly_window_writer(spark, table, f"{out}/final", lateness_hours)
-    jobs.run_available(plan, f"{out}/_checkpoint", "update", writer)
-    return table.read(spark, "window_start timestamp, shows bigint, clicks double").select(
-        "window_start", "shows", "clicks"
-    )
+    writer = hourly_window_writer(spark, store, f"{out}/final", lateness_hours)
+    jobs.run_available(impressions, f"{out}/_checkpoint", "append", writer)
+    return stored_hours(spark, store).select("window_start", "shows", "clicks")
 
 
-SEEN_SCHEMA = "imp_id bigint, day date"
+def unseen_impressions(spark: SparkSession, store: VersionedTable, batch: DataFrame) -> DataFrame:
+    """The impressions of a batch that were not merged before, once each, with their arrival ``day``.
+
+    The remembered ids are stored by arrival day; copies share their arrival time, so only the
+    folders of the batch's own days are read.
+    """
+    columns = [c for c in ("imp_id", "ua", "is_click", "shown_at") if c in batch.columns]
+    batch = batch.select(*columns, utc_date("logged_at").alias("day")).dropDuplicates(["imp_id"])
+    days = [r[0] for r in batch.select("day").distinct().collect()]
+    seen = store.read(spark, "seen", SEEN_SCHEMA).where(F.col("day").isin(days))
+    return keep(batch.join(seen.select("imp_id"), "imp_id", "left_anti"))
 
 
 def merge_impressions(
@@ -83,28 +138,15 @@ def merge_impressions(
 ) -> bool:
     """Fold one batch of impressions into the stored per-agent summary; False when nothing was new.
 
-    Impression ids already merged are skipped, so merging a batch again changes nothing. The
-    remembered ids are stored by arrival day; copies share their arrival time, so only the
-    folders of the batch's own days are read.
+    Impressions already merged are skipped, so merging a batch again changes nothing. Only the counts
+    that the batch adds are written.
     """
-    batch = batch.select("imp_id", "ua", "is_click", utc_date("logged_at").alias("day")).dropDuplicates(["imp_id"])
-    days = [r[0] for r in batch.select("day").distinct().collect()]
-    seen = store.read(spark, "seen", SEEN_SCHEMA).where(F.col("day").isin(days))
-    new = keep(batch.join(seen.select("imp_id"), "imp_id", "left_anti"))
+    new = unseen_impressions(spark, store, batch)
     if not new.take(1):
         return False
-    deltas = engagement.click_summary(engagement.exclude_keys(new, blocklist))
-    old = store.read(spark, "summary", SUMMARY_SCHEMA, latest_only=True)
-    o, d = old.alias("o"), deltas.alias("d")
-    merged = o.join(d, F.col("o.ua").eqNullSafe(F.col("d.ua")), "full_outer").select(
-        F.coalesce("o.ua", "d.ua").alias("ua"),
-        (F.coalesce("o.shows", F.lit(0)) + F.coalesce("d.shows", F.lit(0))).alias("shows"),
-        (F.coalesce("o.clicks", F.lit(0.0)) + F.coalesce("d.clicks", F.lit(0.0))).alias("clicks"),
-    )
     # Written straight from the shuffles, so adaptive execution sizes the output files.
-    store.commit(
-        spark, {"summary": merged, "seen": new.select("imp_id", "day")}, label, partition_by={"seen": ["day"]}
-    )
+    parts = {"summary": engagement.click_summary(engagement.exclude_keys(new, blocklist)), "seen": new.select("imp_id", "day")}
+    store.commit(spark, parts, label, {"seen": ["day"]}, {"summary": _added_up})
     return True
 
 
@@ -118,12 +160,12 @@ def _daily_batches(impressions: DataFrame) -> Iterator[tuple[date, DataFrame]]:
 
 def merge_agent_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the impression log day by day (UTC arrival date) into a stored per-agent summary."""
-    store = VersionedTable(_dir(spark, "merge_agent_summary", tables_dir))
+    store = VersionedTable(_store_dir(spark, "merge_agent_summary", tables_dir))
     impressions = read_table(spark, tables_dir, "ad_impressions")
     blocklist = read_table(spark, tables_dir, "ua_blocklist")
     for day, batch in _daily_batches(impressions):
         merge_impressions(spark, store, batch, blocklist, str(day))
-    return store.read(spark, "summary", SUMMARY_SCHEMA, latest_only=True)
+    return stored_summary(spark, store)
 
 
 def fold_in_agents(batch: DataFrame, blocklist: DataFrame, path: str, label: str) -> DataFrame:
@@ -165,7 +207,7 @@ def merge_articles(
 
 def merge_term_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the dump into a stored (term, title) index; a rerun adds nothing."""
-    store = VersionedTable(_dir(spark, "merge_term_index", tables_dir))
+    store = VersionedTable(_store_dir(spark, "merge_term_index", tables_dir))
     merge_articles(spark, store, read_table(spark, tables_dir, "article_dump"), "article_dump")
     return store.read(spark, "index", INDEX_SCHEMA)
 

@@ -86,57 +86,46 @@ def run_available(
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
-def hourly_windows_plan(impressions: DataFrame, lateness_hours: int = 6) -> DataFrame:
-    """Shows and clicks per UTC hour of display, counting impressions logged within the lateness.
+def impressions_in_time(impressions: DataFrame, lateness_hours: int = 6) -> DataFrame:
+    """Impressions that were logged at most ``lateness_hours`` after they were shown.
 
-    An impression counts when it was logged at most ``lateness_hours`` after it was shown, whenever
-    its file arrives. There is no watermark, which would drop impressions of files that land out of
-    order. The state thus keeps every impression id, to tell copies, and one row per hour.
+    This depends on the impression alone and not on when its file arrives, so files may land in any
+    order. No watermark is involved, which would drop impressions of files that land late.
     """
-    on_time = impressions.where(
-        F.col("logged_at") <= F.col("shown_at") + F.expr(f"INTERVAL {int(lateness_hours)} HOURS")
-    )
-    return on_time.dropDuplicates(["imp_id"]).groupBy(F.window("shown_at", "1 hour").alias("w")).agg(
+    return impressions.where(F.col("logged_at") <= F.col("shown_at") + F.expr(f"INTERVAL {int(lateness_hours)} HOURS"))
+
+
+def hourly_counts(impressions: DataFrame) -> DataFrame:
+    """Shows and clicks per UTC hour of display, with the newest display in it."""
+    return impressions.groupBy(F.window("shown_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("shows"),
         F.coalesce(F.sum(lenient_number("is_click")), F.lit(0.0)).alias("clicks"),
         F.max("shown_at").alias("newest_shown"),
     ).select(F.col("w.start").alias("window_start"), "shows", "clicks", "newest_shown")
 
 
-def hourly_window_writer(
-    spark: SparkSession, hours: ChangelogTable, final_path: str, lateness_hours: int = 6
-) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` body for hourly windows: upsert changed hours, then emit closed ones.
+def emit_closed_hours(current: DataFrame, batch_id: int, final_path: str, lateness_hours: int = 6) -> None:
+    """Append the hours that can no longer change to the final table.
 
     In a log that arrives in order, no impression still to come can be shown before ``newest
     display so far - lateness``. Every hour that ends by then is closed and is appended to the
     final table once. Should a file out of order add to it later, the hour is appended again with
     its new counts, and the row of the highest ``batch_id`` holds. A replayed batch rewrites its
-    own folders, so nothing is emitted twice.
+    own folder, so nothing is emitted twice.
     """
-    schema = "window_start timestamp, shows bigint, clicks double"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        hours.write_batch(batch, batch_id)
-        current = hours.read(spark)
-        horizon = current.agg(F.max("newest_shown")).collect()[0][0]
-        if horizon is None:
-            return
-        cut = F.lit(horizon) - F.expr(f"INTERVAL {int(lateness_hours)} HOURS")
-        closed = current.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= cut)
-        try:
-            emitted = spark.read.schema(schema + ", batch_id int").parquet(final_path).where(
-                F.col("batch_id") < batch_id
-            )
-        except AnalysisException:
-            emitted = spark.createDataFrame([], schema)
-        # Shows only ever grow, so an hour with the same number is unchanged.
-        fresh = closed.join(emitted.select("window_start", "shows"), ["window_start", "shows"], "left_anti")
-        fresh.select("window_start", "shows", "clicks").write.mode("overwrite").parquet(
-            f"{final_path}/batch_id={batch_id}"
-        )
-
-    return write
+    spark, schema = current.sparkSession, "window_start timestamp, shows bigint, clicks double"
+    horizon = current.agg(F.max("newest_shown")).collect()[0][0]
+    if horizon is None:
+        return
+    cut = F.lit(horizon) - F.expr(f"INTERVAL {int(lateness_hours)} HOURS")
+    closed = current.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= cut)
+    try:
+        emitted = spark.read.schema(schema + ", batch_id int").parquet(final_path).where(F.col("batch_id") < batch_id)
+    except AnalysisException:
+        emitted = spark.createDataFrame([], schema)
+    # Shows only ever grow, so an hour with the same number is unchanged.
+    fresh = closed.join(emitted.select("window_start", "shows"), ["window_start", "shows"], "left_anti")
+    fresh.select("window_start", "shows", "clicks").write.mode("overwrite").parquet(f"{final_path}/batch_id={batch_id}")
 
 
 def term_count_writer(

@@ -6,17 +6,19 @@ restart. The current table is the newest row per key, so the result is exactly-o
 the sink itself only appends. Now and then a batch also stores the whole table, and readers start
 from there, so a read does not slow down with the number of batches.
 
-``VersionedTable`` serves idempotent batch merges: each merge writes a new numbered version and
-then records it in a small commit log; readers only see committed versions, so a merge that dies
-half-way leaves no trace and can simply be rerun.
+``VersionedTable`` serves idempotent merges: each merge writes only what it adds as a new numbered
+version and then records it in a small commit log. Readers only see committed versions, so a merge
+that dies half-way leaves no trace and can simply be rerun. Every so often a version also takes in
+the versions before it, so readers open few folders however many merges there were.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 
@@ -76,10 +78,16 @@ class VersionedTable:
 
     A merge writes every part of version ``N`` into ``<path>/<part>/version=N`` and only then
     appends ``N`` to the commit log, so readers never see a half-written merge.
+
+    Version ``N`` holds what merge ``N`` added. If ``N`` is a multiple of ``fanout``, it also holds
+    the ``fanout`` versions up to it, and so on for the powers of ``fanout``. A row is thus written
+    once per power, and a reader opens fewer than ``fanout`` folders per power. ``superseded`` lists
+    the folders that readers no longer open. ``fanout`` must not change in the life of a table.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, fanout: int = 16):
         self.path = path.rstrip("/")
+        self.fanout = fanout
 
     def committed(self, spark: SparkSession) -> list[tuple[int, str]]:
         """``(version, label)`` of every committed version (one small row per merge)."""
@@ -89,11 +97,30 @@ class VersionedTable:
             return []
         return sorted((r["version"], r["label"]) for r in log.collect())
 
-    def read(self, spark: SparkSession, part: str, schema: str, latest_only: bool = False) -> DataFrame:
-        """Rows of ``part`` over all committed versions (or the newest one only)."""
-        versions = [v for v, _ in self.committed(spark)]
-        if latest_only:
-            versions = versions[-1:]
+    def _latest(self, spark: SparkSession) -> int:
+        return max((v for v, _ in self.committed(spark)), default=0)
+
+    def _span(self, version: int) -> int:
+        """How many merges a version holds: the largest power of ``fanout`` that divides it."""
+        span = 1
+        while version % (span * self.fanout) == 0:
+            span *= self.fanout
+        return span
+
+    def _cover(self, upto: int, after: int = 0) -> list[int]:
+        """The fewest versions that hold the merges from ``after + 1`` to ``upto``."""
+        found = []
+        while upto > after:
+            found.append(upto)
+            upto -= self._span(upto)
+        return found
+
+    def superseded(self, spark: SparkSession) -> list[int]:
+        """Versions that later ones have taken in. Their folders may go once no reader is left in them."""
+        latest = self._latest(spark)
+        return sorted(set(range(1, latest + 1)) - set(self._cover(latest)))
+
+    def _rows(self, spark: SparkSession, part: str, schema: str | StructType, versions: Sequence[int]) -> DataFrame:
         empty = spark.createDataFrame([], schema)
         if not versions:
             return empty
@@ -103,24 +130,34 @@ class VersionedTable:
         rows = spark.read.option("basePath", f"{self.path}/{part}").schema(empty.schema).parquet(*paths)
         return rows.select(*empty.columns)
 
+    def read(self, spark: SparkSession, part: str, schema: str) -> DataFrame:
+        """Rows that all committed merges added to ``part``, some of them combined already."""
+        return self._rows(spark, part, schema, self._cover(self._latest(spark)))
+
     def commit(
         self,
         spark: SparkSession,
-        parts: dict[str, DataFrame],
+        parts: Mapping[str, DataFrame],
         label: str,
-        partition_by: dict[str, Sequence[str]] | None = None,
+        partition_by: Mapping[str, Sequence[str]] | None = None,
+        combine: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
     ) -> int:
         """Write every part as the next version, then record it; returns the version number.
 
         ``partition_by`` names, per part, columns to lay the version out by, so that readers
-        filtering on them only open the matching folders.
+        filtering on them only open the matching folders. ``combine`` says, per part, how the rows of
+        several merges become fewer; without it all of them are kept.
         """
-        versions = [v for v, _ in self.committed(spark)]
-        version = (versions[-1] + 1) if versions else 1
+        version = self._latest(spark) + 1
+        earlier = self._cover(version - 1, after=version - self._span(version))
         for name, rows in parts.items():
+            layout = (partition_by or {}).get(name)
+            if earlier:
+                rows = rows.unionByName(self._rows(spark, name, rows.schema, earlier))
+                rows = combine[name](rows) if combine and name in combine else rows.hint("rebalance", *(layout or ()))
             writer = rows.write.mode("overwrite")
-            if partition_by and partition_by.get(name):
-                writer = writer.partitionBy(*partition_by[name])
+            if layout:
+                writer = writer.partitionBy(*layout)
             writer.parquet(f"{self.path}/{name}/version={version}")
         entry = spark.createDataFrame([(version, label)], "version int, label string")
         entry.write.mode("append").parquet(f"{self.path}/_commits")

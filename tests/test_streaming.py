@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from quarry.operators import engagement
 from quarry.operators import terms as TR
+from quarry.operators import threads
 from quarry.sources.articles import parse_articles
+from quarry.sources.postings import parse_postings
 from quarry.sources.schemas import AD_IMPRESSIONS, LINES
 from quarry.streaming import jobs
 from quarry.streaming.upsert import ChangelogTable, VersionedTable
@@ -45,22 +47,61 @@ def test_agent_summary_counts_late_and_redelivered_impressions(spark, sf001, scr
     run()
     run()
     expected = engagement.click_summary(engagement.exclude_keys(raw.dropDuplicates(["imp_id"]), blocklist))
-    got = store.read(spark, "summary", streams.SUMMARY_SCHEMA, latest_only=True)
+    got = streams.stored_summary(spark, store)
     assert_same_rows(spark_rows(got), spark_rows(expected))
 
 
+def _count_hours(spark, store, scratch_dir, files_per_trigger=256):
+    """Run the hourly stream over what has landed; returns the rows of the final table."""
+    landing, final = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "final")
+    stream = jobs.stream_table(spark, landing, "ad_impressions", AD_IMPRESSIONS, files_per_trigger)
+    writer = streams.hourly_window_writer(spark, store, final)
+    jobs.run_available(stream, os.path.join(scratch_dir, "ckpt"), "append", writer)
+    return ChangelogTable(final, ["window_start"])
+
+
 def test_an_impression_delayed_by_exactly_the_limit_counts(spark, scratch_dir):
     row = "timestamp'2026-03-02 {}'"
-    landing, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "hours")
-    hours = ChangelogTable(out, ["window_start"])
+    landing, store = os.path.join(scratch_dir, "landing"), VersionedTable(os.path.join(scratch_dir, "store"))
     shown = [("12:00:00", "12:00:00"), ("06:00:00", "12:00:00"), ("05:59:59", "12:00:00")]
     for i, (at, logged) in enumerate(shown):
         times = f"{row.format(at)} shown_at, {row.format(logged)} logged_at"
         _land(spark.sql(f"select {i}L imp_id, 'a' ua, '1' is_click, {times}"), landing, "ad_impressions", i)
-        stream = jobs.stream_table(spark, landing, "ad_impressions", AD_IMPRESSIONS)
-        plan = jobs.hourly_windows_plan(stream)
-        jobs.run_available(plan, os.path.join(scratch_dir, "ckpt"), "update", hours.write_batch)
-    assert sorted((r["window_start"].hour, r["shows"]) for r in hours.read(spark).collect()) == [(6, 1), (12, 1)]
+        _count_hours(spark, store, scratch_dir)
+    hours = streams.stored_hours(spark, store).collect()
+    assert sorted((r["window_start"].hour, r["shows"]) for r in hours) == [(6, 1), (12, 1)]
+
+
+def test_many_merges_leave_few_folders_to_read(spark, scratch_dir):
+    """Nine batches with copies of earlier ids; with two versions per span, at most three are read."""
+    store = VersionedTable(os.path.join(scratch_dir, "store"), fanout=2)
+    blocklist = spark.createDataFrame([("bad",)], "ua string")
+    at = "timestamp'2026-03-01 10:00:00' + make_dt_interval(imp_id % 2) logged_at"
+    for i in range(1, 10):
+        ids = spark.range(3 * i - 1, 3 * i + 3).selectExpr("id imp_id", "if(id % 5 = 0, 'bad', 'a') ua", "'1' is_click")
+        assert streams.merge_impressions(spark, store, ids.where("imp_id >= 3").selectExpr("*", at), blocklist, str(i))
+        latest = 3 * i + 2
+        counted = sum(n % 5 != 0 for n in range(3, latest + 1))
+        assert [r["shows"] for r in streams.stored_summary(spark, store).collect()] == [counted]
+        assert len(store._cover(i)) <= 3
+    assert store._cover(9) == [9, 8] and store.superseded(spark) == [1, 2, 3, 4, 5, 6, 7]
+    # A merge that died before it was recorded is written again.
+    spark.range(5).selectExpr("id imp_id", "current_date() day").write.parquet(f"{store.path}/seen/version=10")
+    assert store.read(spark, "seen", streams.SEEN_SCHEMA).select("imp_id").distinct().count() == 27
+
+
+def test_best_answers_survive_restart(spark, sf001, scratch_dir):
+    """Lines land in two parts, answers before their questions, and the job is called after each."""
+    lines = spark.read.parquet(f"{sf001}/posting_lines.parquet")
+    landing = os.path.join(scratch_dir, "landing")
+    question = F.col("line").startswith("1,")
+    _land(lines.where(~question), landing, "posting_lines", 0)
+    assert streams.streaming_best_answers(spark, landing).count() == 0
+    _land(lines.where(question), landing, "posting_lines", 1)
+    got = spark_rows(streams.streaming_best_answers(spark, landing))
+    expected = threads.best_answer_score(parse_postings(lines).postings).select("qid", "tags", "high_score")
+    assert_same_rows(got, spark_rows(expected))
+    assert_same_rows(spark_rows(streams.streaming_best_answers(spark, landing)), got)
 
 
 def test_compacted_changelog_keeps_the_newest_rows_and_skips_old_batches(spark, scratch_dir):
@@ -110,9 +151,9 @@ def test_merge_is_idempotent(spark, sf001, scratch_dir):
     first = sorted(r[0] for r in raw.select(day).distinct().collect())[0]
     batch = raw.where(day == F.lit(first))
     assert streams.merge_impressions(spark, store, batch, blocklist, str(first))
-    before = spark_rows(store.read(spark, "summary", streams.SUMMARY_SCHEMA, latest_only=True))
+    before = spark_rows(streams.stored_summary(spark, store))
     assert not streams.merge_impressions(spark, store, batch, blocklist, str(first))
-    after = spark_rows(store.read(spark, "summary", streams.SUMMARY_SCHEMA, latest_only=True))
+    after = spark_rows(streams.stored_summary(spark, store))
     assert_same_rows(after, before)
     expected = engagement.click_summary(engagement.exclude_keys(batch.dropDuplicates(["imp_id"]), blocklist))
     assert_same_rows(after, spark_rows(expected))
@@ -137,17 +178,12 @@ def test_hourly_windows_emit_closed_hours_once(spark, sf001, scratch_dir):
     raw = spark.read.parquet(f"{sf001}/ad_impressions.parquet")
     day = F.to_date("logged_at")
     days = sorted(r[0] for r in raw.select(day).distinct().collect())
-    landing = os.path.join(scratch_dir, "landing")
-    hours = ChangelogTable(os.path.join(scratch_dir, "hours"), ["window_start"])
-    final = os.path.join(scratch_dir, "final")
-    ckpt = os.path.join(scratch_dir, "ckpt")
     for i, d in enumerate(days):
-        _land(raw.where(day == F.lit(d)), landing, "ad_impressions", i)
-    stream = jobs.stream_table(spark, landing, "ad_impressions", AD_IMPRESSIONS, max_files_per_trigger=3)
-    jobs.run_available(jobs.hourly_windows_plan(stream), ckpt, "update", jobs.hourly_window_writer(spark, hours, final))
-    emitted = spark.read.parquet(final)
+        _land(raw.where(day == F.lit(d)), os.path.join(scratch_dir, "landing"), "ad_impressions", i)
+    store = VersionedTable(os.path.join(scratch_dir, "store"), fanout=3)
+    emitted = spark.read.parquet(_count_hours(spark, store, scratch_dir, 3).path)
     assert emitted.count() == emitted.select("window_start").distinct().count() > 0
-    every = {r["window_start"]: (r["shows"], r["clicks"]) for r in hours.read(spark).collect()}
+    every = {r["window_start"]: (r["shows"], r["clicks"]) for r in streams.stored_hours(spark, store).collect()}
     for r in emitted.collect():
         assert every[r["window_start"]] == (r["shows"], r["clicks"])
     once = raw.dropDuplicates(["imp_id"]).where("logged_at <= shown_at + INTERVAL 6 HOURS")
@@ -156,16 +192,12 @@ def test_hourly_windows_emit_closed_hours_once(spark, sf001, scratch_dir):
 
 
 def test_hourly_windows_count_files_that_land_out_of_order(spark, scratch_dir):
-    landing, final = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "final")
-    hours = ChangelogTable(os.path.join(scratch_dir, "hours"), ["window_start"])
+    store = VersionedTable(os.path.join(scratch_dir, "store"))
     for part, (day, ids) in enumerate([(9, [1]), (2, [2, 3]), (5, [4]), (2, [3, 5])]):
         at = f"timestamp'2026-03-0{day} 10:30:00'"
         rows = spark.sql(f"select explode(array({', '.join(f'{i}L' for i in ids)})) imp_id, 'a' ua, '1' is_click")
-        _land(rows.selectExpr("*", f"{at} shown_at", f"{at} logged_at"), landing, "ad_impressions", part)
-    stream = jobs.stream_table(spark, landing, "ad_impressions", AD_IMPRESSIONS, max_files_per_trigger=1)
-    writer = jobs.hourly_window_writer(spark, hours, final)
-    jobs.run_available(jobs.hourly_windows_plan(stream), os.path.join(scratch_dir, "ckpt"), "update", writer)
-    counts = {r["window_start"].day: (r["shows"], r["clicks"]) for r in hours.read(spark).collect()}
+        _land(rows.selectExpr("*", f"{at} shown_at", f"{at} logged_at"), os.path.join(scratch_dir, "landing"), "ad_impressions", part)
+    emitted = _count_hours(spark, store, scratch_dir, 1).read(spark).collect()
+    counts = {r["window_start"].day: (r["shows"], r["clicks"]) for r in streams.stored_hours(spark, store).collect()}
     assert counts == {2: (3, 3.0), 5: (1, 1.0), 9: (1, 1.0)}
-    emitted = ChangelogTable(final, ["window_start"]).read(spark).collect()
     assert {r["window_start"].day: r["shows"] for r in emitted} == {2: 3, 5: 1}
