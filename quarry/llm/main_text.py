@@ -3,6 +3,9 @@
 Every element gets a density: its characters per tag, lowered where links make up much of it. The
 element whose children have the largest densities in sum holds the article. The lowest density on
 the path from there to the body is the threshold for further parts of the article beside it.
+
+Densities are those of the whole page. Tags and names that tell menus, notices and the like only
+clean up what was chosen, so pages without any such names work as well.
 """
 
 from __future__ import annotations
@@ -30,11 +33,12 @@ BLOCKS = set(
     " footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td"
     " tfoot th thead tr ul".split()
 )
-#: Elements that are never part of an article.
-FURNITURE = set(
-    "aside button canvas dialog embed footer head header iframe input menu nav noscript object script select"
-    " style svg template textarea title".split()
-)
+#: Blocks that hold running text by their nature.
+PASSAGES = set("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre table ul".split())
+#: Elements whose content is not shown as text of the page.
+UNSEEN = set("canvas embed head iframe input noscript object script select style svg template textarea title".split())
+#: Elements that are never part of an article, but for the header of an article itself.
+FURNITURE = UNSEEN | set("aside button dialog footer header menu nav".split())
 #: Class names, ids and roles that mark the same things on plain elements. Wrappers around the article
 #: can have such names too.
 NAMED_FURNITURE = re.compile(
@@ -75,6 +79,7 @@ class _Page:
 
     def __init__(self, source: str):
         self.tags, self.parents, self.skipped, self.shares = ["#page"], [0], [False], [0.0]
+        self.unseen = [False]
         self.texts: list[tuple[int, int, str]] = []  # element, block, text
         self.open, self.counts, self.block = [0], Counter(), 0
         at = 0
@@ -101,7 +106,7 @@ class _Page:
         for i in range(1, n):
             linked[i] = self.tags[i] == "a" or linked[self.parents[i]]
         for element, _, text in self.texts:
-            unlinked[element] += len(text.strip()) * (not linked[element])
+            unlinked[element] += len(text.strip()) * (not linked[element] and not self.skipped[element])
         for i in range(n - 1, 0, -1):
             unlinked[self.parents[i]] += unlinked[i]
         marked = [i for i in range(n) if self.tags[i] in ("article", "main") and unlinked[i]]
@@ -113,10 +118,9 @@ class _Page:
             most = BESIDE_ARTICLE[self.shares[i]] if marked and 0 < self.shares[i] < 1 else self.shares[i]
             small = most > 0 and i not in around and unlinked[i] <= most * unlinked[0]
             self.skipped[i] = self.skipped[i] or self.skipped[self.parents[i]] or small
-        self.texts = [t for t in self.texts if not self.skipped[t[0]]]
 
     def _text(self, text: str) -> None:
-        if text and not self.skipped[self.open[-1]]:
+        if text and not self.unseen[self.open[-1]]:
             self.texts.append((self.open[-1], self.block, html.unescape(text)))
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -133,7 +137,9 @@ class _Page:
         parent = self.open[-1]
         self.tags.append(tag)
         self.parents.append(parent)
-        self.shares.append(_furniture_share(tag, attributes))
+        own_header = tag == "header" and (self.counts["article"] or self.counts["main"])
+        self.shares.append(_furniture_share("div" if own_header else tag, attributes))
+        self.unseen.append(self.unseen[parent] or tag in UNSEEN)
         self.skipped.append(self.skipped[parent] or self.shares[-1] == 1)
         self.open.append(len(self.tags) - 1)
         self.counts[tag] += 1
@@ -169,23 +175,24 @@ def _article_elements(page: _Page) -> list[bool]:
             up = page.parents[i]
             chars[up] += chars[i]
             link_chars[up] += link_chars[i]
-            if not page.skipped[i]:
+            if not page.unseen[i]:
                 tags[up] += tags[i] + 1
                 link_tags[up] += link_tags[i] + (page.tags[i] == "a")
     share = link_chars[0] / max(chars[0], 1)
 
     def density(c: int, t: int, lc: int, lt: int) -> float:
+        # The logarithm's base is at least e; below that, short notices would outweigh the article.
         if not c:
             return 0.0
-        base = math.log(c / max(c - lc, 1) * lc + share * c + math.e)
+        base = max(math.log(c / max(c - lc, 1) * lc + share * c + math.e), math.e)
         adjusted = c / max(lc, 1) * max(t, 1) / max(lt, 1)
-        return c / max(t, 1) * max(_log(adjusted, max(base, 1.0001)), 0.0)
+        return c / max(t, 1) * max(_log(adjusted, base), 0.0)
 
     dense = [density(chars[i], tags[i], link_chars[i], link_tags[i]) for i in range(n)]
     sums = [density(own[i], 1, own[i] * in_link[i], 0) for i in range(n)]
     for i in range(1, n):
         sums[page.parents[i]] += dense[i]
-    best = max(range(n), key=lambda i: (sums[i], -i))
+    best = max((i for i in range(n) if not page.skipped[i]), key=lambda i: (sums[i], -i))
     threshold, i = dense[best], best
     while i:
         threshold = min(threshold, dense[i])
@@ -197,10 +204,19 @@ def _article_elements(page: _Page) -> list[bool]:
         if page.tags[i] in ("article", "main"):
             best = i
         i = page.parents[i]
+    outer = page.tags[best] not in ("article", "main")
+    around, i = set(), best
+    while i:
+        i = page.parents[i]
+        around.add(i)
+    passages = [int(own[i] > 0 and page.tags[i] in BLOCKS) for i in range(n)]
+    for i in range(n - 1, 0, -1):
+        passages[page.parents[i]] += passages[i]
     chosen = [False] * n
     for i in range(n):
-        beside = page.tags[i] in BLOCKS and page.tags[i] not in ("html", "body") and dense[i] >= threshold > 0
-        outer = page.tags[best] not in ("article", "main")
+        # Further parts are passages around the subtree, or hold several. A single one elsewhere is a notice.
+        part = page.tags[i] in PASSAGES and page.parents[i] in around or passages[i] > 1
+        beside = page.tags[i] in BLOCKS and i not in around and part and dense[i] >= threshold > 0
         chosen[i] = i == best or i > 0 and chosen[page.parents[i]] or beside and outer
     return chosen
 
@@ -218,7 +234,7 @@ def main_text(source: str | None) -> str:
     chosen = _article_elements(page)
     blocks: dict[int, list[str]] = {}
     for element, block, text in page.texts:
-        if chosen[element]:
+        if chosen[element] and not page.skipped[element]:
             blocks.setdefault(block, []).append(text)
     joined = (" ".join("".join(parts).split()) for parts in blocks.values())
     return "\n\n".join(b for b in joined if b)

@@ -54,3 +54,29 @@ def test_a_long_discussion_is_not_the_article():
     comments = "<p>Nice post, thank you so much!</p>" * 20
     assert main_text(f"<body><article>{ARTICLE}</article><div class=comments>{comments}</div>") == TEXT
     assert main_text("<body><form class=search>Find <input></form><p>Short text of the page</p>") == "Short text of the page"
+
+
+def test_density_finds_the_article_without_any_telling_name():
+    """Plain divs only: links, a notice, the article, an imprint. The text is made up for this test."""
+    passage = "The river rises in the hills and passes four villages before it meets the sea. " * 3
+    links = "".join(f"<div><a href=/{i}>Part {i}</a></div>" for i in range(8))
+    notice, imprint = "<div>This page is checked by hand every spring.</div>", "<div>&copy; Example Press, all rights reserved</div>"
+    title = "<h1>The river</h1>"
+    for count in (3, 12):
+        text = "\n\n".join(["The river"] + [passage.strip()] * count)
+        body = f"<p>{passage}</p>" * count
+        for article in (f"<div>{title}{body}</div>", f"<div><div>{title}</div>{body}</div>", f"<div><div>{title}{body}</div></div>"):
+            assert main_text(f"<body><div>{links}</div>{notice}{article}{imprint}</body>") == text
+
+
+def test_an_article_split_into_sections_is_whole():
+    passage = "The river rises in the hills and passes four villages before it meets the sea. " * 3
+    sections = "".join(f"<div><h2>Part {i}</h2>" + f"<p>{passage}</p>" * n + "</div>" for i, n in enumerate((2, 9, 3)))
+    links = "".join(f"<a href=/{i}>Part {i}</a>" for i in range(8))
+    found = main_text(f"<body><div>{links}</div><p>{passage}</p>{sections}<div>Example Press</div>")
+    assert found.count("The river") == 3 * 15 and found.count("Part") == 3 and "Press" not in found
+
+
+def test_the_header_of_an_article_stays():
+    page = "<body><header>Site</header><article><header><h1>A title</h1><nav><a href=/>Up</a></nav></header><p>Text.</p></article>"
+    assert main_text(page) == "A title\n\nText."
