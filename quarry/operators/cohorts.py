@@ -111,21 +111,17 @@ def typed_summary(summary: DataFrame) -> DataFrame:
     missing = [f for f in TIME_USE_ROW.fieldNames() if f not in summary.columns]
     if missing:
         raise ValueError(f"summary lacks field(s) {', '.join(missing)}")
-    return _nullable(summary.to(TIME_USE_ROW))
+    # A union with no rows of the declared type takes over its nullable fields.
+    return summary.sparkSession.createDataFrame([], TIME_USE_ROW).union(summary.to(TIME_USE_ROW))
 
 
-def _nullable(records: DataFrame) -> DataFrame:
-    """The same rows; a union with no rows of the declared type takes over its nullable fields."""
-    return records.sparkSession.createDataFrame([], TIME_USE_ROW).union(records)
+def _grouped_means(summary: DataFrame) -> DataFrame:
+    return summary.groupBy(*GROUP_KEYS).agg(*[F.round(F.avg(c), 1).alias(c) for c in HOUR_COLUMNS])
 
 
 def time_use_grouped(summary: DataFrame) -> DataFrame:
     """Mean hours per group of (working, sex, age), rounded to one decimal, sorted by the key."""
-    return (
-        summary.groupBy(*GROUP_KEYS)
-        .agg(*[F.round(F.avg(c), 1).alias(c) for c in HOUR_COLUMNS])
-        .orderBy(*GROUP_KEYS)
-    )
+    return _grouped_means(summary).orderBy(*GROUP_KEYS)
 
 
 GROUPED_SQL = """
@@ -147,7 +143,7 @@ def time_use_grouped_sql(spark: SparkSession, summary: DataFrame, view: str = "t
 
 def time_use_grouped_typed(typed: DataFrame) -> DataFrame:
     """The grouped means over typed summary records, returned as the same record type."""
-    return _nullable(time_use_grouped(typed_summary(typed)).to(TIME_USE_ROW)).orderBy(*GROUP_KEYS)
+    return typed_summary(_grouped_means(typed_summary(typed))).orderBy(*GROUP_KEYS)
 
 
 def time_use_by_diary_day(survey: DataFrame) -> DataFrame:
@@ -172,8 +168,7 @@ def activity_participation(survey: DataFrame) -> DataFrame:
     Copies of a respondent count once. Minutes that are null leave the respondent out of the
     activity. Rates and means over nobody are null.
     """
-    about = {"tucaseid", "tuyear", "tudiaryday", "telfs", "tesex", "teage"}
-    activities = [c for c in survey.columns if c not in about]
+    activities = [c for c in survey.columns if c not in RESPONDENT_COLUMNS]
     people = survey.select("tucaseid", sex_label().alias("sex"), *activities).dropDuplicates(["tucaseid"])
     minutes = F.col("minutes")
     counts = people.drop("tucaseid").unpivot("sex", activities, "activity", "minutes").groupBy("activity", "sex").agg(

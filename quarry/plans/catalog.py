@@ -1,8 +1,13 @@
-"""Every registered job by name, for the command line and for tests."""
+"""Every job by name, for the command line and for tests.
+
+A job is a public function of a plan module that takes ``(spark, tables_dir)`` first.
+"""
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,104 +15,13 @@ from quarry.plans import articles, clicks, learning, passengers, postings, strea
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+
+def _jobs(module: ModuleType) -> dict[str, Query]:
+    own = {n: f for n, f in vars(module).items() if inspect.isfunction(f) and f.__module__ == module.__name__}
+    takes = {n: list(inspect.signature(f).parameters)[:2] for n, f in own.items() if not n.startswith("_")}
+    return {n: own[n] for n, first in takes.items() if first == ["spark", "tables_dir"]}
+
+
 QUERIES: dict[str, Query] = {
-        # click-through analysis of the impression log
-        "agent_report_job": clicks.agent_report_job,
-        "ingest_impressions": clicks.ingest_impressions,
-        "exclude_blocked_agents": clicks.exclude_blocked_agents,
-        "agent_click_summary": clicks.agent_click_summary,
-        "impression_totals": clicks.impression_totals,
-        "agent_ctr_with_support": clicks.agent_ctr_with_support,
-        "top_agents_by_ctr": clicks.top_agents_by_ctr,
-        "cumulative_agent_shows": clicks.cumulative_agent_shows,
-        "half_share_agents": clicks.half_share_agents,
-        "approx_daily_distinct_agents": clicks.approx_daily_distinct_agents,
-        "agent_daily_ctr": clicks.agent_daily_ctr,
-        "heavy_agents_approx": clicks.heavy_agents_approx,
-        "platform_click_report": clicks.platform_click_report,
-        "agent_sessions": clicks.agent_sessions,
-        "click_prediction_job": clicks.click_prediction_job,
-        "impression_forecast_job": clicks.impression_forecast_job,
-        "blocklist_audit": clicks.blocklist_audit,
-        "delivery_delay_quantiles": clicks.delivery_delay_quantiles,
-        "streaming_agent_summary": streams.streaming_agent_summary,
-        "hourly_impression_windows": streams.hourly_impression_windows,
-        "merge_agent_summary": streams.merge_agent_summary,
-        "returning_agents": streams.returning_agents,
-        # term ranking over the article dump
-        "term_ranking_job": articles.term_ranking_job,
-        "ingest_articles": articles.ingest_articles,
-        "rejected_article_lines": articles.rejected_article_lines,
-        "term_filter": articles.term_filter,
-        "term_doc_count": articles.term_doc_count,
-        "inverted_index": articles.inverted_index,
-        "term_pair_counts": articles.term_pair_counts,
-        "language_popularity_job": articles.language_popularity_job,
-        "article_search_job": articles.article_search_job,
-        "rank_terms_all": articles.rank_terms_all,
-        "rank_terms_from_index": articles.rank_terms_from_index,
-        "rank_terms_fused": articles.rank_terms_fused,
-        "token_doc_frequency": articles.token_doc_frequency,
-        "approx_distinct_tokens": articles.approx_distinct_tokens,
-        "streaming_term_counts": streams.streaming_term_counts,
-        "merge_term_index": streams.merge_term_index,
-        # Q&A threads, points and integer k-means
-        "posting_clusters_job": postings.posting_clusters_job,
-        "ingest_postings": postings.ingest_postings,
-        "rejected_posting_lines": postings.rejected_posting_lines,
-        "split_postings": postings.split_postings,
-        "question_answer_pairs": postings.question_answer_pairs,
-        "grouped_postings": postings.grouped_postings,
-        "answer_chunks": postings.answer_chunks,
-        "best_answer_score": postings.best_answer_score,
-        "tag_vectors": postings.tag_vectors,
-        "language_score_quantiles": postings.language_score_quantiles,
-        "language_answer_report": postings.language_answer_report,
-        "uniform_sample_points": postings.uniform_sample_points,
-        "stratified_sample_points": postings.stratified_sample_points,
-        "kmeans_assign": postings.kmeans_assign,
-        "kmeans_step": postings.kmeans_step,
-        "kmeans_fit": postings.kmeans_fit,
-        "kmeans_trace": postings.kmeans_trace,
-        "cluster_profile": postings.cluster_profile,
-        "approx_cluster_profile": postings.approx_cluster_profile,
-        "cluster_language_counts": postings.cluster_language_counts,
-        "streaming_best_answers": streams.streaming_best_answers,
-        "streaming_clusters": streams.streaming_clusters,
-        # time-use survey cohorts
-        "time_use_job": survey.time_use_job,
-        "demographic_buckets": survey.demographic_buckets,
-        "activity_group_hours": survey.activity_group_hours,
-        "time_use_summary": survey.time_use_summary,
-        "typed_summary": survey.typed_summary,
-        "time_use_grouped": survey.time_use_grouped,
-        "time_use_grouped_sql": survey.time_use_grouped_sql,
-        "time_use_grouped_typed": survey.time_use_grouped_typed,
-        "activity_participation": survey.activity_participation,
-        "time_use_by_diary_day": survey.time_use_by_diary_day,
-        "time_use_differences": survey.time_use_differences,
-        # binary classification of the labelled feature table
-        "classifier_comparison_job": learning.classifier_comparison_job,
-        "train_test_split": learning.train_test_split,
-        "assemble_features": learning.assemble_features,
-        "chi_square_statistics": learning.chi_square_statistics,
-        "chi_square_select": learning.chi_square_select,
-        "scale_features": learning.scale_features,
-        "random_forest": learning.random_forest,
-        "logistic_regression": learning.logistic_regression,
-        "tune_selected_classifier": learning.tune_selected_classifier,
-        "feature_importance_job": learning.feature_importance_job,
-        "feature_auc": learning.feature_auc,
-        "feature_value_rates": learning.feature_value_rates,
-        # passenger survival: preparation, tuning and batch scoring
-        "passenger_survival_job": passengers.passenger_survival_job,
-        "impute_missing": passengers.impute_missing,
-        "index_categories": passengers.index_categories,
-        "one_hot_encode": passengers.one_hot_encode,
-        "prepare_features": passengers.prepare_features,
-        "holdout_metrics": passengers.holdout_metrics,
-        "tune_forest": passengers.tune_forest,
-        "batch_predict": passengers.batch_predict,
-        "score_with_saved_model": passengers.score_with_saved_model,
-        "scoring_drift_report": passengers.scoring_drift_report,
+    name: job for module in (clicks, articles, postings, survey, learning, passengers, streams) for name, job in _jobs(module).items()
 }

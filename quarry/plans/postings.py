@@ -84,7 +84,8 @@ def uniform_sample_points(spark: SparkSession, tables_dir: str, k: int = K, seed
 def stratified_sample_points(spark: SparkSession, tables_dir: str, k: int = K, seed: int = SEED) -> DataFrame:
     """The same number of points from each language stratum."""
     strata = [i * threads.SPREAD for i in range(len(LANGUAGES))]
-    drawn = sampling.stratified_sample(tag_vectors(spark, tables_dir), k, strata, "x", "qid", seed)
+    points = keep(tag_vectors(spark, tables_dir))  # read twice: to check the strata and to draw
+    drawn = sampling.stratified_sample(points, k, strata, "x", "qid", seed)
     return drawn.select("qid", "x", "y")
 
 

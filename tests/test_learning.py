@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from quarry.operators import features as FE
 from quarry.operators import models as M
 from quarry.operators import preparation as P
+from quarry.operators.sampling import train_test_split
 from quarry.plans import learning, passengers
+from quarry.session import input_tag, work_dir
 
 from helpers import spark_rows
 
@@ -122,6 +124,13 @@ def test_passenger_job_laws(spark, sf001):
     share = {r["Sex"]: r["s"] for r in joined.collect()}
     assert share["female"] > share["male"]
     assert set(r[0] for r in spark_rows(preds.select("Survived").distinct())) <= {0, 1}
+    # The forest that made them: one row with settings of the grid, measured on the rows left out.
+    [winner] = spark.read.parquet(work_dir(spark, "passenger_survival_job", input_tag(sf001), "holdout")).collect()
+    assert {k: winner[k] for k in ("max_depth", "max_bins", "impurity")} in passengers.FOREST_GRID
+    assert len(passengers.FOREST_GRID) == 18 and winner["auc"] >= 0.72
+    train = spark.read.parquet(f"{sf001}/passengers_train.parquet")
+    split = train_test_split(train, "PassengerId", passengers.WEIGHTS, passengers.SEED)
+    assert winner["test_rows"] == split.where("split = 'test'").count()
 
 
 def test_fitted_chain_scores_rows(spark, sf001):
@@ -145,6 +154,14 @@ def test_classifier_comparison_structure(spark, sf0001):
     for r in rows.values():
         assert r["num_features"] in (20, 40, 60, 80, 100)
         assert all(0.0 <= r[c] <= 1.0 for c in ("auc", "area_roc", "area_pr"))
+    search = spark.read.parquet(work_dir(spark, "classifier_comparison_job", input_tag(sf0001), "search")).collect()
+    settings = ("num_features", "max_depth", "impurity", "reg_param", "elastic_net")
+    for model, candidates in (("random_forest", 30), ("logistic_regression", 45)):
+        tried = [r for r in search if r["model"] == model]
+        assert len(tried) == len({tuple(r[s] for s in settings) for r in tried}) == candidates
+        [best] = [r for r in tried if r["best"]]
+        assert best["mean_auc"] == max(r["mean_auc"] for r in tried)
+        assert all(best[s] == rows[model][s] for s in settings)
 
 
 def test_a_stored_forest_predicts_the_same(spark, sf0001, scratch_dir):
