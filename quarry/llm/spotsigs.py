@@ -21,24 +21,30 @@ ANCHORS = (
     "al con del el en las los por se su una y"
 ).split()
 
+#: Texts of fewer characters, or with fewer distinct chains per character, are told by all their word pairs too.
+SHORT, PER_CHAIN = 500, 60
+
 
 def with_spots(rows: DataFrame, text: str, spots: str) -> DataFrame:
     """Add the sorted distinct hashes of a text's chains, 8 hex digits each, as column ``spots``.
 
     A chain is the next two content words after an anchor; of several anchors in a row the last
-    one counts, and an anchor between the two words is passed over. A text without any chain has
-    the hash of its words as its only one; a null text or one without words has none.
+    one counts, and an anchor between the two words is passed over. Short texts and those with few
+    anchors, such as tables, would change all their chains in one edit. So their first word and all
+    pairs of adjacent words count as well. A null text or one without words has no hashes.
     """
     common = "(?:" + "|".join(sorted(set(ANCHORS))) + ")"
     words = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     single = F.regexp_replace("__words", f"(?<= ){common} (?={common} )", "")
     found = F.regexp_extract_all(single, F.lit(f"(?<= ){common} (?=([^ ]+ (?:{common} )?[^ ]+) )"), F.lit(1))
-    whole = F.array_remove(F.array(F.trim("__words")), "")
-    chains = F.when(F.size("__chains") > 0, F.col("__chains")).otherwise(F.coalesce(whole, F.array()))
+    first = F.regexp_extract_all("__words", F.lit("^ +([^ ]+) "), F.lit(1))
+    pairs = F.regexp_extract_all("__words", F.lit("(?<= )(?=([^ ]+ [^ ]+) )"), F.lit(1))
+    few = (F.length("__words") < SHORT) | (F.size("__chains") * PER_CHAIN < F.length("__words"))
+    chains = F.coalesce(F.when(few, F.concat("__chains", first, pairs)).otherwise(F.col("__chains")), F.array())
     hashed = F.transform(chains, lambda c: F.lpad(F.hex(F.crc32(F.regexp_replace(c, f" {common} ", " "))), 8, "0"))
     return (
         rows.withColumn("__words", words)
-        .withColumn("__chains", found)
+        .withColumn("__chains", F.array_distinct(found))
         .withColumn(spots, F.array_sort(F.array_distinct(hashed)))
         .drop("__words", "__chains")
     )
@@ -68,7 +74,8 @@ def fingerprint_with_edits(docs: DataFrame, key: str = "doc_id", text: str = "te
     An empty table gives an empty result; other columns are neither read nor returned.
     """
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    placed = with_spots(in_buckets_with_next(rows, "key"), "text", "spots")
+    # Hashed after the shuffle, so only texts are moved.
+    placed = with_spots(in_buckets_with_next(rows, "key").repartition("bucket"), "text", "spots")
     order = Window.partitionBy("bucket").orderBy("borrowed", "key")
     following = F.lead(F.struct("text", "spots")).over(order)
     paired = placed.withColumn("following", following).where("not borrowed").withColumn("n_chars", F.length("text"))

@@ -15,8 +15,9 @@ def spots(text):
         content = [w for w in kept[i + 1 : i + 4] if w not in ANCHORS][:2]
         if word in ANCHORS and len(content) == 2:
             chains.add(" ".join(content))
-    if not chains and words:
-        chains = {" ".join(words)}
+    length = len(re.sub(r"[\W_]+", " ", text.lower())) + 2
+    if length < 500 or len(chains) * 60 < length:
+        chains |= {*words[:1], *map(" ".join, zip(words, words[1:]))}
     return sorted(f"{zlib.crc32(c.encode()):08X}" for c in chains)
 
 
@@ -46,3 +47,12 @@ def test_one_document_and_none(spark):
     row = fingerprint_with_edits(docs).first()
     assert row["edited_sha256"] == hashlib.sha256(b"abcdefab").hexdigest() and row["near_next"] == 1.0
     assert fingerprint_with_edits(docs.limit(0)).count() == 0
+
+
+def test_short_texts_and_tables_stay_alike_after_an_edit(spark):
+    """The texts are made up for this test: one short, one of cells without common words."""
+    table = "".join(f"cell{i} | row{i} |\n" for i in range(400))
+    texts = ["Grain goes up.", table, "Quite another line of words, told in the evening by a friend of the miller."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in fingerprint_with_edits(docs).collect():
+        assert row["near_edited"] > 0.2 and row["near_next"] == 0, row["doc_id"]
