@@ -76,9 +76,11 @@ def count_phrases(lang: str, texts: list[bytes], size: int, tables: dict[str, np
         return reduce(lambda c, i: _extend(c, own[starts + i]), range(length), np.full(len(starts), first))
 
     if size > 1:
-        left, right = _slots(codes(at, size - 1)), _slots(codes(at + 1, size - 1))
-        frequent = _holds(tables["frequent"], left) & _holds(tables["frequent"], right)
-        at = at[frequent & (_holds(tables["starts"], left) | _holds(tables["ends"], right))]
+        part = min(size - 1, 2)  # longer parts may be frequent without having been counted
+        for i in range(size - part + 1):
+            at = at[_holds(tables["frequent"], _slots(codes(at + i, part)))]
+        starts, ends = (_slots(codes(at + i, size - 1)) for i in range(2))
+        at = at[_holds(tables["starts"], starts) | _holds(tables["ends"], ends)]
     keys = ids[at]
     for i in range(1, size):  # numbers of distinct shorter phrases stay small enough to be joined with a word
         keys = np.unique(keys, return_inverse=True)[1] * len(words) + ids[at + i]
@@ -171,18 +173,14 @@ def least_score_of_best(scores: DataFrame, limit: int) -> DataFrame:
 
 
 def _frontier(scored: DataFrame, least: DataFrame) -> dict[str, np.ndarray]:
-    """Bit tables of all phrases, and of those that longer ones may start or end with.
+    """Bit tables of the phrases that longer ones may start or end with.
 
     A longer phrase has at most the count ``n`` of its part, and its first word alone occurs
     ``head`` times. So no phrase that starts with the part can score more than n / (head + n).
     """
     bounded = scored.join(least, "lang")
     reaches = lambda end: _share("n", f"cast({end} as decimal(20,0)) + n") >= F.col("least")
-    return {
-        "frequent": _table(scored),
-        "starts": _table(bounded.where(reaches("head"))),
-        "ends": _table(bounded.where(reaches("tail"))),
-    }
+    return {"starts": _table(bounded.where(reaches("head"))), "ends": _table(bounded.where(reaches("tail")))}
 
 
 def _survivors(scored: DataFrame, least: DataFrame, covered_percent: int) -> DataFrame:
@@ -231,9 +229,9 @@ def mine_collocations(
     while True:
         least = keep(least_score_of_best(pairs, depth))
         scored, known = pairs, words.select("lang", "phrase", "n").union(pairs.select("lang", "phrase", "n"))
-        grown = pairs
+        grown, frequent = pairs, _table(pairs)
         for size in range(3, longest + 1):
-            counts = _counted(rows, size, _frontier(grown, least)).where(F.col("n") >= least_count)
+            counts = _counted(rows, size, {"frequent": frequent, **_frontier(grown, least)}).where(F.col("n") >= least_count)
             counts = keep(counts)
             known = known.union(counts.select("lang", "phrase", "n"))
             grown = keep(score_phrases(counts, known))

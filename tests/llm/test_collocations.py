@@ -63,6 +63,15 @@ def test_equals_counting_every_phrase(spark, monkeypatch):
     assert len(everything) > 200
 
 
+def test_a_longer_phrase_counts_even_if_its_own_parts_are_weak(spark):
+    # "rare the odd" is strong and always followed by "of", but "the odd" and "odd of" are weak pairs.
+    rows = [("en", "rare the odd of")] * 10 + [("en", "the. of. the. of")] * 500
+    rows += [("en", f"x{i} y{i}") for i in range(20) for _ in range(6)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    expected = {r for r in by_hand(rows, 10**9, 5) if r[1] <= 5}
+    assert {tuple(r) for r in mine_collocations(docs, limit=5, least_count=5).collect()} == expected
+
+
 def test_no_phrases(spark):
     docs = spark.createDataFrame([("en", "one two three")], "lang string, text string")
     assert mine_collocations(docs).count() == 0
