@@ -175,3 +175,7 @@ def test_a_stored_forest_predicts_the_same(spark, sf0001, scratch_dir):
     loaded = passengers.TunedForest.load(spark, f"{scratch_dir}/model")
     assert (loaded.params, loaded.auc, loaded.test_rows) == (params, None, 0)
     assert spark_rows(loaded.predict(score)) == spark_rows(tuned.predict(score))
+
+
+def test_forests_remember_the_node_of_each_row():
+    assert M.random_forest().getCacheNodeIds()
