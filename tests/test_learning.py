@@ -177,5 +177,13 @@ def test_a_stored_forest_predicts_the_same(spark, sf0001, scratch_dir):
     assert spark_rows(loaded.predict(score)) == spark_rows(tuned.predict(score))
 
 
+def test_few_rows_are_fitted_in_one_task_and_many_in_several(spark, monkeypatch):
+    rows = spark.range(0, 1000, 1, 8)
+    assert M.packed(rows).rdd.getNumPartitions() == 1
+    monkeypatch.setattr(M, "ROWS_PER_TASK", 250)
+    assert M.packed(rows).rdd.getNumPartitions() == 4
+    assert M.packed(rows.limit(0)).count() == 0
+
+
 def test_forests_remember_the_node_of_each_row():
     assert M.random_forest().getCacheNodeIds()
