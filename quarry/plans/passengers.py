@@ -143,8 +143,8 @@ def tune_forest_model(train_table: DataFrame, parallelism: int = 8) -> TunedFore
     try:
         per_fold = []
         for f in range(N_FOLDS):
-            fit_f = train.where(F.col("fold") != f)
-            held = train.where(F.col("fold") == f)
+            fit_f = M.packed(train.where(F.col("fold") != f))
+            held = M.packed(train.where(F.col("fold") == f))
 
             def task(params, fit_f=fit_f, held=held):
                 return lambda: M.auc_value(M.scored(_forest(params).fit(fit_f), held))
