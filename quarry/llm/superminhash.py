@@ -29,6 +29,9 @@ BANDS, ROWS = 32, 6
 SLOTS = BANDS * ROWS
 #: Shingles whose permutations a task holds at a time.
 BLOCK = 8192
+#: Parts with up to this many shingles in all are compared in one task, if their members times their
+#: shingles stay under the second number, which takes about a second.
+TASK_SHINGLES, TASK_WORK = 1 << 22, 1 << 29
 #: Members of a part that decide which shingles are usual in it.
 ASKED = 15
 #: Parts up to this size are not split; they lose their hub in every round.
@@ -146,13 +149,46 @@ def _parts(members: DataFrame) -> DataFrame:
 def _open_parts(members: DataFrame) -> DataFrame:
     """Members of parts with a possible link left, with ``n``, the size of their part.
 
+    ``whole`` says whether one task can compare the part.
+
     Parts of nodes that one hub has linked are done. Of parts with the same nodes one is enough.
     """
     parts = members.groupBy("part").agg(
-        F.count(F.lit(1)).alias("n"), F.min("settled").alias("done"), F.bit_xor(F.xxhash64("node")).alias("nodes")
+        F.count(F.lit(1)).alias("n"), F.min("settled").alias("done"), F.bit_xor(F.xxhash64("node")).alias("nodes"),
+        F.sum("size").alias("shingles"),
     )
-    once = parts.where("n > 1 and not done").groupBy("n", "nodes").agg(F.min("part").alias("part"))
-    return members.join(once.select("part", "n"), "part").select("part", "n", "node")
+    once = parts.where("n > 1 and not done").groupBy("n", "nodes", "shingles").agg(F.min("part").alias("part"))
+    whole = (F.col("shingles") <= TASK_SHINGLES) & (F.col("n") * F.col("shingles") <= TASK_WORK)
+    return members.join(once.select("part", "n", whole.alias("whole")), "part").select("part", "n", "whole", "node")
+
+
+def links_within(members: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` that connect all similar nodes of every part, each part compared in one task.
+
+    ``members`` has ``part``, ``node`` and ``shingles``. From each node reached, all nodes not yet
+    reached are compared with it, so a group of near copies takes few comparisons.
+    """
+
+    def link(part: pd.DataFrame) -> pd.DataFrame:
+        nodes, sizes = part["node"].to_numpy(), part["shingles"].map(len).to_numpy()
+        starts = np.cumsum(sizes) - sizes
+        values, codes = np.unique(np.concatenate(part["shingles"].to_list()), return_inverse=True)
+        left, reached, links = np.ones(len(nodes), dtype=bool), [], []
+        while left.any():
+            if not reached:
+                reached.append(left.argmax())
+                left[reached] = False
+            at = reached.pop()
+            held = np.zeros(len(values), dtype=np.uint8)
+            held[codes[starts[at] : starts[at] + sizes[at]]] = 1
+            common = np.add.reduceat(held[codes], starts, dtype=np.int64)
+            found = np.flatnonzero(left & (100 * common >= percent * (sizes + sizes[at] - common)))
+            left[found] = False
+            reached.extend(found)
+            links.extend((nodes[at], nodes[other]) for other in found)
+        return pd.DataFrame(links, columns=["a", "b"])
+
+    return members.select("part", "node", "shingles").groupBy("part").applyInPandas(link, "a binary, b binary")
 
 
 def _usual(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -170,7 +206,10 @@ def _usual(members: DataFrame, sets: DataFrame) -> DataFrame:
 def similar_links(parts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links ``(a, b)`` that connect all similar nodes of a part, directly or over others.
 
-    ``parts`` has ``part`` and ``node``, ``sets`` the sorted ``shingles`` of every node.
+    ``parts`` has ``part``, ``node`` and ``size``, the length of its set; ``sets`` has the sorted
+    ``shingles`` of every node.
+
+    Parts that one task can hold are compared there. Larger ones are split until it can.
 
     Members are described by how they differ from what is usual in their part, and all are compared
     with the hub, which differs least. Take two similar members that the hub does not link. If they
@@ -186,8 +225,11 @@ def similar_links(parts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     links, members = [], parts.withColumn("settled", F.lit(False))
     while True:
         held = keep(_open_parts(members))
+        whole = held.where("whole").select("part", "node")
+        links.append(keep(links_within(sets.join(broadcast_if_small(whole), "node"), percent)))
+        held = held.where("not whole")
         if not held.take(1):
-            return reduce(DataFrame.union, links) if links else parts.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
+            return reduce(DataFrame.union, links)
         # Only the sets of open members are moved.
         near = sets.join(broadcast_if_small(held.select("node").distinct()), "node", "left_semi")
         none = F.array().cast("array<long>")
@@ -208,7 +250,7 @@ def similar_links(parts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         far = ~F.col("linked") & (needed > 0)
         small = F.col("n") <= SMALL
         compared = keep(compared.select(
-            "part", "n", small.alias("small"), "node", "hub", "linked", (~F.col("linked") & ~far).alias("hard"), "lacking",
+            "part", "n", small.alias("small"), "node", size.alias("size"), "hub", "linked", (~F.col("linked") & ~far).alias("hard"), "lacking",
             F.when(small, none).when(far, F.slice("own", 1, own - needed + 1)).otherwise(F.col("own")).alias("own"),
         ))
         links.append(compared.where("linked and node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")))
@@ -216,8 +258,8 @@ def similar_links(parts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         rest = compared.join(left, "part").where(~F.col("small") | (F.col("node") != F.col("hub")))
         shared = F.when(F.col("any_hard") & (F.col("linked") | F.col("hard")), F.concat("own", "lacking")).otherwise(F.col("own"))
         shared = F.when(F.col("small"), F.array(F.lit(0).cast("long"))).otherwise(shared)
-        rest = rest.select("part", "node", "linked", F.explode(shared).alias("shingle"))
-        members = keep(rest.select(F.xxhash64("part", "shingle").alias("part"), "node", F.col("linked").alias("settled")))
+        rest = rest.select("part", "node", "size", "linked", F.explode(shared).alias("shingle"))
+        members = keep(rest.select(F.xxhash64("part", "shingle").alias("part"), "node", "size", F.col("linked").alias("settled")))
 
 
 def _forest(links: DataFrame, kind: str) -> DataFrame:
@@ -257,17 +299,19 @@ def similar_groups(
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     sketched = keep(rows.select("key", _sketches(F.col("text"), words_per_shingle).alias("s")).select("key", "s.*"))
-    nodes = sketched.where("n_shingles > 0").groupBy("node").agg(F.min("key").alias("first_key"), F.first("buckets").alias("buckets"))
+    nodes = sketched.where("n_shingles > 0").groupBy("node").agg(
+        F.min("key").alias("first_key"), F.first("n_shingles").alias("size"), F.first("buckets").alias("buckets")
+    )
     nodes = keep(nodes.withColumn("id", F.xxhash64("node")))
     parts = _parts(nodes.select("id", F.explode("buckets").alias("bucket")))
-    parts = keep(nodes.select("node", "first_key", "id").join(parts, "id").drop("id"))
+    parts = keep(nodes.select("node", "first_key", "size", "id").join(parts, "id").drop("id"))
 
     # Texts are read again only where a set has to be compared.
     wanted = parts.select("first_key").distinct()
     again = rows.join(broadcast_if_small(wanted), F.col("key").eqNullSafe(F.col("first_key")), "left_semi")
     sets = keep(again.select(_sets(F.col("text"), words_per_shingle).alias("s")).select("s.*").dropDuplicates(["node"]))
 
-    links = similar_links(parts.select("part", "node"), sets, percent)
+    links = similar_links(parts.select("part", "node", "size"), sets, percent)
     groups = connected_components(_forest(links, "binary"), "a", "b")
     grouped = nodes.select("node", "first_key").join(groups, "node", "left")
     grouped = keep(grouped.select("node", "first_key", F.coalesce("component", "node").alias("component")))

@@ -4,6 +4,9 @@ import random
 
 import numpy as np
 
+import pytest
+
+from quarry.llm import superminhash
 from quarry.llm.superminhash import SLOTS, shingle_set, signatures, similar_groups, _WordHashes
 
 
@@ -62,6 +65,20 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert similar_groups(docs.limit(0)).count() == 0
 
 
+def test_parts_too_large_for_one_task_are_split(spark, monkeypatch):
+    monkeypatch.setattr(superminhash, "TASK_SHINGLES", 3000)
+    rows = list(enumerate(made_up_texts()))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in similar_groups(docs).collect()} == by_hand(rows)
+
+
+def test_groups_that_fit_one_task_are_not_split(spark, monkeypatch):
+    monkeypatch.setattr(superminhash, "_usual", lambda *_: pytest.fail("split"))
+    rows = list(enumerate(made_up_texts()))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in similar_groups(docs).collect()} == by_hand(rows)
+
+
 def test_repeated_and_null_keys(spark):
     rows = [(5, "some words of a text"), (5, "some words of a text"), (None, "some words of a text"), (None, ""), (None, "another text for itself")]
     found = similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
