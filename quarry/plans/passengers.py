@@ -141,18 +141,24 @@ def tune_forest_model(train_table: DataFrame, parallelism: int = 8) -> TunedFore
     train = M.with_folds(labelled(fit_rows), "PassengerId", N_FOLDS, SEED).select("features", "label", "fold").cache()
     test = labelled(split.where(F.col("split") == "test")).select("features", "label").cache()
     try:
+        # A forest grown to the largest depth holds those of smaller depths with the same other settings.
+        depths = sorted({p["max_depth"] for p in FOREST_GRID})
+        grown = [p for p in FOREST_GRID if p["max_depth"] == depths[-1]]
+        stored = work_dir(train.sparkSession, "forest_search", uuid.uuid4().hex)
         per_fold = []
         for f in range(N_FOLDS):
             fit_f = M.packed(train.where(F.col("fold") != f))
             held = M.packed(train.where(F.col("fold") == f))
 
-            def task(params, fit_f=fit_f, held=held):
-                return lambda: M.auc_value(M.scored(_forest(params).fit(fit_f), held))
+            def task(i, params, f=f, fit_f=fit_f, held=held):
+                return lambda: M.auc_by_depth(_forest(params).fit(fit_f), held, depths, f"{stored}/{f}-{i}")
 
-            per_fold.append(M.run_concurrently([task(p) for p in FOREST_GRID], parallelism))
+            areas = M.run_concurrently([task(i, p) for i, p in enumerate(grown)], parallelism)
+            per_fold.append({(p["max_bins"], p["impurity"], d): a for p, by in zip(grown, areas) for d, a in by.items()})
         candidates = []
-        for i, p in enumerate(FOREST_GRID):
-            values = [fold[i] for fold in per_fold if fold[i] is not None]
+        for p in FOREST_GRID:
+            values = [fold[p["max_bins"], p["impurity"], p["max_depth"]] for fold in per_fold]
+            values = [v for v in values if v is not None]
             candidates.append(M.Candidate(p, sum(values) / len(values) if values else None))
         best = FOREST_GRID[M.best_index(candidates)]
         model = _forest(best).fit(train.select("features", "label"))

@@ -13,6 +13,7 @@ from quarry.operators import preparation as P
 from quarry.operators.sampling import train_test_split
 from quarry.plans import learning, passengers
 from quarry.session import input_tag, work_dir
+from quarry.sources.readers import read_table
 
 from helpers import spark_rows
 
@@ -187,3 +188,21 @@ def test_few_rows_are_fitted_in_one_task_and_many_in_several(spark, monkeypatch)
 
 def test_forests_remember_the_node_of_each_row():
     assert M.random_forest().getCacheNodeIds()
+
+
+def test_a_deep_forest_is_judged_at_smaller_depths_like_forests_fitted_for_them(spark, sf001, scratch_dir):
+    table = read_table(spark, sf001, "passengers_train")
+    rows = P.fit_preparation(table).transform(table).select("features", F.col("Survived").cast("double").alias("label")).cache()
+    fit = lambda depth: M.random_forest(max_depth=depth, max_bins=40).fit(rows)
+    found = M.auc_by_depth(fit(12), rows, [1, 5, 12], f"{scratch_dir}/forest")
+    assert found == pytest.approx({d: M.auc_value(M.scored(fit(d), rows)) for d in (1, 5, 12)}, abs=1e-9)
+    assert found[1] < found[5] < found[12]
+
+
+def test_forests_of_all_depths_are_fitted_once(spark, sf0001, monkeypatch):
+    fitted = []
+    forest = passengers._forest
+    monkeypatch.setattr(passengers, "_forest", lambda p: fitted.append(p["max_depth"]) or forest(p))
+    monkeypatch.setattr(passengers, "FOREST_GRID", [{"max_depth": d, "max_bins": 30, "impurity": "gini"} for d in (2, 3, 4)])
+    passengers.tune_forest_model(read_table(spark, sf0001, "passengers_train"))
+    assert fitted[:-1] == [4] * passengers.N_FOLDS
