@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -206,3 +208,15 @@ def test_forests_of_all_depths_are_fitted_once(spark, sf0001, monkeypatch):
     monkeypatch.setattr(passengers, "FOREST_GRID", [{"max_depth": d, "max_bins": 30, "impurity": "gini"} for d in (2, 3, 4)])
     passengers.tune_forest_model(read_table(spark, sf0001, "passengers_train"))
     assert fitted[:-1] == [4] * passengers.N_FOLDS
+
+
+def test_leaf_shares_of_all_trees_are_found_at_once():
+    # The first tree splits its root and then the left branch; the second is a single leaf.
+    columns = ["treeID", "id", "prediction", "leftChild", "rightChild", "negative", "positive"]
+    nodes = pd.DataFrame(
+        [(0, 0, 0.0, 1, 4, 6.0, 4.0), (0, 1, 0.0, 2, 3, 5.0, 1.0), (0, 2, 0.0, -1, -1, 5.0, 0.0),
+         (0, 3, 1.0, -1, -1, 0.0, 1.0), (0, 4, 1.0, -1, -1, 1.0, 3.0), (1, 0, 1.0, -1, -1, 2.0, 6.0)],
+        columns=columns,
+    )
+    expected = [[0.4, 1 / 6, 0.0], [0.4, 1 / 6, 1.0], [0.4, 0.75, 0.75], [0.75, 0.75, 0.75]]
+    assert M._shares_by_depth(nodes, [0, 1, 2]) == pytest.approx(np.array(expected))
