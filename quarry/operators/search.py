article_search_job: shuffle the words of the index once

Symptom: Building the search index moved every word three times between tasks: to count it, to find the ranges of the sorted table, and to sort it. It wrote 274 MB and read 405 MB of shuffle data for 0.02 GB of articles.
Evidence: Counting by word and article wrote 91 MB, which were read twice, and sorting the counts wrote and read another 102 MB. Up to 168 MB of memory in one task went into partial counts, though a word seldom repeats within an article.
Fix: Each word now goes straight to its place in the sorted table and is counted there. The stored index and the answers are the same.
Effect: at 1 GB of input CPU 837 -> 709 s, shuffle 2.96 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.12 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 3962 -> 2526 s, shuffle 14.84 -> 9.60 GB, spill 3.70 -> 0.00 GB, read 3.75 -> 5.83 GB, longest task 89 -> 39 s, peak JVM execution memory of a task 1745 -> 772 MB; with hot keys, at 1 GB of input CPU 792 -> 653 s, shuffle 2.96 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.13 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.terms import tokens
@@ -19,20 +19,31 @@ from quarry.sources.readers import parquet_sink
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 
 
+def _words() -> Column:
+    return F.filter(tokens("text"), lambda word: word != "")
+
+
 def write_search_index(articles: DataFrame, index_dir: str) -> None:
     """Index every word of ``(title, text)`` rows below ``index_dir``; equal articles count once."""
     spark = articles.sparkSession
-    words = F.filter(tokens("text"), lambda word: word != "")
     ordered = articles.select("title", "text").distinct().orderBy("title", "text")
     # The numbers rise along the sorted partitions, so they also settle ties by title and text.
-    numbered = ordered.select(F.monotonically_increasing_id().alias("article"), "title", "text", F.size(words).alias("length"))
+    numbered = ordered.select(F.monotonically_increasing_id().alias("article"), "title", "text", F.size(_words()).alias("length"))
     parquet_sink(numbered, f"{index_dir}/articles")
-    stored = spark.read.parquet(f"{index_dir}/articles")
-    counts = stored.select(F.explode(words).alias("word"), "article", "length").groupBy("word", "article", "length").agg(
-        F.count(F.lit(1)).alias("occurrences")
-    )
-    # A frequent word spreads over several partitions by article.
-    parquet_sink(counts.repartitionByRange("word", "article").sortWithinPartitions("word", "article"), f"{index_dir}/words")
+    parquet_sink(word_counts(spark.read.parquet(f"{index_dir}/articles")), f"{index_dir}/words")
+
+
+def word_counts(articles: DataFrame) -> DataFrame:
+    """The ``occurrences`` of each word in each numbered article, sorted by word and article.
+
+    Every word goes straight to its place in the sorted table and is counted there, so the words are
+    shuffled once. A frequent word spreads over several partitions by article.
+    """
+    placed = articles.select(F.explode(_words()).alias("word"), "article", "length").repartitionByRange("word", "article")
+    same = Window.partitionBy("word", "article").orderBy("length")
+    occurrences = F.count(F.lit(1)).over(same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    counted = placed.select("*", occurrences.alias("occurrences"), F.row_number().over(same).alias("nth"))
+    return counted.where("nth = 1").drop("nth")
 
 
 def search(spark: SparkSession, index_dir: str, queries: Sequence[str], k: int = 10) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import contextlib
 import io
 
+from quarry.operators.search import word_counts
 from quarry.plans import articles, clicks, postings, survey
 
 
@@ -54,3 +55,9 @@ def test_term_counts_tokenise_once_per_article(spark, sf001):
     plan = _plan(articles.rank_terms_all(spark, sf001))
     assert plan.count("FileScan") == 1
     assert plan.count("array_intersect") == 1
+
+
+def test_search_index_shuffles_its_words_once(spark):
+    numbered = spark.createDataFrame([(1, "a b a", 3)], "article bigint, text string, length int")
+    plan = _plan(word_counts(numbered))
+    assert plan.count("Exchange") == plan.count("Sort ") == 1

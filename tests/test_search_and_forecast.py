@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 
 from quarry.operators import engagement
 from quarry.operators.search import search, write_search_index
@@ -27,6 +28,18 @@ def test_searches_rank_by_rarity_length_and_title(spark, scratch_dir):
     assert search(spark, f"{scratch_dir}/empty", ["rare"]).count() == 0
 
 
+def test_words_are_counted_where_they_are_stored(spark, scratch_dir):
+    texts = ["a b a  a", "b", "", None, "common " * 50 + "a"]
+    write_search_index(spark.createDataFrame([("t", t) for t in texts + texts] + [(None, "b b")], "title string, text string"), f"{scratch_dir}/index")
+    articles = spark.read.parquet(f"{scratch_dir}/index/articles")
+    expected = []
+    for article, text in spark_rows(articles.select("article", "text")):
+        words = [w for w in (text or "").split(" ") if w]
+        expected += [(w, article, len(words), n) for w, n in Counter(words).items()]
+    assert len(expected) == 6
+    assert_same_rows(spark_rows(spark.read.parquet(f"{scratch_dir}/index/words")), expected)
+
+
 def hourly_log(days, seed=3):
     """Shows that follow the hour of the day, with a busy agent and noise."""
     pick, rows = random.Random(seed), []
