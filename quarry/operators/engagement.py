agent_sessions: drop redelivered copies where slots are summed up

Symptom: Splitting 0.07 GB of impressions into sessions wrote and read 306 MB of shuffle data.
Evidence: Nearly every row moved three times with its long agent name: by impression id to find copies (129 MB), by agent and half hour for the sums (104 MB), and by agent to put the half hours in order (74 MB).
Fix: Copies of an impression are equal in agent and time, so impressions now move once, by agent and half hour. Copies are dropped and the rest summed up there, in sorted order. Blocked agents are left out before that. Sessions stay the same; copies under one id that differ in agent or half hour, which the log does not have, would each count.
Effect: at 1 GB of input CPU 376 -> 413 s, shuffle 2.61 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 503 -> 419 MB; at 6 GB of input CPU 1540 -> 1302 s, shuffle 14.96 -> 7.79 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 3.54 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 399 -> 364 s, shuffle 2.32 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 537 -> 403 MB.

@@ -179,22 +179,31 @@ def platform_click_report(impressions: DataFrame, blocklist: DataFrame) -> DataF
 
 
 def agent_sessions(
-    impressions: DataFrame, key: str = "ua", ts: str = "shown_at", flag: str = "is_click", gap_minutes: int = 30
+    impressions: DataFrame, key: str = "ua", ts: str = "shown_at", flag: str = "is_click", gap_minutes: int = 30,
+    copies_by: str | None = None,
 ) -> DataFrame:
     """Runs of impressions of one agent with at most ``gap_minutes`` between two: start, end, shows and clicks.
 
     Impressions within one slot as long as the gap are always of one session. They are summed up per
-    slot first, inside each task, so only slots have to be put in order. A busy agent has as many of
-    them as the log has half hours, however many impressions it makes. Null is an agent of its own.
+    slot first, so only slots have to be put in order. A busy agent has as many of them as the log has
+    half hours, however many impressions it makes. Null is an agent of its own.
+
+    With ``copies_by``, the id that redelivered copies of an impression share, they count once. Copies
+    are equal in agent and time too, so they are dropped where their slot is summed up. For that, the
+    impressions of one agent in one slot meet in one task.
     """
     width = gap_minutes * 60 * 1_000_000
-    slots = (
-        impressions.groupBy(key, F.floor(F.unix_micros(ts) / width).alias("slot"))
-        .agg(
-            F.min(ts).alias("first"), F.max(ts).alias("last"),
-            F.count(F.lit(1)).alias("shows"), F.sum(lenient_number(flag)).alias("clicks"),
-        )
-    )
+    rows = impressions.withColumn("slot", F.floor(F.unix_micros(ts) / width))
+    totals = {"first": F.min(ts), "last": F.max(ts), "shows": F.count(F.lit(1)), "clicks": F.sum(lenient_number(flag))}
+    if copies_by:
+        once = rows.repartition(key, "slot").dropDuplicates(["slot", key, copies_by])
+        # Rows are in this order by now, so no task holds a table of all its slots to sum them up.
+        same = Window.partitionBy("slot", key).orderBy(copies_by)
+        whole = same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        slots = once.select(key, "slot", *[total.over(whole).alias(name) for name, total in totals.items()], F.row_number().over(same).alias("nth"))
+        slots = slots.where("nth = 1").drop("nth")
+    else:
+        slots = rows.groupBy(key, "slot").agg(*[total.alias(name) for name, total in totals.items()])
     in_order = Window.partitionBy(key).orderBy("slot")
     idle = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
     numbered = slots.withColumn("begins", F.when(idle <= width, 0).otherwise(1)).withColumn("session", F.sum("begins").over(in_order))

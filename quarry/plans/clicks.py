@@ -147,8 +147,7 @@ def load_click_files_to(spark: SparkSession, log_path: str, blocklist_path: str,
 
 def agent_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Sessions of every agent that is not blocked, over distinct impressions."""
-    once = _impressions(spark, tables_dir).dropDuplicates(["imp_id"])
-    return engagement.agent_sessions(engagement.exclude_keys(once, _blocklist(spark, tables_dir)), gap_minutes=gap_minutes)
+    return engagement.agent_sessions(_allowed(spark, tables_dir), gap_minutes=gap_minutes, copies_by="imp_id")
 
 
 #: Impressions from here on are predicted.

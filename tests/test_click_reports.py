@@ -66,6 +66,10 @@ def test_sessions_equal_a_loop_over_sorted_impressions(spark):
             session[2], session[3], session[4] = shown, session[3] + 1, session[4] + click
     found = engagement.agent_sessions(impressions(spark, rows).repartition(6))
     assert_same_rows(spark_rows(found), [tuple(s) for s in expected])
+    delivered_again = impressions(spark, rows + rows[::7] + rows[:20]).repartition(6)
+    found = engagement.agent_sessions(delivered_again, copies_by="imp_id")
+    assert_same_rows(spark_rows(found), [tuple(s) for s in expected])
+    assert engagement.agent_sessions(impressions(spark, []), copies_by="imp_id").count() == 0
 
 
 def test_predictions_learn_from_the_past_alone(spark, sf001, scratch_dir):

@@ -61,3 +61,7 @@ def test_search_index_shuffles_its_words_once(spark):
     numbered = spark.createDataFrame([(1, "a b a", 3)], "article bigint, text string, length int")
     plan = _plan(word_counts(numbered))
     assert plan.count("Exchange") == plan.count("Sort ") == 1
+
+
+def test_sessions_shuffle_impressions_once_and_slots_once(spark, sf001):
+    assert _plan(clicks.agent_sessions(spark, sf001)).count("Exchange hashpartitioning") == 2
